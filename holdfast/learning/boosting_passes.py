@@ -1,0 +1,152 @@
+"""The Spark jobs behind gradient boosting: sum gradients per node, move margins forward, and score.
+
+A candidate split is a question, "is this feature above that threshold?". Every row carries its answers as bits.
+Trees are complete binary heaps: the root is node 1, and node i leads to 2i for "no" and to 2i + 1 for "yes".
+"""
+
+import math
+import sys
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The helpers below travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FAN_IN = 16
+
+
+class Questions(NamedTuple):
+    features: np.ndarray
+    thresholds: np.ndarray
+
+    def answers(self, values: np.ndarray) -> np.ndarray:
+        return values.take(self.features, axis=1) > self.thresholds
+
+
+class Trees(NamedTuple):
+    """A row for each tree: the question that each inner node `asks`, and the `steps` that its leaves add to a margin."""
+
+    asks: np.ndarray
+    steps: np.ndarray
+
+    @property
+    def depth(self) -> int:
+        return self.asks.shape[1].bit_length() - 1
+
+    def part(self, start: int, stop: int) -> "Trees":
+        return Trees(self.asks[start:stop], self.steps[start:stop])
+
+    def margins(self, answers: np.ndarray) -> np.ndarray:
+        steps = (steps.take(_descend(asks, answers, self.depth) - len(steps)) for asks, steps in zip(*self))
+        return sum(steps, np.zeros(len(answers)))
+
+
+class Frontier(NamedTuple):
+    """A model's finished trees that the rows' margins lack, and by level the questions of the tree that is there."""
+
+    recent: Trees
+    growing: dict[int, np.ndarray]
+
+
+def _descend(asks: np.ndarray, answers: np.ndarray, levels: int) -> np.ndarray:
+    row_starts, nodes = np.arange(0, answers.size, answers.shape[1]), np.ones(len(answers), np.intp)
+    for _ in range(levels):
+        nodes += nodes + answers.take(row_starts + asks.take(nodes))
+    return nodes
+
+
+def _chance(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2
+
+
+def _to_matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _to_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], np.int32), matrix.ravel())
+
+
+def starting_rows(train: DataFrame, questions: Questions, margins: Sequence[float]) -> DataFrame:
+    """The rows as the passes read them: `churn_flag`, the packed `answers`, and `margins` with one for each model."""
+
+    @F.arrow_udf("array<tinyint>")
+    def answer(values: pa.Array) -> pa.Array:
+        return _to_lists(np.packbits(questions.answers(_to_matrix(values)), axis=1).view(np.int8))
+
+    answers = answer(vector_to_array(train.features)).alias("answers")
+    return train.select("churn_flag", answers, F.lit(list(margins)).alias("margins"))
+
+
+def _unpack(answers: pa.Array) -> np.ndarray:
+    return np.unpackbits(_to_matrix(answers).view(np.uint8), axis=1)
+
+
+def with_trees_added(rows: DataFrame, recent: Sequence[Trees]) -> DataFrame:
+    """Move each model's margins forward by its recent trees."""
+
+    @F.arrow_udf("array<double>")
+    def advance(packed: pa.Array, margins: pa.Array) -> pa.Array:
+        answers = _unpack(packed)
+        return _to_lists(_to_matrix(margins) + np.stack([trees.margins(answers) for trees in recent], axis=1))
+
+    return rows.withColumn("margins", advance("answers", "margins"))
+
+
+def _batch_sums(batch: pa.RecordBatch, frontiers: Sequence[Frontier]) -> np.ndarray:
+    answers, rows = _unpack(batch["answers"]), np.arange(len(batch))
+    yes, sums = answers.astype(np.float32), []
+    for (recent, growing), margins in zip(frontiers, _to_matrix(batch["margins"]).T):
+        chance = _chance(margins + recent.margins(answers))
+        derivatives = np.stack([chance - batch["churn_flag"].to_numpy(), chance * (1 - chance)], axis=1)
+        by_node = np.zeros((len(batch), 2**recent.depth, 2), np.float32)
+        for level, asks in growing.items():
+            by_node[rows, _descend(asks, answers, level)] = derivatives
+        sums.append(by_node.reshape(len(batch), -1).T @ yes)
+    return np.concatenate(sums, dtype=np.float64).ravel()
+
+
+def _as_one_row(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if isinstance(total := sum(parts), np.ndarray):
+        yield pa.record_batch({"sums": [total.tobytes()]})
+
+
+def gradient_sums(rows: DataFrame, tasks: int, frontiers: Sequence[Frontier]) -> list[np.ndarray]:
+    """One pass over the rows, which lie in `tasks` partitions.
+
+    For each model, the result holds the first and second derivatives of the log loss, summed over the rows that
+    answer "yes", by node, derivative and question. Its size does not depend on the number of rows, and the tasks'
+    shares are added up in stages, a few at a time.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_one_row(_batch_sums(batch, frontiers) for batch in batches)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_one_row(np.frombuffer(share.as_py()) for batch in batches for share in batch["sums"])
+
+    shares = rows.mapInArrow(measure, "sums binary")
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
+        shares = shares.repartition(tasks).mapInArrow(combine, "sums binary")
+    widths = [2**frontier.recent.depth for frontier in frontiers]
+    total = sum(np.frombuffer(row.sums) for row in shares.collect())
+    return np.split(total.reshape(sum(widths), 2, -1), np.cumsum(widths)[:-1])
+
+
+def chances(features: Column, questions: Questions, base_margin: float, models: Sequence[Trees]) -> Column:
+    """The chance of churn under each model."""
+
+    @F.arrow_udf("array<double>")
+    def score(values: pa.Array) -> pa.Array:
+        answers = questions.answers(_to_matrix(values))
+        return _to_lists(_chance(base_margin + np.stack([trees.margins(answers) for trees in models], axis=1)))
+
+    return score(vector_to_array(features))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.customers import has_known_outcome, has_negative_charge, has_valid_charge
-from holdfast.schema import NUMERIC_FEATURES, STRUCTURAL_FILLS
+from holdfast.functions.customers import churn_flag, has_known_outcome, has_negative_charge, has_valid_charge
+from holdfast.schema import FEATURE_COLUMNS, NUMERIC_FEATURES, STRUCTURAL_FILLS
 
 
 def known_outcomes(customers: DataFrame) -> DataFrame:
@@ -30,3 +30,8 @@ def analysis_base(customers: DataFrame) -> DataFrame:
 def scorable(customers: DataFrame) -> DataFrame:
     """The rows that a model can take: a valid charge and all numeric features, with structural gaps filled."""
     return fill_structural_gaps(customers.where(has_valid_charge()).dropna(subset=list(NUMERIC_FEATURES)))
+
+
+def labelled(customers: DataFrame) -> DataFrame:
+    """Known outcomes as `row_no`, the feature columns and `churn_flag`, with nothing that gives the outcome away."""
+    return known_outcomes(customers).select("row_no", *FEATURE_COLUMNS, churn_flag().alias("churn_flag"))

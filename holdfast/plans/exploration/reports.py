@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.nulls import sum_or_zero
 from holdfast.operators import association, missingness
-from holdfast.operators.cohorts import known_outcomes
+from holdfast.operators.cohorts import analysis_base, known_outcomes
 from holdfast.operators.reshape import with_placeholders
 from holdfast.plans.exploration import profile, statistics, summaries
 from holdfast.plans.missing_data import extract
@@ -20,8 +20,8 @@ def exploratory_report(spark: SparkSession, data_dir: str, *, output_dir: str |
     Numeric variables are measured by their correlation with the churn flag, categorical ones by Cramer's V.
     """
     known = known_outcomes(read_customers(spark, data_dir)).drop("row_no")
-    base = statistics.read_base(spark, data_dir)
-    written = Workspace(spark, output_dir).replace_report(
+    base = analysis_base(known)
+    written = Workspace(spark, output_dir).replace_datasets(
         "exploration",
         {
             "box_stats": lambda: summaries.box_stats_by_status(spark, data_dir),
@@ -55,7 +55,7 @@ def exploratory_report(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def statistical_screening(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the test tables under `screening`, and list each variable's p-value and whether the model must skip it."""
-    written = Workspace(spark, output_dir).replace_report(
+    written = Workspace(spark, output_dir).replace_datasets(
         "screening",
         {
             "chi_square": lambda: statistics.chi_square_tests(spark, data_dir).orderBy(F.desc("cramers_v"), "variable"),

@@ -13,29 +13,29 @@ TABULATED_COLUMNS = tuple(name for name in TEXT_FEATURES if name not in ("state"
 TESTED_COLUMNS = tuple(name for name in TABULATED_COLUMNS if name != "multiple_lines")
 
 
-def read_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis_base(read_customers(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations between all numeric columns and the churn flag."""
-    base = read_base(spark, data_dir).withColumn("churn_flag", churn_flag())
+    base = _read_base(spark, data_dir).withColumn("churn_flag", churn_flag())
     return association.correlation_matrix(base, [*NUMERIC_COLUMNS, "churn_flag"])
 
 
 def churn_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorical column against status: the counts observed and those expected under independence."""
-    return association.crosstabs(read_base(spark, data_dir), TABULATED_COLUMNS, "customer_status", KNOWN_OUTCOMES)
+    return association.crosstabs(_read_base(spark, data_dir), TABULATED_COLUMNS, "customer_status", KNOWN_OUTCOMES)
 
 
 def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chi-square test and Cramer's V of each categorical column against churn."""
-    return association.chi_square(read_base(spark, data_dir), TESTED_COLUMNS, "customer_status", KNOWN_OUTCOMES)
+    return association.chi_square(_read_base(spark, data_dir), TESTED_COLUMNS, "customer_status", KNOWN_OUTCOMES)
 
 
 def mann_whitney_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank test of each numeric column between churners and stayers, with both medians."""
-    tests = association.mann_whitney(read_base(spark, data_dir), NUMERIC_COLUMNS, "customer_status", CHURNED, STAYED)
+    tests = association.mann_whitney(_read_base(spark, data_dir), NUMERIC_COLUMNS, "customer_status", CHURNED, STAYED)
     return tests.withColumnsRenamed(
         {"n_a": "n_churned", "n_b": "n_stayed", "median_a": "median_churned", "median_b": "median_stayed"}
     )

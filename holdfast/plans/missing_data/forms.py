@@ -30,7 +30,7 @@ def diagnose(
     """
     fields_of(table, [order_by, variable])
     variables = table.drop(order_by).columns
-    written = workspace.replace_report(
+    written = workspace.replace_datasets(
         "missing_data",
         {
             "runs": lambda: missingness.variable_runs(table, variable, order_by),

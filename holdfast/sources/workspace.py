@@ -111,11 +111,11 @@ class Workspace:
         rows.write.parquet(folder, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def replace_report(self, report: str, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Compute the independent tables of a report side by side, as the datasets `<report>/<table>`."""
+    def replace_datasets(self, group: str, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Compute independent tables side by side, as the datasets `<group>/<table>`."""
 
         def write(name: str) -> DataFrame:
-            return self.replace_dataset(f"{report}/{name}", tables[name]())
+            return self.replace_dataset(f"{group}/{name}", tables[name]())
 
         return dict(zip(tables, run_together(self.spark, [partial(write, name) for name in tables])))
 
