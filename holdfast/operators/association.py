@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.nulls import number, sum_or_zero
 from holdfast.functions.tails import chi_square_p, normal_two_sided_p
 from holdfast.operators.distribution import quantile
-from holdfast.operators.ordering import with_running_totals, with_totals
+from holdfast.operators.ordering import SLICE, with_running_totals, with_slices, with_totals
 from holdfast.operators.reshape import fields_of, melt_numbers, melt_text, with_placeholders
 
 SIGNIFICANCE_LEVEL = 0.05
@@ -126,12 +126,13 @@ def mann_whitney(df: DataFrame, variables: Sequence[str], target: str, a: str, b
     `u` counts the comparisons that `a` wins, ties half. It follows from running counts of the distinct values, so
     no two rows are ever compared. The p-value is the normal approximation with tie and continuity corrections.
     """
+    values = melt_numbers(df.where(F.col(target).isin(a, b)), variables, [(F.col(target) == a).alias("in_a")])
     counts = (
-        melt_numbers(df.where(F.col(target).isin(a, b)), variables, [(F.col(target) == a).alias("in_a")])
-        .groupBy("variable", "value")
+        with_slices(values, "value")
+        .groupBy("variable", SLICE, "value")
         .agg(F.count_if("in_a").alias("a"), F.count_if(~F.col("in_a")).alias("b"))
     )
-    ranked = with_running_totals(counts, ["a", "b"], ["value"], ["variable"])
+    ranked = with_running_totals(counts, ["a", "b"], "value", ["variable"])
     # Sums of counts are taken as doubles: their products overflow 64 bits on large tables. The variance comes from
     # the squared mid-ranks, which equals the usual tie correction without subtracting two huge numbers.
     tied = (F.col("a") + F.col("b")).cast("double")

@@ -4,6 +4,7 @@ Everything exact follows from `score_steps`, one row per model and distinct scor
 shuffle, no score is binned, and all models are evaluated in the same pass.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.bands import score_band
 from holdfast.functions.nulls import ratio_or_zero, sum_or_zero
-from holdfast.operators.ordering import with_position, with_running_totals
-from holdfast.sources.scratch import durable
+from holdfast.operators.ordering import SLICE, with_running_totals, with_slices
+from holdfast.sources.scratch import durable, stored
 
 DEFAULT_CUTOFF = 0.5
 MIN_PRECISION = 0.55
@@ -40,8 +41,9 @@ def _usable(predictions: DataFrame) -> DataFrame:
 
 def score_steps(predictions: DataFrame) -> DataFrame:
     """Per model and distinct score: its `churners` and `stayers`, running from the highest score down."""
-    counts = _usable(predictions).groupBy("model_name", "score").agg(*[F.sum(name).alias(name) for name in _CLASSES])
-    return with_running_totals(counts, _CLASSES, [F.desc("score")], ["model_name"], look_ahead=True)
+    sliced = with_slices(_usable(predictions), "score")
+    counts = sliced.groupBy("model_name", SLICE, "score").agg(*[F.sum(name).alias(name) for name in _CLASSES])
+    return with_running_totals(counts, _CLASSES, "score", ["model_name"], descending=True, look_ahead=True)
 
 
 def _flagged() -> Column:
@@ -169,39 +171,45 @@ def precision_recall_curve(steps: DataFrame) -> DataFrame:
     )
 
 
-def roc_curve(steps: DataFrame) -> DataFrame:
-    """The ROC points of each model that has both classes, numbered from the origin.
-
-    A point is left out when the step to the next one repeats the step that led to it, as it adds no corner.
-    """
+def _numbered_points(steps: DataFrame) -> DataFrame:
+    """The points of `roc_curve`, each with the number of its model's `last_point`."""
     is_highest = _flagged() == F.col("churners") + F.col("stayers")
     repeats = F.col("churners").eqNullSafe(F.col("churners_next")) & F.col("stayers").eqNullSafe(F.col("stayers_next"))
     corners = steps.where((F.col("churners_total") > 0) & (F.col("stayers_total") > 0) & (is_highest | ~repeats))
     points = _with_opening_step(corners).select(
         "model_name",
-        F.col("score").alias("threshold"),
+        SLICE,
+        F.coalesce("score", F.lit(math.inf)).alias("score"),
         (F.col("stayers_so_far") / F.col("stayers_total")).alias("fpr"),
         (F.col("churners_so_far") / F.col("churners_total")).alias("tpr"),
     )
-    numbered = with_position(points, [F.desc_nulls_first("threshold")], ["model_name"])
-    return numbered.select("model_name", (F.col("position") - 1).alias("point_no"), "threshold", "fpr", "tpr")
+    counted = stored(points).withColumn("points", F.lit(1))
+    return with_running_totals(counted, ["points"], "score", ["model_name"], descending=True).select(
+        "model_name",
+        (F.col("points_so_far") - 1).alias("point_no"),
+        F.nullif("score", F.lit(math.inf)).alias("threshold"),
+        "fpr",
+        "tpr",
+        (F.col("points_total") - 1).alias("last_point"),
+    )
 
 
-def thin_curve(curve: DataFrame, max_points: int = DASHBOARD_POINTS) -> DataFrame:
-    """At most `max_points` evenly spaced points of each model's curve, both ends included."""
+def roc_curve(steps: DataFrame) -> DataFrame:
+    """The ROC points of each model that has both classes, numbered from the origin.
+
+    A point is left out when the step to the next one repeats the step that led to it, as it adds no corner.
+    """
+    return _numbered_points(steps).drop("last_point")
+
+
+def thin_roc_curve(steps: DataFrame, max_points: int = DASHBOARD_POINTS) -> DataFrame:
+    """At most `max_points` evenly spaced points of each model's ROC curve, both ends included."""
     if max_points < 2:
         raise ValueError("A thinned curve needs at least its two ends")
     gaps = max_points - 1
-    wanted = (
-        curve.groupBy("model_name")
-        .agg(F.max("point_no").alias("last"))
-        .select(
-            "model_name",
-            F.explode(F.array_distinct(F.expr(f"transform(sequence(0, {gaps}), i -> i * last div {gaps})"))),
-        )
-        .toDF("model_name", "point_no")
-    )
-    return curve.join(wanted, ["model_name", "point_no"], "left_semi")
+    # The wanted points are i * last_point div gaps. Each point tries the smallest i that could reach it.
+    smallest_i = f"(point_no * {gaps} + last_point - 1) div last_point"
+    return _numbered_points(steps).where(f"({smallest_i}) * last_point div {gaps} = point_no").drop("last_point")
 
 
 def calibration(predictions: DataFrame) -> DataFrame:

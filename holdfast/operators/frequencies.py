@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.nulls import number, percent, sum_or_zero
-from holdfast.operators.ordering import with_position, with_running_totals
+from holdfast.operators.ordering import with_position
 from holdfast.operators.reshape import melt_text
 from holdfast.sources.scratch import durable
 
@@ -21,17 +21,10 @@ def shares(df: DataFrame, variables: Sequence[str]) -> DataFrame:
 
     As with SQL's COUNT(column), null has a row but counts 0, so the shares show how much of a column is filled.
     """
-    counts = domains(df, variables).withColumns(
-        {"total_count": F.when(F.col("value").isNull(), 0).otherwise(F.col("n_rows")), "place": F.lit(1)}
-    )
-    ranked = with_running_totals(counts, ["place", "n_rows"], [F.desc("total_count"), "value"], ["variable"])
-    return ranked.select(
-        "variable",
-        "value",
-        "total_count",
-        percent("total_count", "n_rows_total").alias("percentage"),
-        F.col("place_so_far").cast("int").alias("rank"),
-    )
+    counts = domains(df, variables).withColumn("total_count", F.when(F.isnull("value"), 0).otherwise(F.col("n_rows")))
+    ranked = with_position(counts, [F.desc("total_count"), "value"], ["variable"], "rank", totals=["n_rows"])
+    percentage = percent("total_count", "n_rows_total").alias("percentage")
+    return ranked.select("variable", "value", "total_count", percentage, F.col("rank").cast("int"))
 
 
 def _with_grand_share(groups: DataFrame, amount: str, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
 from holdfast.functions.nulls import is_floating, is_missing, named, number, percent, percent_or_zero, sum_or_zero
 from holdfast.operators.distribution import exact_quantile
-from holdfast.operators.ordering import with_position, with_running_totals
+from holdfast.operators.ordering import with_position, with_running_totals, with_slices
 from holdfast.operators.reshape import fields_of, one_row_each
 
 Variables = Sequence[str] | None
@@ -107,8 +107,12 @@ def totals(df: DataFrame, variables: Variables = None) -> DataFrame:
 
 
 def _gap_sequence(df: DataFrame, variable: str, order_by: str, by: Sequence[str]) -> DataFrame:
+    """Whether each row has a `_gap`, with running counts of its group's missing (`_na`) and complete (`_ok`) rows."""
     field, *_ = fields_of(df, [variable, order_by, *by])
-    return df.select(*map(named, by), named(order_by).alias("_order"), is_missing(field).alias("_gap"))
+    rows = df.select(*map(named, by), named(order_by).alias("_order"), is_missing(field).alias("_gap"))
+    gap = F.col("_gap")
+    counts = with_slices(rows, "_order").withColumns({"_na": gap.cast("int"), "_ok": (~gap).cast("int")})
+    return with_running_totals(counts, ["_na", "_ok"], "_order", by)
 
 
 def variable_spans(df: DataFrame, variable: str, span: int, order_by: str, by: Sequence[str] = ()) -> DataFrame:
@@ -116,8 +120,8 @@ def variable_spans(df: DataFrame, variable: str, span: int, order_by: str, by: S
     if span < 1:
         raise ValueError(f"A span must hold at least one row, not {span}")
     return (
-        with_position(_gap_sequence(df, variable, order_by, by), ["_order"], by, "_position")
-        .groupBy(*map(named, by), F.expr(f"(_position - 1) div {span:d}").alias("span_counter"))
+        _gap_sequence(df, variable, order_by, by)
+        .groupBy(*map(named, by), F.expr(f"(_na_so_far + _ok_so_far - 1) div {span:d}").alias("span_counter"))
         .agg(F.count("*").alias("n_in_span"), F.count_if("_gap").alias("n_missing"))
         .withColumn("n_complete", F.col("n_in_span") - F.col("n_missing"))
         .withColumn("pct_missing", percent("n_missing", "n_in_span"))
@@ -126,15 +130,13 @@ def variable_spans(df: DataFrame, variable: str, span: int, order_by: str, by: S
 
 
 def _runs(df: DataFrame, variable: str, order_by: str, by: Sequence[str]) -> DataFrame:
-    gap = F.col("_gap")
-    rows = _gap_sequence(df, variable, order_by, by).withColumns({"_na": gap.cast("int"), "_ok": (~gap).cast("int")})
     # The count of the other kind of row stands still throughout a run and differs between runs, wherever they lie.
-    run = F.when(gap, F.col("_ok_so_far")).otherwise(F.col("_na_so_far"))
+    run = F.when(F.col("_gap"), F.col("_ok_so_far")).otherwise(F.col("_na_so_far"))
     return (
-        with_running_totals(rows, ["_na", "_ok"], ["_order"], by)
+        _gap_sequence(df, variable, order_by, by)
         .groupBy(*map(named, by), "_gap", run.alias("_run"))
         .agg(F.min("_order").alias("starts_at"), F.count("*").alias("run_length"))
-        .withColumn("is_na", F.when(gap, "missing").otherwise("complete"))
+        .withColumn("is_na", F.when(F.col("_gap"), "missing").otherwise("complete"))
         .drop("_gap", "_run")
     )
 

@@ -2,21 +2,27 @@
 
 A window ordered over a table, or over a group that holds a third of it, runs on a single core. Here the rows are
 cut by range into slices of similar size, so a large group spans many slices. Each slice is worked on alone and is
-then shifted by the totals of the slices before it, which take one row per slice to know.
-
-Spark draws range bounds from a sample, and two evaluations of one plan may draw different ones. The slices are
-therefore checkpointed before anything is derived from them.
+shifted by the totals of the slices before it, which take one row per slice to know. A sample places the cuts; it
+decides how evenly the work is spread and has no bearing on any result.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from holdfast.functions.nulls import named
+from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import durable
 
-_GROUP, _SLICE, _INDEX = "_group", "_slice", "_index"
+SLICE = "_slice"
+
+_GROUP, _INDEX, _IS_HEAD = "_group", "_index", "_is_head"
+_SLICES_PER_TASK = 8
+_SAMPLE_SHARE = 0.01
 
 
 def group_key(by: Sequence[str]) -> Column:
@@ -24,61 +30,91 @@ def group_key(by: Sequence[str]) -> Column:
     return F.struct(*map(named, by)) if by else F.lit(0)
 
 
-def _freeze_slices(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
-    return durable(ranged.withColumns({_SLICE: F.spark_partition_id(), _GROUP: group_key(by)}))
+def _cut_points(df: DataFrame, value: Column) -> list[float]:
+    tasks = shuffle_partitions(df.sparkSession)
+    slices = tasks * _SLICES_PER_TASK
+    fractions = F.lit(" ".join(str(cut / slices) for cut in range(1, slices)))
+    quantiles = F.percentile_approx(value, F.split(fractions, " ").cast("array<double>"), 4 * slices)
+    cuts = df.sample(_SAMPLE_SHARE, seed=0).coalesce(tasks).agg(quantiles).collect()[0][0] or []
+    return sorted({-math.inf, 0.0, *filter(math.isfinite, cuts), math.inf})
 
 
-def _across_slices():
-    return Window.partitionBy(_GROUP).orderBy(_SLICE)
-
-
-def with_position(
-    df: DataFrame, order: Sequence[str | Column], by: Sequence[str] = (), name: str = "position"
-) -> DataFrame:
-    """Number the rows of each group from 1 in the given order, which should have no ties."""
-    indexed = df.orderBy(*map(named, by), *order).withColumn(_INDEX, F.monotonically_increasing_id())
-    rows = _freeze_slices(indexed, by)
-    slices = rows.groupBy(_GROUP, _SLICE).agg(F.count("*").alias("rows"), F.max(_INDEX).alias("last"))
-    shifts = slices.select(_GROUP, _SLICE, (F.sum("rows").over(_across_slices()) - F.col("last")).alias("_shift"))
-    if not by:
-        # Without groups there is at most one row per shuffle partition.
-        shifts = F.broadcast(shifts)
-    position = (F.col(_INDEX) + F.col("_shift")).alias(name)
-    return rows.join(shifts, [_GROUP, _SLICE]).select(*map(named, df.columns), position)
+def with_slices(df: DataFrame, column: str) -> DataFrame:
+    """Add `SLICE`, which never falls as the column rises. Equal values share a slice."""
+    if not isinstance(df.schema[column].dataType, NumericType):
+        # Spark may draw other range bounds each time it evaluates a plan, so these slices have to be kept.
+        return durable(df.orderBy(named(column)).withColumn(SLICE, F.spark_partition_id()))
+    # Adding zero turns -0.0 into 0.0.
+    value = named(column).cast("double") + 0.0
+    cutter = Bucketizer(splits=_cut_points(df, value), inputCol="_value", outputCol=SLICE, handleInvalid="keep")
+    return cutter.transform(df.withColumn("_value", value)).select(*map(named, df.columns), F.col(SLICE).cast("int"))
 
 
 def with_running_totals(
-    df: DataFrame,
+    sliced: DataFrame,
     amounts: Sequence[str],
-    order: Sequence[str | Column],
+    order_by: str,
     by: Sequence[str] = (),
+    *,
+    descending: bool = False,
     look_ahead: bool = False,
 ) -> DataFrame:
     """For each non-null amount `x`, add `x_so_far` (up to and including the row) and `x_total` of the row's group.
 
-    With `look_ahead`, also add `x_next`: the amount in the group's following row, null in its last.
-    """
-    indexed = df.orderBy(*map(named, by), *order).withColumn(_INDEX, F.monotonically_increasing_id())
-    rows = _freeze_slices(indexed, by)
-    slices = rows.groupBy(_GROUP, _SLICE).agg(
-        *[F.sum(x).alias(x) for x in amounts], *[F.min_by(x, _INDEX).alias(f"{x}_first") for x in amounts]
-    )
-    across = _across_slices()
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = Window.partitionBy(_GROUP, _SLICE).orderBy(_INDEX)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    The rows must have their slices by `order_by`, whose values must be unique within a group. `look_ahead` also adds
+    `x_next`: the amount in the group's following row, null in its last.
 
-    carried, added = [], []
+    What a slice has to know about the others reaches it as an extra row at its head, so nothing is joined.
+    """
+    groups = [named(name) for name in by]
+    direction, at_start = (F.desc, F.max_by) if descending else (F.asc, F.min_by)
+    # The last key is always 0. It only spares ungrouped input Spark's warning, as this window has a row per slice.
+    across = Window.partitionBy(*groups, F.least(SLICE, F.lit(0))).orderBy(direction(SLICE))
+    within = Window.partitionBy(*groups, SLICE).orderBy(F.desc_nulls_last(_IS_HEAD), direction(named(order_by)))
+    start, here, end = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+
+    per_slice, heads, added = [], [F.lit(True).alias(_IS_HEAD)], []
     for x in amounts:
-        carried.append(F.coalesce(F.sum(x).over(earlier), F.lit(0)).alias(f"_{x}_before"))
-        carried.append(F.sum(x).over(whole).alias(f"{x}_total"))
-        added += [(F.col(f"_{x}_before") + F.sum(x).over(so_far)).alias(f"{x}_so_far"), f"{x}_total"]
+        per_slice.append(F.sum(x).alias(x))
+        heads.append(F.sum(x).over(across.rowsBetween(start, -1)).alias(x))
+        heads.append(F.sum(x).over(across.rowsBetween(start, end)).alias(f"{x}_total"))
+        added.append(F.sum(x).over(within.rowsBetween(start, here)).alias(f"{x}_so_far"))
+        added.append(F.max(f"{x}_total").over(within.rowsBetween(start, here)).alias(f"{x}_total"))
         if look_ahead:
-            carried.append(F.lead(f"{x}_first").over(across).alias(f"_{x}_after"))
-            added.append(F.coalesce(F.lead(x).over(within), f"_{x}_after").alias(f"{x}_next"))
-    shifted = rows.join(slices.select(_GROUP, _SLICE, *carried), [_GROUP, _SLICE])
-    return shifted.select(*map(named, df.columns), *added)
+            per_slice.append(at_start(x, named(order_by)).alias(f"{x}_first"))
+            heads.append(F.lead(f"{x}_first").over(across).alias(f"{x}_next"))
+            in_next_slice = F.max(f"{x}_next").over(within.rowsBetween(start, here))
+            added.append(F.coalesce(F.lead(x).over(within), in_next_slice).alias(f"{x}_next"))
+
+    head_rows = sliced.groupBy(*groups, SLICE).agg(*per_slice).select(*groups, SLICE, *heads)
+    rows = sliced.unionByName(head_rows, allowMissingColumns=True).select(*map(named, sliced.columns), _IS_HEAD, *added)
+    return rows.where(F.isnull(_IS_HEAD)).drop(_IS_HEAD)
+
+
+def with_position(
+    df: DataFrame,
+    order: Sequence[str | Column],
+    by: Sequence[str] = (),
+    name: str = "position",
+    totals: Sequence[str] = (),
+) -> DataFrame:
+    """Number the rows of each group from 1 in any order without ties, and add `x_total` for each `x` of `totals`.
+
+    The slices are the partitions of Spark's own sort, within which the rows are already numbered.
+    """
+    ranged = df.orderBy(*map(named, by), *order).withColumn(_INDEX, F.monotonically_increasing_id())
+    rows = durable(ranged.withColumns({SLICE: F.spark_partition_id(), _GROUP: group_key(by)}))
+    slices = rows.groupBy(_GROUP, SLICE).agg(
+        F.count("*").alias("_rows"), F.max(_INDEX).alias("_last"), *[F.sum(x).alias(x) for x in totals]
+    )
+    group = Window.partitionBy(_GROUP)
+    shift = (F.sum("_rows").over(group.orderBy(SLICE)) - F.col("_last")).alias("_shift")
+    shifts = slices.select(_GROUP, SLICE, shift, *[F.sum(x).over(group).alias(f"{x}_total") for x in totals])
+    if not by:
+        # Without groups there is at most one row per shuffle partition.
+        shifts = F.broadcast(shifts)
+    position = (F.col(_INDEX) + F.col("_shift")).alias(name)
+    return rows.join(shifts, [_GROUP, SLICE]).select(*map(named, df.columns), position, *[f"{x}_total" for x in totals])
 
 
 def with_totals(counts: DataFrame, amounts: Sequence[str], by: Sequence[str]) -> DataFrame:

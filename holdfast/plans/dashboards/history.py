@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.customers import has_churned, has_joined, has_known_outcome
 from holdfast.functions.nulls import number, percent, sum_or_zero
 from holdfast.operators.layers import to_gold, to_silver
-from holdfast.operators.ordering import with_running_totals, with_totals
+from holdfast.operators.ordering import with_position, with_totals
 from holdfast.operators.reshape import by_each_dimension, melt_text
 from holdfast.schema import SERVICE_COLUMNS
 from holdfast.sources.inputs import read_customers
@@ -46,16 +46,15 @@ def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("churned")
         .groupBy("churn_category", "churn_reason")
         .agg(F.count("*").alias("n_customers"), sum_or_zero(number("total_revenue")).alias("revenue"))
-        .withColumn("place", F.lit(1))
     )
     most_common_first = [F.desc("n_customers"), F.asc_nulls_last("churn_reason")]
-    return with_running_totals(reasons, ["place", "n_customers"], most_common_first, ["churn_category"]).select(
+    return with_position(reasons, most_common_first, ["churn_category"], "rank", totals=["n_customers"]).select(
         "churn_category",
         "churn_reason",
         "n_customers",
         percent("n_customers", "n_customers_total").alias("pct_of_category"),
         "revenue",
-        F.col("place_so_far").cast("int").alias("rank"),
+        F.col("rank").cast("int"),
     )
 
 

@@ -10,6 +10,7 @@ from holdfast.operators.layers import to_silver
 from holdfast.plans.quality import suites
 from holdfast.schema import CUSTOMER_COLUMNS
 from holdfast.sources.inputs import read_customers, read_scores
+from holdfast.sources.scratch import stored
 
 
 def check_customers(bronze: DataFrame) -> QualityReport:
@@ -39,24 +40,21 @@ def ml_quality_report(spark: SparkSession, data_dir: str, *, threshold: float =
 def duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids with several rows. One version means plain copies; more mean records that conflict.
 
-    Grouping by the whole record comes first: copies collapse before the shuffle, and the different versions of a
-    much-used id spread over all tasks.
+    The repeated ids are found from the id column alone, and only their records are compared. Those are grouped by
+    the whole record as one key, so the versions of a much-used id spread over all tasks.
     """
+    customers = read_customers(spark, data_dir)
+    repeated = stored(customers.groupBy("customer_id").count().where(F.col("count") > 1).select("customer_id"))
     versions = (
-        read_customers(spark, data_dir)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy(*CUSTOMER_COLUMNS)
+        customers.join(repeated, "customer_id", "left_semi")
+        .groupBy(F.struct(*CUSTOMER_COLUMNS).alias("record"))
         .agg(F.count("*").alias("copies"), F.min("row_no").alias("first"), F.max("row_no").alias("last"))
     )
-    return (
-        versions.groupBy("customer_id")
-        .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count("*").alias("n_versions"),
-            F.min("first").alias("first_row_no"),
-            F.max("last").alias("last_row_no"),
-        )
-        .where(F.col("n_rows") > 1)
+    return versions.groupBy("record.customer_id").agg(
+        F.sum("copies").alias("n_rows"),
+        F.count("*").alias("n_versions"),
+        F.min("first").alias("first_row_no"),
+        F.max("last").alias("last_row_no"),
     )
 
 

@@ -4,81 +4,113 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast.operators.ordering import latest_per_key
-from holdfast.schema import CUSTOMER_COLUMNS
-from holdfast.sources.inputs import read_customers, read_table
+from holdfast.schema import CUSTOMER_COLUMNS, UPDATE_SCHEMA
+from holdfast.session import shuffle_partitions
+from holdfast.sources.inputs import read_customers, read_table, small_frame
 from holdfast.sources.workspace import Buckets, Workspace
 
 CURRENT_CUSTOMERS = "silver.current_customers"
 
+# The size of the changes, as a share of the base, from which reading through them costs more than rewriting.
+COMPACT_ABOVE = 0.25
+
 _NOTE = "current_customers"
 _VERSION = ("changed_at", "update_id")
-_ATTRIBUTES = tuple(name for name in CUSTOMER_COLUMNS if name != "customer_id")
+_COLUMNS = ("update_id", "changed_at", *CUSTOMER_COLUMNS)
+
+
+def _tables(side: int) -> tuple[str, str]:
+    return f"{CURRENT_CUSTOMERS}_base_{side}", f"{CURRENT_CUSTOMERS}_changes_{side}"
+
+
+def _select_current(side: int, columns: str) -> str:
+    """A change always beats the base. The window is small: each merge adds at most one change per customer."""
+    base, changes = _tables(side)
+    return f"""
+        SELECT {columns} FROM {base} LEFT ANTI JOIN {changes} USING (customer_id)
+        UNION ALL
+        SELECT {columns} FROM (
+            SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) AS place
+            FROM {changes}
+        ) WHERE place = 1
+    """
 
 
 class CurrentCustomers:
     """The latest record of every customer, published as the view `silver.current_customers`.
 
-    Parquet cannot be changed in place, so the rows alternate between two tables: a merge reads one and writes the
-    other, and only then does the workspace's note name that one as live. Both are bucketed by customer, so a merge
-    shuffles the batch alone. Each row remembers the update it came from, which makes merging independent of the
-    order of batches and safe to repeat.
+    Parquet cannot be changed in place, and a batch touches customers all over the table. So that a merge costs only
+    as much as its batch, the view lays a table of changes over a base table, which is bucketed by customer and is
+    therefore never shuffled for it. Each row remembers the update it came from, which makes merging independent of
+    the order of batches and safe to repeat.
+
+    Folding the changes into the base writes a second pair of tables, and only then names that pair as live.
     """
 
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
+        self._spark = workspace.spark
 
     def exists(self) -> bool:
         return self.workspace.note(_NOTE) is not None
 
     def start_from(self, extract: DataFrame) -> None:
         """Write the starting table from each customer's last row in the extract."""
-        rows = latest_per_key(extract, "customer_id", ["row_no"]).select(
-            *CUSTOMER_COLUMNS,
-            F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-            F.lit(None).cast("bigint").alias("update_id"),
-        )
+        versions = {"update_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp_ntz")}
         # With a bucket per shuffle partition, the rows are already where they have to be.
-        self._publish(rows, side=0, buckets=int(self.workspace.spark.conf.get("spark.sql.shuffle.partitions")))
+        rows = latest_per_key(extract, "customer_id", ["row_no"]).withColumns(versions)
+        self._write_base(rows, side=0, buckets=shuffle_partitions(self._spark))
 
     def merge(self, updates: DataFrame) -> None:
-        """Insert new customers and replace known ones whose update is newer than the row held."""
-        live = self._live()
-        self._publish(self.merged_with(updates), side=1 - live["side"], buckets=live["buckets"])
-
-    def merged_with(self, updates: DataFrame) -> DataFrame:
-        """What the table would hold after the merge."""
+        """Insert new customers, and replace known ones whose update is newer than the record held."""
+        base, changes = _tables(self._live()["side"])
+        held = self._rows(base).union(self._rows(changes)).where(F.col("update_id").isNotNull())
+        versions = held.select(F.col("customer_id").alias("held_id"), F.struct(*_VERSION).alias("held_version"))
+        is_outdated = (F.col("customer_id") == F.col("held_id")) & (F.struct(*_VERSION) <= F.col("held_version"))
+        news = latest_per_key(updates, "customer_id", _VERSION).join(versions, is_outdated, "left_anti")
+        news.select(*_COLUMNS).write.parquet(self.workspace.table_path(changes), mode="append")
+        if self._spark.catalog.tableExists(changes):
+            self._spark.catalog.refreshTable(changes)
+
+    def compact(self, above: float = COMPACT_ABOVE) -> None:
+        """Fold the changes into the base if they have grown beyond the given share of it."""
         live = self._live()
-        held = self.workspace.attach_table(_table(live["side"]), buckets=Buckets(live["buckets"], "customer_id"))
-        delivered = latest_per_key(updates, "customer_id", _VERSION).repartition(live["buckets"], "customer_id")
-        # Structs compare field by field with null lowest, so any update beats a row from the extract.
-        record = F.struct(*_VERSION, *_ATTRIBUTES)
-        return (
-            held.select("customer_id", record.alias("held"))
-            .join(delivered.select("customer_id", record.alias("delivered")), "customer_id", "full")
-            .select("customer_id", F.greatest("held", "delivered").alias("newest"))
-            .select("customer_id", "newest.*")
-        )
+        base, changes = _tables(live["side"])
+        if self._rows(changes).count() > above * self._rows(base).count():
+            self._publish()
+            rows = self._spark.sql(_select_current(live["side"], ", ".join(_COLUMNS)))
+            self._write_base(rows.repartition(live["buckets"], "customer_id"), 1 - live["side"], live["buckets"])
+            self._publish()
 
     def read(self) -> DataFrame:
-        rows = self.workspace.table(_table(self._live()["side"]))
-        return rows.select(*CUSTOMER_COLUMNS, F.col("update_id").alias("last_update_id"))
+        """Publish the view in this session, and return its rows."""
+        self._publish()
+        return self._spark.table(CURRENT_CUSTOMERS)
 
     def _live(self) -> dict:
         if (live := self.workspace.note(_NOTE)) is None:
             raise FileNotFoundError(f"{self.workspace.root} has no customer table yet; start one from an extract")
         return live
 
-    def _publish(self, rows: DataFrame, side: int, buckets: int) -> None:
-        self.workspace.replace_table(_table(side), rows, Buckets(buckets, "customer_id"))
-        select = f"SELECT {', '.join(CUSTOMER_COLUMNS)}, update_id AS last_update_id FROM {_table(side)}"
-        self.workspace.replace_view(CURRENT_CUSTOMERS, select)
-        self.workspace.save_note(_NOTE, {"side": side, "buckets": buckets})
+    def _rows(self, table: str) -> DataFrame:
+        return self._spark.read.schema(UPDATE_SCHEMA).parquet(self.workspace.table_path(table))
 
+    def _write_base(self, rows: DataFrame, side: int, buckets: int) -> None:
+        base, changes = _tables(side)
+        self.workspace.replace_table(base, rows.select(*_COLUMNS), Buckets(buckets, "customer_id"))
+        self.workspace.replace_table(changes, small_frame(self._spark, [], UPDATE_SCHEMA))
+        self.workspace.save_note(_NOTE, {"side": side, "buckets": buckets})
 
-def _table(side: int) -> str:
-    return f"{CURRENT_CUSTOMERS}_{side}"
+    def _publish(self) -> None:
+        live, schema = self._live(), StructType.fromDDL(UPDATE_SCHEMA)
+        base, changes = _tables(live["side"])
+        self.workspace.attach_table(base, schema, Buckets(live["buckets"], "customer_id"))
+        self.workspace.attach_table(changes, schema)
+        columns = f"{', '.join(CUSTOMER_COLUMNS)}, update_id AS last_update_id"
+        self.workspace.replace_view(CURRENT_CUSTOMERS, _select_current(live["side"], columns))
 
 
 def delivery_batches(updates: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -101,4 +133,5 @@ def upsert_customer_updates(
         table.start_from(read_customers(spark, data_dir))
     for batch in delivery_batches(read_table(spark, data_dir, "customer_updates"), batches):
         table.merge(batch)
+    table.compact()
     return table.read()

@@ -30,3 +30,13 @@ def durable(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them as Parquet in the shared folder.
+
+    Readers then scan only the columns they need, and Spark knows the true size when it decides whether to broadcast.
+    """
+    folder = new_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

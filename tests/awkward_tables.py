@@ -14,7 +14,7 @@ _HOT_ID = "000000000-HOT"
 _TEXTS = [None, "", " ", "nan", "NaN", "N/A", "Unknown", "-99", "all", "All", 'a "b", c\\', "～", "\U0001f600"]
 _INTEGERS = [None, -99, 0, 1, 2, 6, 12, 18, 20, 24, 35, 50]
 _AMOUNTS = [None, NAN, -99.0, -2.5, -0.0, 0.0, 20.0, 50.0, 100.0, 1e9]
-_SCORES = [None, NAN, 0.0, 0.1, 0.255, 0.2549, 0.3, 0.5, 0.6, 0.7, 0.8999999999999999, 1.0, 1e-300]
+_SCORES = [None, NAN, -0.0, 0.0, 0.1, 0.255, 0.2549, 0.3, 0.5, 0.6, 0.7, 0.8999999999999999, 1.0, 1e-300]
 _FIELDS = [
     *("", '""', '"a,b"', '"say ""hi"""', '"', 'a"b', '"a"b', ' "a"', "\\", '"\\"', '","', "NA", "null", " "),
     *("2147483647", "2147483648", "-2147483648", "007", "-0", "+1", " 1", "1.", ".5", "1e3", "41.0", '"12"', "٣"),
