@@ -6,11 +6,10 @@ and a stream alike.
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.learning.importance import Importance
@@ -47,27 +46,40 @@ class Scorecard:
     terms: tuple[Term, ...]
     null_category: str | None = None
 
-    def _category_effect(self, column: str, indicators: Sequence[Term]) -> Column:
-        """A column's indicators add up to one number per category, which is worked out here and not for every row."""
-
-        def total(value: str | None) -> float:
-            return math.fsum(term.effect(term.category == value) for term in indicators)
-
-        categories = list(dict.fromkeys(term.category for term in indicators))
-        effects = F.map_from_arrays(F.lit(categories), F.lit([total(category) for category in categories]))
-        value = F.coalesce(column, F.lit(self.null_category))
-        return F.coalesce(F.try_element_at(effects, value), F.lit(total(None)))
+    @classmethod
+    def from_row(cls, row: Row) -> Self:
+        terms = tuple(Term(**term.asDict()) for term in row.terms)
+        return cls(row.model_name, row.threshold, row.intercept, terms, row.asDict().get("null_category"))
+
+    def categories(self) -> dict[str, list[str]]:
+        """The categories that have a term, by column."""
+        known = defaultdict(list)
+        for column, category in dict.fromkeys((term.source_column, term.category) for term in self.terms):
+            if category is not None:
+                known[column].append(category)
+        return dict(known)
+
+    def _effect(self, column: str, categories: list[str] | None) -> Column:
+        terms = [term for term in self.terms if term.source_column == column]
+        if categories is None:
+            return sum(term.effect(F.col(column)) for term in terms)
+
+        # A column's indicators add up to one number per category, which is worked out here and not for every row.
+        unset = math.fsum(term.effect(0) for term in terms)
+        totals = dict.fromkeys(categories, unset)
+        for term in terms:
+            totals[term.category] += term.coefficient / term.scale
+        effects = F.map_from_arrays(F.lit(categories), F.lit(list(totals.values())))
+        return F.coalesce(F.try_element_at(effects, F.coalesce(column, F.lit(self.null_category))), F.lit(unset))
+
+    def effects(self) -> dict[str, Column]:
+        """What each customer column adds to the log odds of churn, against the average customer in training."""
+        categories, columns = self.categories(), dict.fromkeys(term.source_column for term in self.terms)
+        return {column: self._effect(column, categories.get(column)) for column in columns}
 
     def score(self) -> Column:
         """The chance of churn."""
-        numeric = [term for term in self.terms if term.category is None]
-        indicators = defaultdict(list)
-        for term in self.terms:
-            if term.category is not None:
-                indicators[term.source_column].append(term)
-        effects = [term.effect(F.col(term.source_column)) for term in numeric]
-        effects += [self._category_effect(column, terms) for column, terms in indicators.items()]
-        return 1 / (1 + F.exp(-sum(effects, F.lit(self.intercept))))
+        return 1 / (1 + F.exp(-sum(self.effects().values(), F.lit(self.intercept))))
 
     def importances(self) -> list[Importance]:
         return [Importance(term.feature, abs(term.coefficient), term.coefficient) for term in self.terms]
@@ -84,5 +96,4 @@ def deployed_scorecard(saved_models: DataFrame) -> Scorecard:
     row = saved_models.orderBy(F.desc("model_version")).first()
     if row is None:
         raise LookupError("There is no saved model")
-    terms = tuple(Term(**term.asDict()) for term in row.terms)
-    return Scorecard(row.model_name, row.threshold, row.intercept, terms, row.asDict().get("null_category"))
+    return Scorecard.from_row(row)

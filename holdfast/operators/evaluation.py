@@ -86,6 +86,12 @@ def metrics_above(predictions: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> Dat
     return _with_ratios(_usable(predictions).groupBy("model_name").agg(*_cells(F.col("score") > cutoff)))
 
 
+def metrics_from(steps: DataFrame, threshold: Column) -> DataFrame:
+    """Per model, flagging scores at or above its threshold: the four cells and all metrics."""
+    by_model = steps.withColumn("threshold", threshold).groupBy("model_name", "threshold")
+    return _with_ratios(by_model.agg(*_cells(F.col("score") >= F.col("threshold")), _roc_auc().alias("roc_auc")))
+
+
 def confusion_matrix(metrics: DataFrame) -> DataFrame:
     """The four cells of each row of metrics in long form, empty ones included."""
     cells = [
@@ -212,6 +218,30 @@ def thin_roc_curve(steps: DataFrame, max_points: int = DASHBOARD_POINTS) -> Data
     return _numbered_points(steps).where(f"({smallest_i}) * last_point div {gaps} = point_no").drop("last_point")
 
 
+def gains(steps: DataFrame, parts: int) -> DataFrame:
+    """What calling the riskiest 1, 2, ... of `parts` equal parts of the customers achieves, for each model.
+
+    Where a part ends among tied scores, it gets its proportional share of their churners.
+    """
+    tied, n = F.col("churners") + F.col("stayers"), F.col("churners_total") + F.col("stayers_total")
+    spans = steps.withColumns({"before": _flagged() - tied, "through": _flagged(), "n": n})
+    first, last = F.expr(f"before * {parts:d} div n + 1"), F.expr(f"through * {parts:d} div n")
+    called = F.col("part") * n / parts
+    caught = F.col("churners_so_far") - F.col("churners") * (_flagged() - called) / tied
+    return (
+        spans.where(first <= last)
+        .withColumn("part", F.explode(F.sequence(first, last)))
+        .select(
+            "model_name",
+            F.col("part").cast("int"),
+            F.col("score").alias("lowest_score"),
+            (caught / called).alias("precision"),
+            F.try_divide(caught, "churners_total").alias("recall"),
+            F.try_divide(caught / called * n, "churners_total").alias("lift"),
+        )
+    )
+
+
 def calibration(predictions: DataFrame) -> DataFrame:
     """Per model and score band: rows, mean score, observed churn rate and the share of the model's churners."""
     bands = (

@@ -271,6 +271,20 @@ def explained_by_parent(df: DataFrame, variables: Sequence[str], parent: str) ->
     return counts.withColumn("explained", F.col("n_missing") == F.col("n_missing_without"))
 
 
+def rates_by_missingness(df: DataFrame, variables: Sequence[str], event: Column) -> DataFrame:
+    """Per variable, how often the event occurs in the rows that lack it and in those that have it."""
+    happened = event.cast("int")
+    measures = {
+        field.name: [
+            F.count_if(is_missing(field)).alias("n_missing"),
+            F.avg(F.when(is_missing(field), happened)).alias("rate_missing"),
+            F.avg(F.when(~is_missing(field), happened)).alias("rate_present"),
+        ]
+        for field in fields_of(df, variables)
+    }
+    return one_row_each(df, "variable", measures)
+
+
 def impute(df: DataFrame, variables: Sequence[str], strategy: str = "mean") -> DataFrame:
     """Fill each numeric variable with its own 'mean' or exact 'median', and flag the rows as `imputed`."""
     fields = fields_of(df, variables)

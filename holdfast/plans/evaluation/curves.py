@@ -53,3 +53,8 @@ def choose_operating_threshold(
 def score_band_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed churn per score band of each model, to see whether its scores can be read as chances."""
     return evaluation.calibration(read_holdout(spark, data_dir))
+
+
+def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churners that each model reaches when only its riskiest tenth, fifth and so on can be called."""
+    return evaluation.gains(_steps(spark, data_dir), parts=10).withColumnRenamed("part", "decile")

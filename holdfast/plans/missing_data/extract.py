@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.customers import has_churned
 from holdfast.operators import missingness
 from holdfast.operators.cohorts import known_outcomes
-from holdfast.schema import CUSTOMER_COLUMNS, INTERNET_COLUMNS
+from holdfast.schema import CUSTOMER_COLUMNS, FEATURE_COLUMNS, INTERNET_COLUMNS
 from holdfast.sources.inputs import read_customers, small_frame
 from holdfast.sources.workspace import Workspace
 
@@ -75,3 +76,10 @@ def structural_missing_check(spark: SparkSession, data_dir: str) -> DataFrame:
             "explained": "explained_by_no_internet",
         }
     )
+
+
+def churn_by_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn with and without a gap in each feature. If the two differ, dropping rows with gaps biases a model."""
+    known = known_outcomes(read_customers(spark, data_dir))
+    rates = missingness.rates_by_missingness(known, FEATURE_COLUMNS, has_churned())
+    return rates.withColumnsRenamed({"rate_missing": "churn_rate_missing", "rate_present": "churn_rate_present"})

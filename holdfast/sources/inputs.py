@@ -34,6 +34,11 @@ def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holdout_scores")
 
 
+def read_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic models that were deployed so far, one row for each `model_version`."""
+    return read_table(spark, data_dir, "saved_models")
+
+
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed exports as `line_no`, `file_name` and `line`.
 

@@ -25,7 +25,7 @@ _CSV_DIALECT = {
 }
 # Exports write null as nothing and the empty string as "". Spark tells them apart on reading only if its null
 # marker is some other text, so it is given one that no export holds.
-_UNUSED_NULL_MARKER = "￿null￿"
+_UNUSED_NULL_MARKER = "\uffffnull\uffff"
 
 
 class Buckets(NamedTuple):

@@ -14,7 +14,7 @@ from holdfast.operators.ordering import latest_per_key
 from holdfast.operators.scoring import score_new_customers
 from holdfast.plans.quality.suites import customer_value_checks
 from holdfast.schema import UPDATE_SCHEMA
-from holdfast.sources.inputs import read_table
+from holdfast.sources.inputs import read_saved_models
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming.runner import FILES_PER_BATCH, append_to_table, keep_table_current, stream_table
 
@@ -44,7 +44,7 @@ def stream_score_joined(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Score the arriving records of new customers with the deployed model and append each score once."""
-    scorecard = deployed_scorecard(read_table(spark, data_dir, "saved_models"))
+    scorecard = deployed_scorecard(read_saved_models(spark, data_dir))
     scores = score_new_customers(_stream_updates(spark, data_dir, files_per_batch), scorecard, "update_id")
     return append_to_table(Workspace(spark, output_dir), SCORES, _once_each(scores))
 

@@ -69,3 +69,11 @@ def pairwise_auc(flags: Sequence[int], scores: Sequence[float]) -> float:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def write_csv_files(tables: str, folder: Path) -> str:
+    """The landed lines of a data folder as the CSV files that they came from."""
+    folder.mkdir()
+    for name, own in read_arrow(tables, "customer_csv").to_pandas().sort_values("line_no").groupby("file_name"):
+        (folder / name).write_text("".join(own.line + "\n"), encoding="utf-8")
+    return str(folder)
