@@ -1,4 +1,4 @@
-"""How strongly variables go together, and whether that could be chance. Each operator scans the table once."""
+"""How strongly variables go together, and whether that could be chance. All columns share the same scan."""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.bands import score_band
 from holdfast.functions.nulls import ratio_or_zero, sum_or_zero
 from holdfast.operators.ordering import SLICE, with_running_totals, with_slices
+from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import durable, stored
 
 DEFAULT_CUTOFF = 0.5
@@ -269,6 +270,7 @@ def approx_roc_auc(predictions: DataFrame, tolerance: float = 0.001) -> DataFram
     midpoints = F.split(F.lit(" ".join(str((i + 0.5) / k) for i in range(k))), " ").cast("array<double>")
     sketches = (
         _usable(predictions)
+        .coalesce(shuffle_partitions(predictions.sparkSession))
         .groupBy("model_name", "churners", "stayers")
         .agg(F.count("*").alias("n"), F.percentile_approx("score", midpoints, 10 * k).alias("quantiles"))
     )

@@ -16,7 +16,9 @@ from holdfast.sources.workspace import Workspace
 
 
 def preview(customers: DataFrame, rows: int = 10) -> DataFrame:
-    return customers.orderBy("row_no").limit(rows)
+    """The first rows. Their numbers are looked up beforehand, so that the scan skips the other rows' columns."""
+    first = customers.select("row_no").orderBy("row_no").take(rows)
+    return customers.where(F.col("row_no").isin([row.row_no for row in first])).orderBy("row_no").limit(rows)
 
 
 def extract_profile(customers: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.customers import has_joined, has_known_outcome
-from holdfast.learning.encoding import encode_long, feature_scaling
+from holdfast.learning.encoding import encode_long, feature_scaling, vocabulary_table
 from holdfast.operators.cohorts import known_outcomes, scorable
 from holdfast.sources.inputs import read_customers
 
@@ -11,7 +11,7 @@ from holdfast.sources.inputs import read_customers
 def one_hot_encode_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of new customers in long form. A category that no known outcome has gives no row."""
     customers = scorable(read_customers(spark, data_dir))
-    return encode_long(customers.where(has_joined()), known_outcomes(customers), "row_no")
+    return encode_long(customers.where(has_joined()), vocabulary_table(known_outcomes(customers)), "row_no")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,10 @@ Records arrive weeks late and may be delivered again at any time. A watermark wo
 latter, so none is set: the state keeps a small entry for every update, or for every customer.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +33,13 @@ def _stream_updates(spark: SparkSession, data_dir: str, files_per_batch: int) ->
 
 
 def _once_each(updates: DataFrame) -> DataFrame:
-    return updates.dropDuplicates(["update_id"])
+    """Spark's stream deduplication shuffles every copy to one task, so each task first drops those that it can see."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"], return_index=True)[1])
+
+    return updates.mapInArrow(first_copies, updates.schema).dropDuplicates(["update_id"])
 
 
 def stream_gold_customers(
