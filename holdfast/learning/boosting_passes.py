@@ -31,7 +31,7 @@ class Questions(NamedTuple):
 
 
 class Trees(NamedTuple):
-    """A row for each tree: the question that each inner node `asks`, and the `steps` that its leaves add to a margin."""
+    """A row for each tree: the question that each inner node `asks`, and the `steps` that its leaves add to margins."""
 
     asks: np.ndarray
     steps: np.ndarray
@@ -43,23 +43,33 @@ class Trees(NamedTuple):
     def part(self, start: int, stop: int) -> "Trees":
         return Trees(self.asks[start:stop], self.steps[start:stop])
 
-    def margins(self, answers: np.ndarray) -> np.ndarray:
-        steps = (steps.take(_descend(asks, answers, self.depth) - len(steps)) for asks, steps in zip(*self))
-        return sum(steps, np.zeros(len(answers)))
 
+# A model's finished trees that the rows' margins lack, and by level the `asks` of the tree that has got there.
+Frontier = tuple[Trees, dict[int, np.ndarray]]
 
-class Frontier(NamedTuple):
-    """A model's finished trees that the rows' margins lack, and by level the questions of the tree that is there."""
 
-    recent: Trees
-    growing: dict[int, np.ndarray]
+class _Router:
+    """Sends a batch of rows down trees. Sets of rows are bit masks, so a split is one AND for eight rows."""
 
+    def __init__(self, answers: np.ndarray):
+        self._rows, self._yes = len(answers), np.packbits(answers.T.copy(), axis=1)
 
-def _descend(asks: np.ndarray, answers: np.ndarray, levels: int) -> np.ndarray:
-    row_starts, nodes = np.arange(0, answers.size, answers.shape[1]), np.ones(len(answers), np.intp)
-    for _ in range(levels):
-        nodes += nodes + answers.take(row_starts + asks.take(nodes))
-    return nodes
+    def nodes(self, asks: np.ndarray, level: int) -> np.ndarray:
+        """Each row's node on the given level, counted from the left."""
+        members, nodes = np.full((1, self._yes.shape[1]), 0xFF, np.uint8), np.zeros(self._rows, np.int32)
+        for width in (2**above for above in range(level)):
+            yes = members & self._yes[asks[width : 2 * width]]
+            members = np.concatenate([members ^ yes, yes], axis=1).reshape(2 * width, -1)
+            nodes += nodes + np.unpackbits(np.bitwise_or.reduce(yes), count=self._rows)
+        return nodes
+
+    def margins(self, models: Sequence[Trees]) -> np.ndarray:
+        """The summed steps of each model's trees, with a column for each model."""
+        margins = np.zeros((len(models), self._rows))
+        for own, trees in zip(margins, models):
+            for asks, steps in zip(*trees):
+                own += steps.take(self.nodes(asks, trees.depth))
+        return margins.T
 
 
 def _chance(margins: np.ndarray) -> np.ndarray:
@@ -74,43 +84,48 @@ def _to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], np.int32), matrix.ravel())
 
 
+def _pack(answers: np.ndarray) -> pa.Array:
+    whole_words = np.pad(answers, ((0, 0), (0, -answers.shape[1] % 64)))
+    return _to_lists(np.packbits(whole_words, axis=1).view(np.int64))
+
+
+def _unpack(words: pa.Array, count: int | None = None) -> np.ndarray:
+    return np.unpackbits(_to_matrix(words).view(np.uint8), axis=1, count=count)
+
+
 def starting_rows(train: DataFrame, questions: Questions, margins: Sequence[float]) -> DataFrame:
     """The rows as the passes read them: `churn_flag`, the packed `answers`, and `margins` with one for each model."""
 
-    @F.arrow_udf("array<tinyint>")
+    @F.arrow_udf("array<bigint>")
     def answer(values: pa.Array) -> pa.Array:
-        return _to_lists(np.packbits(questions.answers(_to_matrix(values)), axis=1).view(np.int8))
+        return _pack(questions.answers(_to_matrix(values)))
 
     answers = answer(vector_to_array(train.features)).alias("answers")
     return train.select("churn_flag", answers, F.lit(list(margins)).alias("margins"))
 
 
-def _unpack(answers: pa.Array) -> np.ndarray:
-    return np.unpackbits(_to_matrix(answers).view(np.uint8), axis=1)
-
-
 def with_trees_added(rows: DataFrame, recent: Sequence[Trees]) -> DataFrame:
     """Move each model's margins forward by its recent trees."""
 
     @F.arrow_udf("array<double>")
-    def advance(packed: pa.Array, margins: pa.Array) -> pa.Array:
-        answers = _unpack(packed)
-        return _to_lists(_to_matrix(margins) + np.stack([trees.margins(answers) for trees in recent], axis=1))
+    def advance(answers: pa.Array, margins: pa.Array) -> pa.Array:
+        return _to_lists(_to_matrix(margins) + _Router(_unpack(answers)).margins(recent))
 
     return rows.withColumn("margins", advance("answers", "margins"))
 
 
-def _batch_sums(batch: pa.RecordBatch, frontiers: Sequence[Frontier]) -> np.ndarray:
-    answers, rows = _unpack(batch["answers"]), np.arange(len(batch))
-    yes, sums = answers.astype(np.float32), []
-    for (recent, growing), margins in zip(frontiers, _to_matrix(batch["margins"]).T):
-        chance = _chance(margins + recent.margins(answers))
-        derivatives = np.stack([chance - batch["churn_flag"].to_numpy(), chance * (1 - chance)], axis=1)
-        by_node = np.zeros((len(batch), 2**recent.depth, 2), np.float32)
+def _batch_sums(batch: pa.RecordBatch, n_questions: int, frontiers: Sequence[Frontier]) -> np.ndarray:
+    answers, rows = _unpack(batch["answers"], n_questions), np.arange(len(batch))
+    router, yes, sums = _Router(answers), answers.astype(np.float32), []
+    margins = _to_matrix(batch["margins"]) + router.margins([recent for recent, _ in frontiers])
+    for (recent, growing), chance in zip(frontiers, _chance(margins).T):
+        derivatives = np.array([chance - batch["churn_flag"].to_numpy(), chance * (1 - chance)], np.float32)
+        by_node = np.zeros((2, 2**recent.depth * len(batch)), np.float32)
         for level, asks in growing.items():
-            by_node[rows, _descend(asks, answers, level)] = derivatives
-        sums.append(by_node.reshape(len(batch), -1).T @ yes)
-    return np.concatenate(sums, dtype=np.float64).ravel()
+            cells = (2**level + router.nodes(asks, level)) * len(batch) + rows
+            by_node[0, cells], by_node[1, cells] = derivatives
+        sums.append(by_node.reshape(2, -1, len(batch)) @ yes)
+    return np.concatenate(sums, axis=1, dtype=np.float64).ravel()
 
 
 def _as_one_row(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -118,27 +133,26 @@ def _as_one_row(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"sums": [total.tobytes()]})
 
 
-def gradient_sums(rows: DataFrame, tasks: int, frontiers: Sequence[Frontier]) -> list[np.ndarray]:
-    """One pass over the rows, which lie in `tasks` partitions.
+def gradient_sums(rows: DataFrame, n_questions: int, frontiers: Sequence[Frontier]) -> list[np.ndarray]:
+    """One pass over the rows.
 
     For each model, the result holds the first and second derivatives of the log loss, summed over the rows that
-    answer "yes", by node, derivative and question. Its size does not depend on the number of rows, and the tasks'
+    answer "yes", by derivative, node and question. Its size does not depend on the number of rows, and the tasks'
     shares are added up in stages, a few at a time.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_one_row(_batch_sums(batch, frontiers) for batch in batches)
+        return _as_one_row(_batch_sums(batch, n_questions, frontiers) for batch in batches)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_one_row(np.frombuffer(share.as_py()) for batch in batches for share in batch["sums"])
 
-    shares = rows.mapInArrow(measure, "sums binary")
+    shares, tasks = rows.mapInArrow(measure, "sums binary"), rows.rdd.getNumPartitions()
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)
         shares = shares.repartition(tasks).mapInArrow(combine, "sums binary")
-    widths = [2**frontier.recent.depth for frontier in frontiers]
-    total = sum(np.frombuffer(row.sums) for row in shares.collect())
-    return np.split(total.reshape(sum(widths), 2, -1), np.cumsum(widths)[:-1])
+    total = sum(np.frombuffer(row.sums) for row in shares.collect()).reshape(2, -1, n_questions)
+    return np.split(total, np.cumsum([2**recent.depth for recent, _ in frontiers[:-1]], dtype=int), axis=1)
 
 
 def chances(features: Column, questions: Questions, base_margin: float, models: Sequence[Trees]) -> Column:
@@ -146,7 +160,6 @@ def chances(features: Column, questions: Questions, base_margin: float, models:
 
     @F.arrow_udf("array<double>")
     def score(values: pa.Array) -> pa.Array:
-        answers = questions.answers(_to_matrix(values))
-        return _to_lists(_chance(base_margin + np.stack([trees.margins(answers) for trees in models], axis=1)))
+        return _to_lists(_chance(base_margin + _Router(questions.answers(_to_matrix(values))).margins(models)))
 
     return score(vector_to_array(features))

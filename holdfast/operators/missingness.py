@@ -273,16 +273,17 @@ def explained_by_parent(df: DataFrame, variables: Sequence[str], parent: str) ->
 
 def rates_by_missingness(df: DataFrame, variables: Sequence[str], event: Column) -> DataFrame:
     """Per variable, how often the event occurs in the rows that lack it and in those that have it."""
-    happened = event.cast("int")
-    measures = {
-        field.name: [
-            F.count_if(is_missing(field)).alias("n_missing"),
-            F.avg(F.when(is_missing(field), happened)).alias("rate_missing"),
-            F.avg(F.when(~is_missing(field), happened)).alias("rate_present"),
+
+    def measures(gap: Column) -> list[Column]:
+        rows, events = F.count_if(gap), F.count_if(gap & F.col("_event"))
+        return [
+            rows.alias("n_missing"),
+            F.try_divide(events, rows).alias("rate_missing"),
+            F.try_divide(F.count_if("_event") - events, F.count("*") - rows).alias("rate_present"),
         ]
-        for field in fields_of(df, variables)
-    }
-    return one_row_each(df, "variable", measures)
+
+    by_variable = {field.name: measures(is_missing(field)) for field in fields_of(df, variables)}
+    return one_row_each(df.withColumn("_event", event), "variable", by_variable)
 
 
 def impute(df: DataFrame, variables: Sequence[str], strategy: str = "mean") -> DataFrame:

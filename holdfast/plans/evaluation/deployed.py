@@ -1,5 +1,7 @@
 """Watching the saved models against the current extract, to tell when it is time to train a new one."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,16 @@ from holdfast.sources.scratch import stored
 
 
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each saved model version does on the known outcomes at its own threshold. All are scored in one scan."""
+    """How each saved model version does on the known outcomes at its own threshold."""
     saved = read_saved_models(spark, data_dir).collect()
     scorecards = {str(row.model_version): Scorecard.from_row(row) for row in saved}
-    scores = [scorecard.score().alias(version) for version, scorecard in scorecards.items()]
     thresholds = F.map_from_arrays(F.lit(list(scorecards)), F.lit([own.threshold for own in scorecards.values()]))
-    scored = stored(labelled(scorable(read_customers(spark, data_dir))).select("churn_flag", *scores))
-    steps = evaluation.score_steps(scored.unpivot("churn_flag", list(scorecards), "model_name", "score"))
+    base = labelled(scorable(read_customers(spark, data_dir)))
+    scored = [
+        base.select(F.lit(version).alias("model_name"), "churn_flag", scorecard.score().alias("score"))
+        for version, scorecard in scorecards.items()
+    ]
+    steps = evaluation.score_steps(stored(reduce(DataFrame.union, scored)))
     return evaluation.metrics_from(steps, thresholds[F.col("model_name")]).select(
         F.col("model_name").cast("bigint").alias("model_version"), "threshold", *evaluation.METRICS
     )
