@@ -14,7 +14,8 @@ WITH variables AS (
         WHERE customer_status IN ('Stayed', 'Churned')
     ) UNPIVOT (is_gap FOR variable IN (COLUMNS(* EXCLUDE (row_no))))
 ), outcomes AS (
-    SELECT variable, is_gap, (customer_status = 'Churned')::INTEGER AS churned FROM gaps JOIN customer_data USING (row_no)
+    SELECT variable, is_gap, (customer_status = 'Churned')::INTEGER AS churned
+    FROM gaps JOIN customer_data USING (row_no)
 )
 SELECT
     variable,

@@ -19,5 +19,6 @@ WITH variables AS (
     FROM variables LEFT JOIN gaps USING (variable)
     GROUP BY ALL
 )
-SELECT variable, position::INTEGER AS position, n_missing, n_cases, 100 * n_missing / greatest(n_cases, 1) AS pct_missing
+SELECT
+    variable, position::INTEGER AS position, n_missing, n_cases, 100 * n_missing / greatest(n_cases, 1) AS pct_missing
 FROM counted

@@ -37,5 +37,7 @@ WITH silver AS (
 )
 SELECT
     *,
-    CASE WHEN failed_checks > 0 THEN 'failed' WHEN (SELECT failed FROM silver) > 0 THEN 'blocked' ELSE 'ok' END AS status
+    CASE
+        WHEN failed_checks > 0 THEN 'failed' WHEN (SELECT failed FROM silver) > 0 THEN 'blocked' ELSE 'ok'
+    END AS status
 FROM models

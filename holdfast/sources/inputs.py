@@ -36,7 +36,8 @@ def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic models that were deployed so far, one row for each `model_version`."""
-    return read_table(spark, data_dir, "saved_models")
+    # Only some of the files may have the optional column `null_category`.
+    return spark.read.parquet(table_path(data_dir, "saved_models"), mergeSchema=True)
 
 
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,10 @@ def _figures_by_contract(customers: DataFrame) -> DataFrame:
 def stream_current_churn(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep the churn figures per contract current, counting each customer once under their latest record."""
+    """Keep the churn figures per contract current, counting each customer once under their latest record.
+
+    A customer who changes has to leave their old count, so each batch counts the state anew, where it lies.
+    """
     updates = _stream_updates(spark, data_dir, files_per_batch).select(
         "customer_id", "changed_at", "update_id", "contract", "customer_status"
     )

@@ -26,7 +26,8 @@ def test_metrics_follow_from_the_confusion_cells(spark):
 
 
 def test_threshold_search_goes_on_past_a_dip_in_precision_and_falls_back_without_a_candidate(spark):
-    steps = steps_of(spark, dips=[(0.9, 1, 0), (0.8, 0, 9), (0.4, 10, 0), (0.2, 1, 30)], poor=[(0.5, 1, 2), (0.1, 1, 5)])
+    dips = [(0.9, 1, 0), (0.8, 0, 9), (0.4, 10, 0), (0.2, 1, 30)]
+    steps = steps_of(spark, dips=dips, poor=[(0.5, 1, 2), (0.1, 1, 5)])
     points = evaluation.operating_points(steps).select("model_name", "threshold", "is_fallback", "true_positives")
     assert_rows(points, [("dips", 0.4, False, 11), ("poor", 0.5, True, 1)])
 

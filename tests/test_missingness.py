@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators import missingness
+from holdfast.plans.missing_data.forms import diagnose
 from tests.support import NAN, assert_rows
 
 VARIABLES = ["weight", "unit price", "label.text"]
@@ -13,7 +14,7 @@ VARIABLES = ["weight", "unit price", "label.text"]
 
 @pytest.fixture(scope="module")
 def table(spark):
-    rows = [(50, 8.0, 1, "N/A"), (10, 2.0, None, "pear"), (40, -99.0, -99, "-99"), (21, None, 3, None), (20, NAN, 2, "")]
+    rows = [(50, 8.0, 1, "N/A"), (10, 2.0, None, "fig"), (40, -99.0, -99, "-99"), (21, None, 3, None), (20, NAN, 2, "")]
     return spark.createDataFrame(rows, "entry int, weight double, `unit price` int, `label.text` string")
 
 
@@ -64,7 +65,8 @@ def test_columns_sort_both_ways_and_ties_keep_their_order(table):
 
 
 def test_shadows_stand_alone_with_own_labels(table):
-    shadows = missingness.shadow_matrix(table.where("entry < 21"), only_missing=True, missing_label="?", present_label="")
+    first_two = table.where("entry < 21")
+    shadows = missingness.shadow_matrix(first_two, only_missing=True, missing_label="?", present_label="")
     assert shadows.columns == ["weight_na", "unit price_na"]
     assert_rows(shadows, [("", "?"), ("?", "")])
 
@@ -109,3 +111,10 @@ def test_a_column_without_values_comes_out_null(table, strategy):
 def test_bad_arguments_are_refused(table, call, error):
     with pytest.raises(error):
         call(table)
+
+
+def test_the_diagnosis_takes_any_table_and_writes_every_part(table, workspace):
+    assert_rows(diagnose(workspace, table, "entry", "weight", span=2), [(5, 3, 4, 11, 2, 4)])
+    sizes = {"variables": 3, "cases": 5, "variable_table": 2, "case_table": 3, "spans": 3, "runs": 3, "codes": 3}
+    assert {name: workspace.dataset(f"missing_data/{name}").count() for name in sizes} == sizes
+    assert workspace.dataset("missing_data/shadow").columns == [*table.columns, *[f"{name}_na" for name in VARIABLES]]

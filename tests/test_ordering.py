@@ -31,7 +31,9 @@ def rows(spark):
     )
 
 
-@pytest.mark.parametrize("order_by, descending, by", [("whole", False, []), ("crowded", True, ["team"]), ("text", False, ["team"])])
+@pytest.mark.parametrize(
+    "order_by, descending, by", [("whole", False, []), ("crowded", True, ["team"]), ("text", False, ["team"])]
+)
 def test_running_totals_equal_a_plain_window(rows, order_by, descending, by):
     window = Window.partitionBy(*by).orderBy(F.desc(order_by) if descending else order_by)
     expected = rows.select(

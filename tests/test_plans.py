@@ -53,7 +53,8 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["describe_numeric", "mann_whitney_tests", "missing_runs_by_state", "missing_variable_span", "threshold_sweep"]
+    "name",
+    ["describe_numeric", "mann_whitney_tests", "missing_runs_by_state", "missing_variable_span", "threshold_sweep"],
 )
 def test_ordered_work_is_never_gathered_into_one_task(plan_of, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan_of(name))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.functions.tails import chi_square_p, normal_two_sided_p
+from holdfast.jobs import all_jobs, equivalent_sql
 from holdfast.operators import evaluation
 from holdfast.plans.exploration import reports, statistics, summaries
 from holdfast.schema import CUMULATIVE_COLUMNS, NUMERIC_COLUMNS, STATUSES, STRUCTURAL_FILLS
@@ -56,7 +57,8 @@ def mann_whitney_by_definition(base: pd.DataFrame, variable: str) -> tuple:
 
 
 def test_normal_tail_is_precise_until_it_is_cut_to_zero(spark):
-    points = spark.createDataFrame([(z,) for z in (-1.0, 1e-9, 0.5, 1.96, 2.82, 2.83, 6.0, 20.0, 37.0, 38.0)], "z double")
+    cases = (-1.0, 1e-9, 0.5, 1.96, 2.82, 2.83, 6.0, 20.0, 37.0, 38.0)
+    points = spark.createDataFrame([(z,) for z in cases], "z double")
     for z, found in points.select("z", normal_two_sided_p(F.col("z"))).collect():
         assert found == pytest.approx(min(1, math.erfc(z / math.sqrt(2))) if z < 38 else 0, rel=1e-12, abs=0)
 
@@ -92,6 +94,21 @@ def test_screening_lists_every_variable_and_writes_its_tables(spark, tables, wor
     assert workspace.dataset("screening/low_exposure").first().n_known == len(base)
 
 
+def test_exploration_writes_the_tables_of_the_single_jobs(spark, spoiled_tables, workspace):
+    reports.exploratory_report(spark, spoiled_tables, output_dir=workspace.root)
+    jobs = {
+        "numeric_summary": "describe_numeric",
+        "churn_by_segment": "churn_rate_by_segment",
+        "negative_charges": "negative_charge_profile",
+        "missing_patterns": "missing_patterns",
+        "internet_gaps": "structural_missing_check",
+        "box_stats": "box_stats_by_status",
+        "correlation_matrix": "correlation_matrix",
+    }
+    for table, job in jobs.items():
+        assert_matches_sql(workspace.dataset(f"exploration/{table}"), equivalent_sql(all_jobs()[job]), spoiled_tables)
+
+
 def test_approximate_quantiles_are_within_a_thousandth_in_rank(spark, supplied_tables):
     customers = read_arrow(supplied_tables, "customer_data").to_pandas()
     found = summaries.approx_numeric_quantiles(spark, supplied_tables).collect()

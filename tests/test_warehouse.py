@@ -21,12 +21,13 @@ def judge(spark, line: str, **options):
     return landing.judge_lines(spark.createDataFrame([(1, "one.csv", line)], LINE_SCHEMA), **options)
 
 
-def test_csv_files_on_disk_load_like_their_lines_and_replace_the_last_load(spark, tiny_tables, spoiled_tables, workspace, tmp_path):
+def test_csv_files_on_disk_replace_the_last_load(spark, tiny_tables, spoiled_tables, workspace, tmp_path):
     bronze.load_bronze_customers(spark, tiny_tables, output_dir=workspace.root)
     folder = write_csv_files(spoiled_tables, tmp_path / "landing")
     loaded = bronze.load_bronze_customers(spark, folder, output_dir=workspace.root)
     assert_matches_sql(loaded, equivalent_sql(bronze.load_bronze_customers), spoiled_tables)
-    assert_rows(spark.table(bronze.REJECTED).drop("line_no"), bronze.rejected_csv_lines(spark, spoiled_tables).drop("line_no"))
+    set_aside = workspace.table(bronze.REJECTED).drop("line_no")
+    assert_rows(set_aside, bronze.rejected_csv_lines(spark, spoiled_tables).drop("line_no"))
 
 
 def test_a_very_long_quoted_field_loads_whole(spark):
@@ -68,7 +69,8 @@ def test_the_services_view_follows_a_rebuilt_gold_table(spark, tiny_tables, spoi
     rows = tables.build_gold_customer_services(spark, tiny_tables, output_dir=workspace.root, ordered=True).collect()
     assert rows == sorted(rows, key=lambda row: (row.customer_id or "", row.attribute))
     tables.build_gold_customer_data(spark, spoiled_tables, output_dir=workspace.root)
-    assert_matches_sql(spark.table(tables.SERVICES), equivalent_sql(tables.build_gold_customer_services), spoiled_tables)
+    statement = equivalent_sql(tables.build_gold_customer_services)
+    assert_matches_sql(spark.table(tables.SERVICES), statement, spoiled_tables)
 
 
 def test_strict_and_selective_builds(spark, spoiled_tables, workspace):
