@@ -12,7 +12,7 @@ from holdfast.jobs import all_jobs, equivalent_sql
 from holdfast.operators import evaluation
 from holdfast.plans.exploration import reports, statistics, summaries
 from holdfast.schema import CUMULATIVE_COLUMNS, NUMERIC_COLUMNS, STATUSES, STRUCTURAL_FILLS
-from tests.support import NAN, assert_rows, pairwise_auc, read_arrow
+from tests.support import NAN, assert_matches_sql, assert_rows, pairwise_auc, read_arrow
 
 
 @pytest.fixture(params=["tiny_tables", "spoiled_tables", "empty_tables"])
