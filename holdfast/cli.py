@@ -12,6 +12,7 @@ from holdfast.jobs import Job, all_jobs
 from holdfast.session import build_session
 
 _SHOWN_ROWS = 20
+_SHOWN_WIDTH = 40
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
@@ -56,5 +57,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if folder:
         result.write.parquet(folder)
         result = spark.read.parquet(folder)
-    result.show(_SHOWN_ROWS)
+    result.show(_SHOWN_ROWS, truncate=_SHOWN_WIDTH)
     return int(_reports_failure(result))
