@@ -94,7 +94,7 @@ def test_publishing_again_leaves_only_the_new_results(spark, tiny_tables, spoile
 
 
 def test_exports_keep_odd_text_and_full_precision(spark, workspace):
-    texts = [None, "", " padded ", '"', "a,b", "line\nbreak", "back\\slash", "null", "#hash", "ünï \U0001f600"]
+    texts = [None, "", " padded ", '"', "a,b", "a\nb", "a\rb", "a\r\nb", "back\\slash", "null", "#hash", "ünï \U0001f600"]
     numbers = [None, NAN, 0.1 + 0.2, 5e-324, -0.0, 1.7976931348623157e308]
     rows = spark.createDataFrame([(text, number) for text in texts for number in numbers], "text string, number double")
     workspace.export_csv("odd", rows)
