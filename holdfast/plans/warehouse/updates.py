@@ -13,6 +13,8 @@ from holdfast.sources.inputs import read_customers, read_table, small_frame
 from holdfast.sources.workspace import Buckets, Workspace
 
 CURRENT_CUSTOMERS = "silver.current_customers"
+BASE = "silver.current_customers_base"
+CHANGES = "silver.current_customers_changes"
 
 # The size of the changes, as a share of the base, from which reading through them costs more than rewriting.
 COMPACT_ABOVE = 0.25
@@ -22,19 +24,14 @@ _VERSION = ("changed_at", "update_id")
 _COLUMNS = ("update_id", "changed_at", *CUSTOMER_COLUMNS)
 
 
-def _tables(side: int) -> tuple[str, str]:
-    return f"{CURRENT_CUSTOMERS}_base_{side}", f"{CURRENT_CUSTOMERS}_changes_{side}"
-
-
-def _select_current(side: int, columns: str) -> str:
+def _select_current(columns: str) -> str:
     """A change always beats the base. The window is small: each merge adds at most one change per customer."""
-    base, changes = _tables(side)
     return f"""
-        SELECT {columns} FROM {base} LEFT ANTI JOIN {changes} USING (customer_id)
+        SELECT {columns} FROM {BASE} LEFT ANTI JOIN {CHANGES} USING (customer_id)
         UNION ALL
         SELECT {columns} FROM (
             SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) AS place
-            FROM {changes}
+            FROM {CHANGES}
         ) WHERE place = 1
     """
 
@@ -46,8 +43,6 @@ class CurrentCustomers:
     as much as its batch, the view lays a table of changes over a base table, which is bucketed by customer and is
     therefore never shuffled for it. Each row remembers the update it came from, which makes merging independent of
     the order of batches and safe to repeat.
-
-    Folding the changes into the base writes a second pair of tables, and only then names that pair as live.
     """
 
     def __init__(self, workspace: Workspace):
@@ -62,55 +57,47 @@ class CurrentCustomers:
         versions = {"update_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp_ntz")}
         # With a bucket per shuffle partition, the rows are already where they have to be.
         rows = latest_per_key(extract, "customer_id", ["row_no"]).withColumns(versions)
-        self._write_base(rows, side=0, buckets=shuffle_partitions(self._spark))
+        self._write_base(rows, Buckets(shuffle_partitions(self._spark), "customer_id"))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert new customers, and replace known ones whose update is newer than the record held."""
-        base, changes = _tables(self._live()["side"])
-        held = self._rows(base).union(self._rows(changes)).where(F.col("update_id").isNotNull())
+        held = self._rows(BASE).union(self._rows(CHANGES)).where(F.col("update_id").isNotNull())
         versions = held.select(F.col("customer_id").alias("held_id"), F.struct(*_VERSION).alias("held_version"))
         is_outdated = (F.col("customer_id") == F.col("held_id")) & (F.struct(*_VERSION) <= F.col("held_version"))
         news = latest_per_key(updates, "customer_id", _VERSION).join(versions, is_outdated, "left_anti")
-        news.select(*_COLUMNS).write.parquet(self.workspace.table_path(changes), mode="append")
-        if self._spark.catalog.tableExists(changes):
-            self._spark.catalog.refreshTable(changes)
+        news.select(*_COLUMNS).write.parquet(self.workspace.table_path(CHANGES), mode="append")
+        if self._spark.catalog.tableExists(CHANGES):
+            self._spark.catalog.refreshTable(CHANGES)
 
     def compact(self, above: float = COMPACT_ABOVE) -> None:
         """Fold the changes into the base if they have grown beyond the given share of it."""
-        live = self._live()
-        base, changes = _tables(live["side"])
-        if self._rows(changes).count() > above * self._rows(base).count():
-            self._publish()
-            rows = self._spark.sql(_select_current(live["side"], ", ".join(_COLUMNS)))
-            self._write_base(rows.repartition(live["buckets"], "customer_id"), 1 - live["side"], live["buckets"])
-            self._publish()
+        if self._rows(CHANGES).count() > above * self._rows(BASE).count():
+            buckets = self._attach()
+            rows = self._spark.sql(_select_current(", ".join(_COLUMNS)))
+            self._write_base(rows.repartition(*buckets), buckets)
 
     def read(self) -> DataFrame:
         """Publish the view in this session, and return its rows."""
-        self._publish()
-        return self._spark.table(CURRENT_CUSTOMERS)
-
-    def _live(self) -> dict:
-        if (live := self.workspace.note(_NOTE)) is None:
-            raise FileNotFoundError(f"{self.workspace.root} has no customer table yet; start one from an extract")
-        return live
+        self._attach()
+        columns = f"{', '.join(CUSTOMER_COLUMNS)}, update_id AS last_update_id"
+        return self.workspace.replace_view(CURRENT_CUSTOMERS, _select_current(columns))
 
     def _rows(self, table: str) -> DataFrame:
         return self._spark.read.schema(UPDATE_SCHEMA).parquet(self.workspace.table_path(table))
 
-    def _write_base(self, rows: DataFrame, side: int, buckets: int) -> None:
-        base, changes = _tables(side)
-        self.workspace.replace_table(base, rows.select(*_COLUMNS), Buckets(buckets, "customer_id"))
-        self.workspace.replace_table(changes, small_frame(self._spark, [], UPDATE_SCHEMA))
-        self.workspace.save_note(_NOTE, {"side": side, "buckets": buckets})
-
-    def _publish(self) -> None:
-        live, schema = self._live(), StructType.fromDDL(UPDATE_SCHEMA)
-        base, changes = _tables(live["side"])
-        self.workspace.attach_table(base, schema, Buckets(live["buckets"], "customer_id"))
-        self.workspace.attach_table(changes, schema)
-        columns = f"{', '.join(CUSTOMER_COLUMNS)}, update_id AS last_update_id"
-        self.workspace.replace_view(CURRENT_CUSTOMERS, _select_current(live["side"], columns))
+    def _write_base(self, rows: DataFrame, buckets: Buckets) -> None:
+        """A stop after the first step leaves changes that the new base already holds, which does no harm."""
+        self.workspace.replace_table(BASE, rows.select(*_COLUMNS), buckets)
+        self.workspace.replace_table(CHANGES, small_frame(self._spark, [], UPDATE_SCHEMA))
+        self.workspace.save_note(_NOTE, buckets._asdict())
+
+    def _attach(self) -> Buckets:
+        if (note := self.workspace.note(_NOTE)) is None:
+            raise FileNotFoundError(f"{self.workspace.root} has no customer table yet; start one from an extract")
+        buckets, schema = Buckets(**note), StructType.fromDDL(UPDATE_SCHEMA)
+        self.workspace.attach_table(BASE, schema, buckets)
+        self.workspace.attach_table(CHANGES, schema)
+        return buckets
 
 
 def delivery_batches(updates: DataFrame, count: int) -> Iterator[DataFrame]:

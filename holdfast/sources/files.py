@@ -1,6 +1,7 @@
-"""Small files on whichever file system Spark is configured for."""
+"""Folders and small files on whichever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,16 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill a hidden draft and rename that into place, unless an earlier attempt already got so far."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        draft = f"{path.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+        write(draft)
+        if not file_system.rename(_locate(spark, draft)[1], path):
+            raise OSError(f"Could not rename {draft} to {folder}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = _locate(spark, location)
     stream = file_system.open(path)

@@ -3,7 +3,9 @@
 import json
 import logging
 import re
+import uuid
 from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -15,6 +17,7 @@ from holdfast.sources import files, scratch
 
 log = logging.getLogger(__name__)
 
+_POINTER = "CURRENT"
 _PLAIN_NAME = re.compile(r"\w+(/\w+)*", re.ASCII)
 _CSV_DIALECT = {
     "header": True,
@@ -34,7 +37,7 @@ class Buckets(NamedTuple):
 
 
 class Workspace:
-    """A root folder with a fixed layout. Jobs replace the outputs that they name in it and touch nothing else.
+    """A root folder with a fixed layout. Without a root, a new one is taken in the session's shared folder.
 
         <layer>/<table>    Parquet tables, known to the catalog as `layer.table`
         datasets/<name>    Parquet results that are not part of the warehouse
@@ -42,7 +45,8 @@ class Workspace:
         models/<name>      saved models
         notes/<name>       small JSON hand-overs between jobs
 
-    Without a root, a new one is taken in the session's shared folder.
+    An output is replaced by writing a new version into a subfolder and then naming it in the file `CURRENT`. Readers
+    get either the old version or the new one in full, also after a stop, and nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -55,9 +59,21 @@ class Workspace:
             raise ValueError(f"Not a plain output name: {area}/{name}")
         return f"{self.root}/{area}/{name}"
 
+    def current(self, area: str, name: str) -> str:
+        """The folder of an output's current version. Tables that a stream appends to have no versions."""
+        home = self.path(area, name)
+        pointer = f"{home}/{_POINTER}"
+        return f"{home}/{files.read_text(self.spark, pointer)}" if files.exists(self.spark, pointer) else home
+
+    def replace(self, area: str, name: str, write: Callable[[str], None]) -> str:
+        """Have `write` fill a new folder, make that the output's current version, and return it."""
+        home, version = self.path(area, name), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        write(f"{home}/{version}")
+        files.write_text(self.spark, f"{home}/{_POINTER}", version)
+        return f"{home}/{version}"
+
     def table_path(self, name: str) -> str:
-        layer, table = name.split(".")
-        return self.path(layer, table)
+        return self.current(*name.split("."))
 
     def ensure_layers(self, *layers: str) -> None:
         for layer in layers:
@@ -68,16 +84,21 @@ class Workspace:
         return self.spark.read.parquet(self.table_path(name))
 
     def replace_table(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
-        """Replace `layer.table` in full and read it back. The catalog lists it only once all rows are written."""
-        self._free_name(name)
-        writer = rows.write.format("parquet").mode("overwrite").option("path", self.table_path(name))
-        (writer.bucketBy(*buckets) if buckets else writer).saveAsTable(name)
-        return self.spark.table(name)
+        """Replace `layer.table` in full and read it back. The rows may come from the version that they replace."""
+
+        def write_buckets(folder: str) -> None:
+            # Spark writes buckets only through the catalog. The table is external, so its files outlive it.
+            draft = f"draft_{uuid.uuid4().hex}"
+            rows.write.bucketBy(*buckets).saveAsTable(draft, format="parquet", path=folder)
+            self.spark.sql(f"DROP TABLE {draft}")
+
+        self.replace(*name.split("."), write_buckets if buckets else rows.write.parquet)
+        return self.attach_table(name, rows.schema, buckets)
 
     def attach_table(
         self, name: str, schema: StructType | None = None, buckets: Buckets | None = None, partition: str | None = None
     ) -> DataFrame:
-        """Point the catalog at files that a stream or an earlier session wrote."""
+        """Point the catalog at the table's current files, whoever wrote them."""
         columns = (schema or self.table(name).schema).toNullable().toDDL()
         layout = f"PARTITIONED BY ({partition}) " if partition else ""
         layout += f"CLUSTERED BY ({buckets.column}) INTO {buckets.count} BUCKETS" if buckets else ""
@@ -103,13 +124,11 @@ class Workspace:
             self.spark.sql(f"DROP TABLE {name}")
 
     def dataset(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path("datasets", name))
+        return self.spark.read.parquet(self.current("datasets", name))
 
     def replace_dataset(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet dataset and read it back."""
-        folder = self.path("datasets", name)
-        rows.write.parquet(folder, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(self.replace("datasets", name, rows.write.parquet))
 
     def replace_datasets(self, group: str, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Compute independent tables side by side, as the datasets `<group>/<table>`."""
@@ -120,12 +139,12 @@ class Workspace:
         return dict(zip(tables, run_together(self.spark, [partial(write, name) for name in tables])))
 
     def export_csv(self, name: str, rows: DataFrame) -> None:
-        rows.write.options(**_CSV_DIALECT).csv(self.path("exports", name), mode="overwrite")
+        self.replace("exports", name, rows.write.options(**_CSV_DIALECT).csv)
 
     def read_export(self, name: str, schema: StructType | str) -> DataFrame:
         """An export with the values it was written from: nulls, empty and padded text, and full precision."""
-        reader = self.spark.read.schema(schema).options(**_CSV_DIALECT)
-        return reader.csv(self.path("exports", name), multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
+        reader = self.spark.read.schema(schema).options(**_CSV_DIALECT, nullValue=_UNUSED_NULL_MARKER)
+        return reader.csv(self.current("exports", name), multiLine=True, mode="FAILFAST")
 
     def save_note(self, name: str, content: dict) -> None:
         files.write_text(self.spark, self.path("notes", name) + ".json", json.dumps(content, indent=2))

@@ -35,7 +35,7 @@ def stream_customer_files(
 ) -> DataFrame:
     """Append landed lines to bronze, keep the rejected ones aside, and account for every line of each file.
 
-    Each batch has its own partition in the three tables, so a batch that is run again replaces what it had written.
+    Each batch has its own partition in the three tables, so a batch that is run again adds only those it lacks.
     """
     workspace = Workspace(spark, output_dir)
 
@@ -43,7 +43,7 @@ def stream_customer_files(
         judged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for table, rows in _OUTPUTS.items():
-                rows(judged).write.parquet(f"{workspace.table_path(table)}/batch={batch}", mode="overwrite")
+                files.write_once(spark, f"{workspace.table_path(table)}/batch={batch}", rows(judged).write.parquet)
         finally:
             judged.unpersist()
 

@@ -64,7 +64,7 @@ def keep_table_current(
     """After every batch, replace a table with a summary of the streaming aggregate; then read it back."""
 
     def replace(state: DataFrame, _batch: int) -> None:
-        summarize(state).write.parquet(workspace.table_path(table), mode="overwrite")
+        workspace.replace_table(table, summarize(state))
 
     _catch_up(workspace, table, aggregate.writeStream.outputMode("complete").foreachBatch(replace))
     return workspace.attach_table(table, summarize(aggregate).schema)

@@ -10,10 +10,11 @@ from holdfast.plans.quality.reports import check_customers, check_scores
 from holdfast.plans.warehouse import bronze, tables
 from holdfast.plans.warehouse.build import build_warehouse
 from holdfast.plans.warehouse.ml_layer import publish_ml_layer
-from holdfast.plans.warehouse.updates import CurrentCustomers, delivery_batches, upsert_customer_updates
+from holdfast.plans.warehouse.updates import CHANGES, CurrentCustomers, delivery_batches, upsert_customer_updates
 from holdfast.schema import LINE_SCHEMA
 from holdfast.sources import exports
 from holdfast.sources.inputs import read_customers, read_scores, read_table
+from holdfast.sources.workspace import Workspace
 from tests.support import NAN, assert_matches_sql, assert_rows, write_csv_files
 
 
@@ -94,7 +95,7 @@ def test_publishing_again_leaves_only_the_new_results(spark, tiny_tables, spoile
 
 
 def test_exports_keep_odd_text_and_full_precision(spark, workspace):
-    texts = [None, "", " padded ", '"', "a,b", "a\nb", "a\rb", "a\r\nb", "back\\slash", "null", "#hash", "ünï \U0001f600"]
+    texts = [None, "", " padded ", '"', "a,b", "a\nb", "a\rb", "a\r\nb", "back\\slash", "null", "#", "ünï \U0001f600"]
     numbers = [None, NAN, 0.1 + 0.2, 5e-324, -0.0, 1.7976931348623157e308]
     rows = spark.createDataFrame([(text, number) for text in texts for number in numbers], "text string, number double")
     workspace.export_csv("odd", rows)
@@ -110,6 +111,17 @@ def test_a_workspace_refuses_to_touch_what_is_not_its_own(spark, workspace):
     assert spark.table("default.managed_elsewhere").count() == 3
 
 
+def test_replacing_is_all_or_nothing_and_deletes_no_file(spark, tmp_path):
+    workspace, table = Workspace(spark, str(tmp_path / "with space")), "gold.numbers"
+    first = workspace.replace_table(table, spark.range(3))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        workspace.replace_table(table, spark.range(9).selectExpr("1 div (id - 8) AS id"))
+    assert spark.table(table).count() == workspace.table(table).count() == 3
+
+    workspace.replace_table(table, first.union(first))
+    assert (spark.table(table).count(), workspace.table(table).count(), first.count()) == (6, 6, 3)
+
+
 def test_merging_ignores_order_replays_and_compaction(spark, spoiled_tables, workspace):
     table = CurrentCustomers(workspace)
     table.start_from(read_customers(spark, spoiled_tables))
@@ -123,4 +135,4 @@ def test_merging_ignores_order_replays_and_compaction(spark, spoiled_tables, wor
     table.compact(above=0)
     replayed = upsert_customer_updates(spark, spoiled_tables, output_dir=workspace.root, batches=2)
     assert_matches_sql(replayed, equivalent_sql(upsert_customer_updates), spoiled_tables)
-    assert spark.table("silver.current_customers_changes_0").isEmpty()
+    assert spark.table(CHANGES).isEmpty()
