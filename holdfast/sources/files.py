@@ -47,12 +47,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a draft and rename it into place, so that a stop leaves either the old text or the new one."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a draft and rename it into place, so that a stop leaves either the old content or the new one."""
     file_system, path = _locate(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
