@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -26,6 +27,15 @@ class Ragged(NamedTuple):
         values = np.frombuffer(data[offsets[0] : offsets[-1]], dtype)
         return cls(values, (offsets - offsets[0]) // np.dtype(dtype).itemsize)
 
+    @classmethod
+    def from_lists(cls, column: ArrowColumn, missing: float = 0) -> "Ragged":
+        """The cells of a column of number lists. A null list is an empty row, and a null number becomes `missing`."""
+        lengths = pc.list_value_length(column).fill_null(0).to_numpy()
+        return cls(pc.list_flatten(column).fill_null(missing).to_numpy(), offsets_of(lengths))
+
+    def to_lists(self) -> pa.Array:
+        return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
+
     def to_binary(self) -> pa.Array:
         values = np.ascontiguousarray(self.values)
         width = values.itemsize * int(np.prod(values.shape[1:]))
@@ -46,6 +56,15 @@ class Ragged(NamedTuple):
         return np.diff(np.searchsorted(np.flatnonzero(marked), self.offsets))
 
 
+def as_matrix(column: ArrowColumn) -> np.ndarray:
+    """A non-empty column of equally long number lists."""
+    return Ragged.from_lists(column).values.reshape(len(column), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_lists()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

@@ -4,6 +4,7 @@ Both steps are a minimum per node and a join, so a node with very many neighbour
 number of edges never grows, and even a long chain takes only logarithmically many rounds.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,23 @@ from holdfast.llm.frames import lookup, with_aggregates
 from holdfast.sources.scratch import stored
 
 
+class Forest:
+    """Which of a task's rows are connected so far, so that it can hand on a spanning forest in place of all links."""
+
+    def __init__(self, rows: int):
+        self.tree = np.arange(rows)
+
+    def apart(self, row: int, others: np.ndarray) -> np.ndarray:
+        return others[self.tree[others] != self.tree[row]]
+
+    def connect(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Join the row with others that are apart from it, and return the places of those whose link was needed."""
+        joined, needed = np.unique(self.tree[others], return_index=True)
+        if len(joined):
+            self.tree[np.isin(self.tree, joined)] = self.tree[row]
+        return needed
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its parent on to that parent's lowest neighbour."""
     lowest = links.groupBy("node").agg(F.min("parent").alias("lowest")).withColumnRenamed("node", "parent")

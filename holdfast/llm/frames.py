@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -48,3 +48,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
 def with_aggregates(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never gathers a group in one task."""
     return lookup(rows, rows.groupBy(*map(named, by)).agg(*aggregates), by)
+
+
+def elementwise(aggregate: Callable[[Column], Column], column: str, length: int) -> Column:
+    """An aggregate of each place of an array column, as an array."""
+    return F.array(*[aggregate(F.col(column)[place]) for place in range(length)])

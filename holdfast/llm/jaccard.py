@@ -28,7 +28,7 @@ from holdfast.functions.nulls import named
 from holdfast.llm import shingles
 from holdfast.llm.census import Census
 from holdfast.llm.components import with_components
-from holdfast.llm.frames import WORD, lookup, utf8, with_aggregates
+from holdfast.llm.frames import WORD, broadcast_if_small, lookup, utf8, with_aggregates
 from holdfast.llm.workers import map_groups, prepare_workers, table_maker
 from holdfast.sources.scratch import stored
 
@@ -212,3 +212,21 @@ def near_duplicate_groups(
     followers = join.members.where("id != leader").join(settled, ["leader", "id"], "left")
     edges = join.links(followers, F.isnull("settled"), spanning=True).union(to_leaders).union(join.copies)
     return with_components(join.sets.select("id", "size"), edges).toDF(id, "n_shingles", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, *, id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row of each group of `near_duplicate_groups`, unchanged: that with the smallest id.
+
+    If several rows have that id, the one with the smallest text stays. Rows without an id are in no group and all stay.
+    """
+    groups = near_duplicate_groups(docs, words, threshold, id=id, text=text).toDF("id", "size", "component_id")
+    ids = groups.where("id IS NOT NULL").groupBy("id", F.expr("id = component_id").alias("is_first")).count()
+    affected = stored(ids.where("NOT is_first OR count > 1").drop("count"))
+    rows = docs.select(named(id).alias("id"), utf8(text).alias("text"), F.struct(*map(named, docs.columns)).alias("row"))
+    kept = rows.join(broadcast_if_small(affected), "id", "left_anti").select("row")
+    if not (repeated := affected.where("is_first")).isEmpty():
+        rivals = rows.join(broadcast_if_small(repeated), "id", "left_semi")
+        kept = kept.union(rivals.groupBy("id").agg(F.min_by("row", "text")).drop("id"))
+    return kept.select("row.*")

@@ -3,9 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.bpe import Tokenizer
+from holdfast.llm.discriminant import QualityClassifier
+from holdfast.llm.extraction import extract_main_text
+from holdfast.llm.frames import utf8
+from holdfast.llm.grid_join import near_duplicate_vectors
 from holdfast.llm.jaccard import near_duplicate_groups
+from holdfast.llm.mixing import Mixture
+from holdfast.llm.quality_rules import GROUPS, QualityRules
 from holdfast.llm.repeats import remove_repeats
-from holdfast.sources.inputs import read_table
+from holdfast.llm.sharding import TEXT_SIZE, ShardedTable
+from holdfast.llm.statistics import STATISTICS, with_statistics
+from holdfast.llm.url_filter import ALLOW, BLOCK, judge_urls
+from holdfast.sources.inputs import read_table, small_frame, table_path
+from holdfast.sources.scratch import new_folder, stored
+
+SHARDS = 16
+TRAINING_MIX = Mixture(weights=(3, 1, 2), budget_share=1.5, max_passes=2)
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +37,78 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data_dir), words=4, threshold=0.85)
 
 
+def balanced_shards(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Reshard the documents' files into 16 shards of near-equal bytes, and list where each document then lies."""
+    table = ShardedTable.adopt(spark, table_path(data_dir, "documents"), SHARDS)
+    balanced = table.reshard(table.equal_capacities(SHARDS), output_dir or new_folder(spark))
+    return balanced.rows().select(
+        "doc_id",
+        F.expr(TEXT_SIZE).cast("long").alias("size"),
+        F.crc32(utf8("text")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, *, vocabulary: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give its token count and digests of its ids and of the decoded text."""
+    tokenizer = Tokenizer(spark, vocabulary)
+    # Without the generator, Spark would encode each text a second time for the decoder.
+    ids = F.explode_outer(F.array(tokenizer.encode(F.col("text"), packed=True)))
+    encoded = _texts(spark, data_dir).withColumn("ids", ids)
+    return encoded.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels of two thirds of the documents, and score all of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    measured = stored(with_statistics(_texts(spark, data_dir)).select("doc_id", held_out.alias("held_out"), *STATISTICS))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    classifier = QualityClassifier.fit(measured.where("NOT held_out").join(labels, "doc_id"), "quality")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return classifier.score(measured).select("doc_id", "held_out", "score", predicted)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is at least 0.93, and keep the first of each group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93, within="label")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL."""
+    rules = small_frame(spark, URL_RULES, "host string, path string, verdict string")
+    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the training mix takes from each document, beside its source's size and target."""
+    account = TRAINING_MIX.account(read_table(spark, data_dir, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return account.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the base rules and by its distance from what is usual for its language and source."""
+    docs = read_table(spark, data_dir, "documents")
+    measured = stored(with_statistics(docs).select("doc_id", *GROUPS, *STATISTICS))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return QualityRules.fit(measured).judge(measured).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the passages of 50 bytes or more that an earlier document has too, and account for each document."""
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)

@@ -12,6 +12,7 @@ import pyarrow as pa
 import xxhash
 
 from holdfast.llm.arrays import ArrowColumn, Ragged, is_new, offsets_of, split_words, spread, window_hashes
+from holdfast.llm.components import Forest
 
 # A tile compares its left rows with its right rows. On the diagonal, rows are on both sides.
 LEFT, BOTH, RIGHT = -1, 0, 1
@@ -83,14 +84,12 @@ def verified_links(tile: pa.Table, threshold: Fraction, spanning: bool) -> Itera
     With `spanning`, only as many links are verified and given as it takes to connect the same rows.
     """
     sets, ids = Ragged.from_binary(tile["shingles"], np.uint64), tile["id"].to_pylist()
-    size, tree = sets.lengths, np.arange(len(ids))
+    size, forest = sets.lengths, Forest(len(ids))
     for row, partners in candidates(tile, threshold):
-        partners = partners[tree[partners] != tree[row]]
+        partners = forest.apart(row, partners)
         overlap, sizes = _overlaps(sets, row, partners, size[partners]), size[row] + size[partners]
         linked = np.flatnonzero(_reaches(overlap, sizes, threshold))
-        if spanning and len(linked):
-            joined, one_each = np.unique(tree[partners[linked]], return_index=True)
-            linked = linked[one_each]
-            tree[np.isin(tree, joined)] = tree[row]
+        if spanning:
+            linked = linked[forest.connect(row, partners[linked])]
         for place in linked:
             yield ids[row], ids[partners[place]], overlap[place] / (sizes[place] - overlap[place])
