@@ -1,11 +1,11 @@
 """Counting fingerprints over a whole corpus and bringing the counts back to the texts.
 
 A corpus has about one fingerprint per word, which is too many to shuffle as rows. So documents are dealt into blocks
-of a few megabytes. A block counts its own fingerprints and sends one packet of arrays to each bucket of the hash
-range; a bucket adds them up and answers only for those that occur more than once. However frequent a fingerprint is,
-its bucket gets one entry per block.
+of a few megabytes. A block counts its own fingerprints and sends the counts in packets to the buckets of the hash range;
+a bucket adds them up and answers only for those that occur more than once. However frequent a fingerprint is, its
+bucket gets one small entry per block.
 
-Blocks and buckets are functions of the rows' content, so a task that is run again sends the same packets.
+Blocks and buckets are functions of the rows' content, so a task that is run again sends the same entries.
 """
 
 import math
@@ -16,46 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import Ragged, is_new
+from holdfast.llm.packets import Channel, entry_type
 from holdfast.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
-_SMALLEST_BLOCK_BYTES = 128 << 10
-_ROW_BYTES = 64
-
-
-def packet_schema(*fields: str) -> str:
-    return ", ".join(["sender int", "receiver int", *[f"{name} binary" for name in fields]])
-
-
-def pack(sender: int, receivers: np.ndarray, **fields: np.ndarray) -> pa.Table:
-    """One row per receiver, which holds that receiver's entries of each array in their given order."""
-    order = np.argsort(receivers, kind="stable")
-    starts = np.flatnonzero(is_new(receivers[order]))
-    offsets = np.append(starts, len(order))
-    address = {"sender": np.full(len(starts), sender, np.int32), "receiver": receivers[order[starts]].astype(np.int32)}
-    return pa.table(address | {name: Ragged(values[order], offsets).to_binary() for name, values in fields.items()})
-
-
-def unpack(packets: pa.Table, field: str, dtype: np.typing.DTypeLike) -> np.ndarray:
-    """The entries of all packets. Packets of another kind, in which the field is null, add none."""
-    return Ragged.from_binary(packets[field], dtype).values
-
+FAN_OUT = 1024
 
-def origins(packets: pa.Table, field: str, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry, its sender and its place in that sender's packet."""
-    entries = Ragged.from_binary(packets[field], dtype)
-    packet = entries.owners
-    return packets["sender"].fill_null(0).to_numpy()[packet], np.arange(len(packet)) - entries.offsets[packet]
-
-
-def _add_up(bucket: tuple[pa.Scalar], packets: pa.Table) -> pa.Table:
-    tags = unpack(packets, "tags", np.uint32)
-    kind = np.unique(tags, return_inverse=True)[1]
-    totals = np.bincount(kind, unpack(packets, "counts", np.uint32))[kind]
-    repeated = totals > 1
-    counts = np.minimum(totals[repeated], np.iinfo(np.uint32).max).astype(np.uint32)
-    return pack(bucket[0].as_py(), origins(packets, "tags", np.uint32)[0][repeated], tags=tags[repeated], counts=counts)
+_SMALLEST_BLOCK_BYTES = 512 << 10
+_ROW_BYTES = 64
+_COUNT = entry_type(tag=np.uint32, count=np.uint32)
 
 
 @dataclass(frozen=True)
@@ -67,15 +36,18 @@ class Census:
     """
 
     blocks: int
-
-    SCHEMA = packet_schema("tags", "counts")
+    fan_out: int
 
     @classmethod
     def sized_for(cls, rows: DataFrame, size: Column) -> "Census":
         """Enough blocks to bound a task's memory, and to use every task unless that makes them tiny."""
         total = rows.agg(F.sum(size.cast("long") + _ROW_BYTES)).first()[0] or 1
         busy = min(2 * shuffle_partitions(rows.sparkSession), math.ceil(total / _SMALLEST_BLOCK_BYTES))
-        return cls(max(math.ceil(total / BLOCK_BYTES), busy))
+        return cls(max(math.ceil(total / BLOCK_BYTES), busy), FAN_OUT)
+
+    def channel(self, name: str = "counts", entry: np.dtype = _COUNT) -> Channel:
+        """A way from the blocks to the buckets, or back."""
+        return Channel(name, entry, self.blocks, self.fan_out)
 
     def block_of(self, row_hash: Column) -> Column:
         return F.pmod(row_hash, F.lit(self.blocks)).cast("int")
@@ -89,17 +61,26 @@ class Census:
     def report(self, block: int, fingerprints: np.ndarray) -> pa.Table:
         """A block's packets for the buckets."""
         keys, counts = np.unique(self._keys(fingerprints), return_counts=True)
-        return pack(block, keys >> 32, tags=keys.astype(np.uint32), counts=counts.astype(np.uint32))
+        return self.channel().pack(block, keys >> 32, tag=keys, count=counts)
 
     def answers(self, reports: DataFrame) -> DataFrame:
         """The buckets' packets for the blocks."""
-        return reports.groupBy("receiver").applyInArrow(_add_up, self.SCHEMA)
+        channel = self.channel()
+
+        def add_up(bucket, packets):
+            entries = channel.unpack(packets)
+            kind = np.unique(entries["tag"], return_inverse=True)[1]
+            totals = np.minimum(np.bincount(kind, entries["count"]), np.iinfo(np.uint32).max)[kind]
+            repeated = entries[totals > 1]
+            return channel.pack(bucket[0].as_py(), repeated["sender"], tag=repeated["tag"], count=totals[totals > 1])
+
+        return channel.deliver(channel.deliver(reports).groupBy("node").applyInArrow(add_up, channel.schema))
 
     def counts(self, answers: pa.Table, fingerprints: np.ndarray) -> np.ndarray:
         """How often each of a block's fingerprints occurs in the corpus."""
-        keys = origins(answers, "tags", np.uint32)[0].astype(np.uint64) << 32 | unpack(answers, "tags", np.uint32)
-        if not len(keys):
+        if not len(entries := self.channel().unpack(answers)):
             return np.ones(len(fingerprints), np.uint32)
+        keys = entries["sender"].astype(np.uint64) << 32 | entries["tag"]
         order, wanted = np.argsort(keys, kind="stable"), self._keys(fingerprints)
         nearest = order.take(np.searchsorted(keys[order], wanted), mode="clip")
-        return np.where(keys[nearest] == wanted, unpack(answers, "counts", np.uint32)[nearest], 1)
+        return np.where(keys[nearest] == wanted, entries["count"][nearest], 1)

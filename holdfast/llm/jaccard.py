@@ -81,10 +81,10 @@ def _build_sets(docs: DataFrame, copies: DataFrame, census: Census, words: int,
         return as_table((id, row, size, *describe(sets.values[own], counts[own])) for id, row, size, own in rows)
 
     def blocks_with(packets: DataFrame):
-        return docs.withColumn("block", census.block_of(F.col("row"))).groupBy("block").cogroup(packets.groupBy("receiver"))
+        return docs.withColumn("block", census.block_of(F.col("row"))).groupBy("block").cogroup(packets.groupBy("node"))
 
-    skipped = copies.select(census.block_of(F.col("row")).alias("receiver"), F.col("row").alias("copy"))
-    counts = census.answers(blocks_with(skipped).applyInArrow(report, census.SCHEMA))
+    skipped = copies.select(census.block_of(F.col("row")).alias("node"), F.col("row").alias("copy"))
+    counts = census.answers(blocks_with(skipped).applyInArrow(report, census.channel().schema))
     return stored(blocks_with(counts.unionByName(skipped, allowMissingColumns=True)).applyInArrow(build, _SETS))
 
 

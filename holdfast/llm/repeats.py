@@ -27,8 +27,9 @@ from pyspark.sql.types import StructType
 from holdfast.functions.nulls import named
 from holdfast.llm import segments as seg
 from holdfast.llm.arrays import Ragged, is_new, matches, offsets_of, scramble, spread
-from holdfast.llm.census import Census, origins, pack, packet_schema, unpack
+from holdfast.llm.census import Census
 from holdfast.llm.frames import utf8
+from holdfast.llm.packets import Channel, entry_type
 from holdfast.llm.suffix_array import Strings, build_suffix_array, maximal_repeats
 from holdfast.llm.workers import prepare_workers
 
@@ -38,8 +39,7 @@ HOT_ANCHOR = 8192
 _LONGEST_WINDOW = 1000
 _LAST_ID = np.iinfo(np.int64).max
 _SUFFIX_BYTES_AT_ONCE = 8 << 20
-_SEGMENT_FIELDS = ("content", "size", "lane", "owner", "shared")
-_REPEAT_FIELDS = {"place": np.uint32, "offset": np.uint16, "length": np.uint16, "first_id": np.int64, "label": np.int64}
+_REPEAT = entry_type(place=np.uint32, offset=np.uint16, length=np.uint16, first_id=np.int64, label=np.int64)
 
 
 class _Block(NamedTuple):
@@ -59,13 +59,13 @@ class _Block(NamedTuple):
 
 
 class _Occurrences(NamedTuple):
-    """Where repeats lie in a block's bytes. `answer` is each one's entry in the buckets' packets."""
+    """Where repeats lie in a block's bytes. `label` is a hash of the bytes, if one was asked for."""
 
     row: np.ndarray
     start: np.ndarray
     length: np.ndarray
     first_id: np.ndarray
-    answer: np.ndarray
+    label: np.ndarray
 
 
 def _owners(group: np.ndarray, n_groups: int, ids: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,6 +84,15 @@ class _Search:
     hot_anchor: int
     labelled: bool
 
+    @property
+    def outward(self) -> Channel:
+        numbers = {"place": np.uint32, "size": np.uint16, "lane": np.uint8, "owner": np.int64, "shared": bool}
+        return self.census.channel("segments", entry_type(seg.longest_segment(self.window), **numbers))
+
+    @property
+    def homeward(self) -> Channel:
+        return self.census.channel("repeats", _REPEAT)
+
     def report_anchors(self, number: int, block: _Block) -> pa.Table:
         segments = seg.cut_segments(block.texts, self.window)
         once_per_row = np.unique(segments.route + scramble(block.row_at(segments.start).view(np.uint64)), return_index=True)
@@ -100,9 +109,11 @@ class _Search:
         distinct, kind = seg.distinct_segments(block.texts.values, segments)
         ids = block.ids[block.row_at(segments.start)]
         owner, shared = _owners(kind, len(distinct.start), ids, np.zeros(len(ids), bool))
-        content, size = seg.contents(block.texts.values, distinct, self.window)
-        fields = content, size, distinct.route.astype(np.uint8), owner, shared
-        return pack(number, self.census.bucket_of(distinct.route), **dict(zip(_SEGMENT_FIELDS, fields)))
+        text, size = seg.contents(block.texts.values, distinct, self.window)
+        buckets, place = self.census.bucket_of(distinct.route), np.arange(len(size))
+        return self.outward.pack(
+            number, buckets, place=place, size=size, lane=distinct.route, owner=owner, shared=shared, text=text
+        )
 
     def _shared_repeats(self, given: Strings, owner: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every occurrence in the given strings of a maximal repeat that more than one id has."""
@@ -125,37 +136,33 @@ class _Search:
         return entry, suffixes.offset[suffix], repeats.length[repeat], first_id[repeat], labels[repeat]
 
     def answer_segments(self, bucket: int, packets: pa.Table) -> pa.Table:
-        width = seg.longest_segment(self.window)
-        content, size = unpack(packets, "content", np.uint8).reshape(-1, width), unpack(packets, "size", np.uint16)
-        owner, shared = unpack(packets, "owner", np.int64), unpack(packets, "shared", bool)
+        entries = self.outward.unpack(packets)
+        text, size, owner, shared = (entries[name] for name in ("text", "size", "owner", "shared"))
         # Segments of different routes share no window, so a bucket can be sorted a few lanes at a time.
-        parts = 1 + int((size - (self.window - 1)).sum()) * width // _SUFFIX_BYTES_AT_ONCE
-        part = unpack(packets, "lane", np.uint8).astype(np.int64) % parts
+        parts = 1 + int((size - (self.window - 1)).sum()) * text.shape[1] // _SUFFIX_BYTES_AT_ONCE
+        part = entries["lane"].astype(np.int64) % parts
         found = []
         for own in (np.flatnonzero(part == number) for number in np.unique(part)):
-            entry, *fields = self._shared_repeats(Strings(content[own], size[own]), owner[own], shared[own])
+            entry, *fields = self._shared_repeats(Strings(text[own], size[own]), owner[own], shared[own])
             found.append((own[entry], *fields))
-        entry, *fields = map(np.concatenate, zip(*found))
-        sender, place = origins(packets, "size", np.uint16)
-        typed = zip(_REPEAT_FIELDS.items(), [place[entry], *fields])
-        return pack(bucket, sender[entry], **{name: values.astype(dtype) for (name, dtype), values in typed})
+        entry, offset, length, first_id, label = map(np.concatenate, zip(*found))
+        blocks, place = entries["sender"][entry], entries["place"][entry]
+        return self.homeward.pack(bucket, blocks, place=place, offset=offset, length=length, first_id=first_id, label=label)
 
     def place_repeats(self, block: _Block, packets: pa.Table) -> _Occurrences:
         segments = self._candidates(block, packets)
         distinct, kind = seg.distinct_segments(block.texts.values, segments)
-        place, offset, length, first_id = (unpack(packets, *field) for field in list(_REPEAT_FIELDS.items())[:4])
-        bucket = origins(packets, "place", np.uint32)[0].astype(np.uint64)
-        answered = np.searchsorted(self.census.bucket_of(distinct.route), bucket) + place
-        segment, answer = matches(kind, answered, len(distinct.start))
-        row, start = block.row_at(segments.start)[segment], segments.start[segment] + offset[answer]
-        return _Occurrences(row, start, length[answer].astype(np.int64), first_id[answer], answer)
+        answers = self.homeward.unpack(packets)
+        segment, answer = matches(kind, answers["place"], len(distinct.start))
+        offset, length, first_id, label = (answers[name][answer] for name in ("offset", "length", "first_id", "label"))
+        return _Occurrences(block.row_at(segments.start)[segment], segments.start[segment] + offset, length, first_id, label)
 
 
 def _search(
     rows: DataFrame,
     window: int,
     hot_anchor: int,
-    finish: Callable[[_Block, _Occurrences, pa.Table], pa.Table],
+    finish: Callable[[_Block, _Occurrences], pa.Table],
     schema: StructType,
     labelled: bool = False,
 ) -> DataFrame:
@@ -180,13 +187,14 @@ def _search(
 
     def place(documents, packets):
         block = _Block.of(documents)
-        return finish(block, search.place_repeats(block, packets), packets).cast(arrow_schema)
+        return finish(block, search.place_repeats(block, packets)).cast(arrow_schema)
 
-    counts = census.answers(blocks().applyInArrow(report, census.SCHEMA))
-    sent = blocks().cogroup(counts.groupBy("receiver")).applyInArrow(send, packet_schema(*_SEGMENT_FIELDS))
-    answers = sent.groupBy("receiver").applyInArrow(answer, packet_schema(*_REPEAT_FIELDS))
-    packets = counts.unionByName(answers if labelled else answers.drop("label"), allowMissingColumns=True)
-    return blocks().cogroup(packets.groupBy("receiver")).applyInArrow(place, schema)
+    outward, homeward = search.outward, search.homeward
+    counts = census.answers(blocks().applyInArrow(report, census.channel().schema))
+    sent = outward.deliver(blocks().cogroup(counts.groupBy("node")).applyInArrow(send, outward.schema))
+    answers = homeward.deliver(sent.groupBy("node").applyInArrow(answer, homeward.schema))
+    packets = counts.unionByName(answers, allowMissingColumns=True)
+    return blocks().cogroup(packets.groupBy("node")).applyInArrow(place, schema)
 
 
 def repeat_groups(
@@ -202,9 +210,9 @@ def repeat_groups(
     """
     schema = StructType.fromDDL("repeat_id long, length long, first_id long, id long, start long")
 
-    def list_occurrences(block: _Block, found: _Occurrences, packets: pa.Table) -> pa.Table:
-        label, start = unpack(packets, "label", np.int64)[found.answer], found.start - block.texts.offsets[found.row]
-        return pa.table([label, found.length, found.first_id, block.rows["id"].take(found.row), start], schema.names)
+    def list_occurrences(block: _Block, found: _Occurrences) -> pa.Table:
+        ids, start = block.rows["id"].take(found.row), found.start - block.texts.offsets[found.row]
+        return pa.table([found.label, found.length, found.first_id, ids, start], schema.names)
 
     rows = docs.select(named(id).cast("long").alias("id"), utf8(text).alias("text"))
     return _search(rows, min_length, hot_anchor, list_occurrences, schema, labelled=True).withColumnRenamed("id", id)
@@ -264,7 +272,7 @@ def remove_repeats(
     added = StructType.fromDDL("kept binary, removed array<struct<start: long, end: long>>")
     schema = StructType([*rows.select(*carried).schema.toNullable(), *added])
 
-    def cut_out(block: _Block, found: _Occurrences, _: pa.Table) -> pa.Table:
+    def cut_out(block: _Block, found: _Occurrences) -> pa.Table:
         return pa.table([*block.rows.select(carried).columns, *_cut_out(block, found, whole_characters)], schema.names)
 
     return _search(rows, min_length, hot_anchor, cut_out, schema).toDF(*others, *added.names)
