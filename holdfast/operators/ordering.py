@@ -9,6 +9,7 @@ decides how evenly the work is spread and has no bearing on any result.
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from pyspark.sql.types import NumericType
 
 from holdfast.functions.nulls import named
 from holdfast.session import shuffle_partitions
-from holdfast.sources.scratch import durable
+from holdfast.sources.scratch import durable, stored
 
 SLICE = "_slice"
 
 _GROUP, _INDEX, _IS_HEAD = "_group", "_index", "_is_head"
 _SLICES_PER_TASK = 8
+_KEYS_PER_SLICE = 16
 _SAMPLE_SHARE = 0.01
 
 
@@ -30,13 +32,19 @@ def group_key(by: Sequence[str]) -> Column:
     return F.struct(*map(named, by)) if by else F.lit(0)
 
 
-def _cut_points(df: DataFrame, value: Column) -> list[float]:
+def sample_keys(df: DataFrame, value: Column) -> DataFrame:
+    """A fixed number of values per slice, whatever the number of rows: rows draw a seat, and each seat one winner."""
     tasks = shuffle_partitions(df.sparkSession)
-    slices = tasks * _SLICES_PER_TASK
-    fractions = F.lit(" ".join(str(cut / slices) for cut in range(1, slices)))
-    quantiles = F.percentile_approx(value, F.split(fractions, " ").cast("array<double>"), 4 * slices)
-    cuts = df.sample(_SAMPLE_SHARE, seed=0).coalesce(tasks).agg(quantiles).collect()[0][0] or []
-    return sorted({-math.inf, 0.0, *filter(math.isfinite, cuts), math.inf})
+    seat = F.floor(F.rand(1 << 32) * (tasks * _SLICES_PER_TASK * _KEYS_PER_SLICE))
+    drawn = df.sample(_SAMPLE_SHARE, seed=0).select(value, seat, F.rand(2 << 32)).toDF("key", "seat", "lot")
+    return drawn.coalesce(tasks).groupBy("seat").agg(F.min_by("key", "lot").alias("key")).select("key")
+
+
+def _cut_points(df: DataFrame, value: Column) -> list[float]:
+    keys = sample_keys(df, value).toArrow()["key"].to_numpy()
+    keys, slices = np.sort(keys[np.isfinite(keys)]), shuffle_partitions(df.sparkSession) * _SLICES_PER_TASK
+    cuts = keys[np.arange(1, slices) * len(keys) // slices].tolist() if len(keys) else []
+    return sorted({-math.inf, 0.0, *cuts, math.inf})
 
 
 def with_slices(df: DataFrame, column: str) -> DataFrame:
@@ -91,6 +99,23 @@ def with_running_totals(
     return rows.where(F.isnull(_IS_HEAD)).drop(_IS_HEAD)
 
 
+def with_previous(
+    sliced: DataFrame, column: str, order_by: str, by: Sequence[str], name: str, *, descending: bool = False
+) -> DataFrame:
+    """Add as `name` the column's value in the group's preceding row, null in its first.
+
+    The rows are prepared as for `with_running_totals`, and a slice learns of the one before it in the same way.
+    """
+    groups = [named(key) for key in by]
+    direction, at_end = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
+    across = Window.partitionBy(*groups).orderBy(direction(SLICE))
+    within = Window.partitionBy(*groups, SLICE).orderBy(F.desc_nulls_last(_IS_HEAD), direction(named(order_by)))
+    ends = sliced.groupBy(*groups, SLICE).agg(at_end(column, named(order_by)).alias(column))
+    heads = ends.select(*groups, SLICE, F.lag(column).over(across).alias(column), F.lit(True).alias(_IS_HEAD))
+    rows = sliced.unionByName(heads, allowMissingColumns=True).withColumn(name, F.lag(column).over(within))
+    return rows.where(F.isnull(_IS_HEAD)).drop(_IS_HEAD)
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -121,17 +146,18 @@ def with_totals(counts: DataFrame, amounts: Sequence[str], by: Sequence[str]) ->
     """Add `x_total` of the row's group for each amount `x`. `counts` is computed once, though it is read twice."""
     rows = durable(counts.withColumn(_GROUP, group_key(by)))
     totals = rows.groupBy(_GROUP).agg(*[F.sum(x).alias(f"{x}_total") for x in amounts])
-    return rows.join(totals, _GROUP).drop(_GROUP)
+    # Adaptive execution splits a hot group only if the other side is not grouped by the same key in the same stage.
+    return rows.join(stored(totals), _GROUP).drop(_GROUP)
 
 
-def latest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """The row with the highest version for each non-null key.
+def latest_per_key(df: DataFrame, key: str, version: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """The row with the highest version for each non-null key, or for each of its values of `per`.
 
     This is an aggregate and not a window: a key with very many rows is reduced in every task before the shuffle.
     """
-    rest = [name for name in df.columns if name != key and name not in version]
-    newest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*version, *rest)).alias("_newest"))
-    return newest.select(key, "_newest.*").select(*df.columns)
+    rest = [name for name in df.columns if name not in (key, *per, *version)]
+    newest = df.where(F.isnotnull(key)).groupBy(key, *per).agg(F.max(F.struct(*version, *rest)).alias("_newest"))
+    return newest.select(key, *per, "_newest.*").select(*df.columns)
 
 
 def top_per_group(df: DataFrame, k: int, order: Sequence[str | Column], by: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from holdfast.session import build_session
 from holdfast.sources.workspace import Workspace
-from tests import awkward_tables
+from tests import awkward_tables, worked
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +50,20 @@ def empty_tables(tiny_tables, tmp_path_factory) -> str:
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture
+def tables_of(tiny_tables, tmp_path_factory):
+    """A function that writes the given tables into a new data folder."""
+    return lambda **tables: worked.write_tables(tiny_tables, tmp_path_factory.mktemp("worked"), **tables)
+
+
+@pytest.fixture
+def large_table_session(spark):
+    """A session in which nothing is small enough to broadcast, and a few kilobytes count as skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    return session

@@ -71,6 +71,18 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """How many rows all shuffles wrote when the DataFrame was collected."""
+    total, pending = 0, [df._jdf.queryExecution().executedPlan().finalPhysicalPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        pending += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return total
+
+
 def write_csv_files(tables: str, folder: Path) -> str:
     """The landed lines of a data folder as the CSV files that they came from."""
     folder.mkdir()

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from holdfast.operators.ordering import (
     SLICE,
     latest_per_key,
+    sample_keys,
     top_per_group,
     with_position,
+    with_previous,
     with_running_totals,
     with_slices,
+    with_totals,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan, shuffled_rows
 
 ROWS = 20_000
 
@@ -73,3 +76,28 @@ def test_latest_row_keeps_its_nulls_and_null_keys_are_left_out(spark):
     versions = [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None), (None, 3, 3, "nobody"), ("b", 1, 1, "only")]
     df = spark.createDataFrame(versions, "id string, day int, serial int, note string")
     assert_rows(latest_per_key(df, "id", ["day", "serial"]), [("a", 2, 2, None), ("b", 1, 1, "only")])
+
+
+@pytest.mark.parametrize("partitions", [2, 8, 32])
+def test_placing_the_cuts_costs_a_task_no_more_for_more_rows(spark, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    for n_rows in (10**7, 10**8):
+        keys = sample_keys(session.range(0, n_rows, 1, 64), F.col("id"))
+        assert len(keys.collect()) == 128 * partitions
+        assert shuffled_rows(keys) / partitions <= 128 * partitions
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_previous_values_equal_a_plain_lag(rows, descending):
+    rows = rows.withColumn("amount", F.nullif("amount", F.lit(0)))
+    window = Window.partitionBy("team").orderBy(F.desc("whole") if descending else "whole")
+    found = with_previous(with_slices(rows, "whole"), "amount", "whole", ["team"], "before", descending=descending)
+    assert_rows(found.drop(SLICE), rows.select("*", F.lag("amount").over(window)))
+
+
+def test_group_totals_split_a_hot_group(large_table_session):
+    rows = large_table_session.range(0, ROWS, 1, 8).selectExpr("if(id % 3 = 0, null, id) AS team", "id AS amount")
+    totals = with_totals(rows, ["amount"], ["team"])
+    assert max(row.amount_total for row in totals.collect()) == sum(range(0, ROWS, 3))
+    assert "skew=true" in physical_plan(totals)

@@ -18,17 +18,6 @@ def plan_of(spark, tiny_tables):
     return lambda name: physical_plan(JOBS[name](spark, tiny_tables))
 
 
-@pytest.fixture
-def large_table_session(spark):
-    """A session in which nothing is small enough to broadcast, and a few kilobytes count as skew."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "64")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    return session
-
-
 @pytest.mark.parametrize(
     "name",
     ["bind_shadow_matrix", "explain_joined_scores", "impute_pair_median", "missing_case_summary", "stratified_folds"],
