@@ -60,11 +60,15 @@ def case_summary(df: DataFrame, key: str, variables: Variables = None) -> DataFr
 
 def variable_table(df: DataFrame, variables: Variables = None) -> DataFrame:
     """How many variables share each missing count. Equal counts hint at columns that are missing together."""
+    return summary_table(variable_summary(df, variables), len(fields_of(df, variables)))
+
+
+def summary_table(summary: DataFrame, n_variables: int) -> DataFrame:
+    """The `variable_table` of a table, from its `variable_summary` and without another look at its rows."""
     return (
-        variable_summary(df, variables)
-        .groupBy(F.col("n_missing").alias("n_missing_in_variable"))
+        summary.groupBy(F.col("n_missing").alias("n_missing_in_variable"))
         .agg(F.count("*").cast("int").alias("n_variables"))
-        .withColumn("pct_variables", percent("n_variables", F.lit(len(fields_of(df, variables)))))
+        .withColumn("pct_variables", percent("n_variables", F.lit(n_variables)))
         .orderBy(F.desc("n_missing_in_variable"))
     )
 

@@ -39,10 +39,11 @@ def diagnose(
             "cases": lambda: missingness.case_summary(table, order_by),
             "variables": lambda: missingness.variable_summary(table, variables),
             "case_table": lambda: missingness.case_table(table, variables),
-            "variable_table": lambda: missingness.variable_table(table, variables),
             "codes": lambda: missingness.scan_count(table, codes, variables),
         },
     )
+    by_count = missingness.summary_table(written["variables"], len(variables))
+    workspace.replace_dataset("missing_data/variable_table", by_count)
     totals = missingness.case_table_totals(written["case_table"], len(variables))
     return totals.withColumn("n_coded", written["codes"].agg(sum_or_zero("n")).scalar())
 
