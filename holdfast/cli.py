@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.jobs import Job, all_jobs
+from holdfast.operators.landing import HEADER_FAULTS
 from holdfast.session import build_session
 
+_FAILED = ("fail", "failed", *HEADER_FAULTS)
 _SHOWN_ROWS = 20
 _SHOWN_WIDTH = 40
 
@@ -42,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _reports_failure(result: DataFrame) -> bool:
-    return "status" in result.columns and not result.where(F.col("status").isin("fail", "failed")).isEmpty()
+    return "status" in result.columns and not result.where(F.col("status").isin(*_FAILED)).isEmpty()
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

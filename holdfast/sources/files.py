@@ -16,6 +16,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def has_content(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, or a folder with anything in it."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path) and file_system.listStatusIterator(path).hasNext()
+
+
+def signature(spark: SparkSession, location: str) -> str:
+    """A text that changes when the file or folder is replaced or gets other files, without reading any of them."""
+    file_system, path = _locate(spark, location)
+    status, content = file_system.getFileStatus(path), file_system.getContentSummary(path)
+    return f"{status.getPath().toString()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute one with its scheme, which the catalog and the readers resolve alike."""
     file_system, path = _locate(spark, location)

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.sources import files
+from holdfast.sources.lines import locate_lines, number_lines
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,6 +25,11 @@ def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_data")
 
 
+def extract_signature(spark: SparkSession, data_dir: str) -> str:
+    """Tells this delivery of the extract from others, so that what was built from it can be used again."""
+    return files.signature(spark, table_path(data_dir, "customer_data"))
+
+
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded score file: `customer_id`, `churn_risk_score`, `risk_tier` and `predicted_churn`."""
     return read_table(spark, data_dir, "customer_scores")
@@ -40,18 +46,21 @@ def read_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "saved_models"), mergeSchema=True)
 
 
+def next_model_version(spark: SparkSession, data_dir: str) -> int:
+    """The version under which a new model can be appended to `saved_models`."""
+    if not files.exists(spark, table_path(data_dir, "saved_models")):
+        return 1
+    return (read_saved_models(spark, data_dir).agg(F.max("model_version")).first()[0] or 0) + 1
+
+
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed exports as `line_no`, `file_name` and `line`.
+    """The landed exports as `line_no`, `file_name` and `line`, with a unique `row_no` that is the same on every run.
 
     They come from the table `customer_csv` if the folder has one, otherwise from the folder's `*.csv` files.
     """
     if files.exists(spark, table_path(data_dir, "customer_csv")):
-        return read_table(spark, data_dir, "customer_csv")
-    return spark.read.text(data_dir, pathGlobFilter="*.csv").select(
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("_metadata.file_name"),
-        F.col("value").alias("line"),
-    )
+        return read_table(spark, data_dir, "customer_csv").withColumn("row_no", F.col("line_no"))
+    return number_lines(locate_lines(spark.read.text(data_dir, pathGlobFilter="*.csv")))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -5,7 +5,6 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping
-from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +16,7 @@ from holdfast.sources import files, scratch
 
 log = logging.getLogger(__name__)
 
-_POINTER = "CURRENT"
+_STARTED, _COMPLETE = "started", "complete"
 _PLAIN_NAME = re.compile(r"\w+(/\w+)*", re.ASCII)
 _CSV_DIALECT = {
     "header": True,
@@ -45,13 +44,17 @@ class Workspace:
         models/<name>      saved models
         notes/<name>       small JSON hand-overs between jobs
 
-    An output is replaced by writing a new version into a subfolder and then naming it in the file `CURRENT`. Readers
-    get either the old version or the new one in full, also after a stop, and nothing is ever deleted.
+    Every output has a fixed folder that any reader can open, and Spark overwrites it on the next run. The workspace
+    records which folders it has written: it refuses to overwrite any other, and to read one whose writing was stopped.
+
+    The catalog knows the tables of a workspace without a root as `scratch_<layer>.<table>`, so that a trial run never
+    takes the place of what was published.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = files.qualified(spark, root or scratch.new_folder(spark))
+        self._layer_prefix = "" if root else "scratch_"
         log.info("Workspace: %s", self.root)
 
     def path(self, area: str, name: str) -> str:
@@ -59,76 +62,100 @@ class Workspace:
             raise ValueError(f"Not a plain output name: {area}/{name}")
         return f"{self.root}/{area}/{name}"
 
-    def current(self, area: str, name: str) -> str:
-        """The folder of an output's current version. Tables that a stream appends to have no versions."""
-        home = self.path(area, name)
-        pointer = f"{home}/{_POINTER}"
-        return f"{home}/{files.read_text(self.spark, pointer)}" if files.exists(self.spark, pointer) else home
+    def _record(self, area: str, name: str) -> str:
+        return self.path(f"_outputs/{area}", name) + ".state"
+
+    def _state(self, area: str, name: str) -> str | None:
+        record = self._record(area, name)
+        return files.read_text(self.spark, record) if files.exists(self.spark, record) else None
+
+    def has(self, area: str, name: str) -> bool:
+        return self._state(area, name) == _COMPLETE
 
-    def replace(self, area: str, name: str, write: Callable[[str], None]) -> str:
-        """Have `write` fill a new folder, make that the output's current version, and return it."""
-        home, version = self.path(area, name), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        write(f"{home}/{version}")
-        files.write_text(self.spark, f"{home}/{_POINTER}", version)
-        return f"{home}/{version}"
+    def folder(self, area: str, name: str) -> str:
+        """Where to read an output."""
+        if self._state(area, name) == _STARTED:
+            raise FileNotFoundError(f"{self.path(area, name)} was not written to the end; run its job again")
+        return self.path(area, name)
+
+    def replace(self, area: str, name: str, overwrite: Callable[[str], None]) -> str:
+        """Have `overwrite` fill the output's folder anew, and return that folder."""
+        folder = self.path(area, name)
+        if self._state(area, name) is None and files.has_content(self.spark, folder):
+            raise FileExistsError(f"{folder} was not written by this workspace; refusing to replace it")
+        files.write_text(self.spark, self._record(area, name), _STARTED)
+        overwrite(folder)
+        files.write_text(self.spark, self._record(area, name), _COMPLETE)
+        return folder
 
     def table_path(self, name: str) -> str:
-        return self.current(*name.split("."))
+        return self.folder(*name.split("."))
+
+    def sql_name(self, name: str) -> str:
+        """What the catalog calls a layer, or `layer.table`, of this workspace."""
+        return self._layer_prefix + name
 
     def ensure_layers(self, *layers: str) -> None:
         for layer in layers:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION :folder", {"folder": f"{self.root}/{layer}"})
+            statement = f"CREATE SCHEMA IF NOT EXISTS {self.sql_name(layer)} LOCATION :folder"
+            self.spark.sql(statement, {"folder": f"{self.root}/{layer}"})
 
     def table(self, name: str) -> DataFrame:
         """The rows of `layer.table` in this workspace, whether or not the session's catalog knows it."""
         return self.spark.read.parquet(self.table_path(name))
 
     def replace_table(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
-        """Replace `layer.table` in full and read it back. The rows may come from the version that they replace."""
+        """Replace `layer.table` in full and read it back. The rows must not come from the table itself."""
 
         def write_buckets(folder: str) -> None:
             # Spark writes buckets only through the catalog. The table is external, so its files outlive it.
             draft = f"draft_{uuid.uuid4().hex}"
-            rows.write.bucketBy(*buckets).saveAsTable(draft, format="parquet", path=folder)
+            rows.write.bucketBy(*buckets).saveAsTable(draft, format="parquet", mode="overwrite", path=folder)
             self.spark.sql(f"DROP TABLE {draft}")
 
-        self.replace(*name.split("."), write_buckets if buckets else rows.write.parquet)
-        return self.attach_table(name, rows.schema, buckets)
+        self._free_name(name)
+        self.replace(*name.split("."), write_buckets if buckets else rows.write.mode("overwrite").parquet)
+        return self._register(name, rows.schema, buckets)
 
     def attach_table(
         self, name: str, schema: StructType | None = None, buckets: Buckets | None = None, partition: str | None = None
     ) -> DataFrame:
-        """Point the catalog at the table's current files, whoever wrote them."""
-        columns = (schema or self.table(name).schema).toNullable().toDDL()
+        """Point the catalog at the table's files, whoever wrote them."""
+        schema = schema or self.table(name).schema
+        files.make_folder(self.spark, self.table_path(name))
+        self._free_name(name)
+        return self._register(name, schema, buckets, partition)
+
+    def _register(self, name: str, schema: StructType, buckets: Buckets | None, partition: str | None = None) -> DataFrame:
+        table, columns, folder = self.sql_name(name), schema.toNullable().toDDL(), self.path(*name.split("."))
         layout = f"PARTITIONED BY ({partition}) " if partition else ""
         layout += f"CLUSTERED BY ({buckets.column}) INTO {buckets.count} BUCKETS" if buckets else ""
-        folder = self.table_path(name)
-        files.make_folder(self.spark, folder)
-        self._free_name(name)
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :folder", {"folder": folder})
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION :folder", {"folder": folder})
         if partition:
-            self.spark.catalog.recoverPartitions(name)
-        return self.spark.table(name)
+            self.spark.catalog.recoverPartitions(table)
+        return self.spark.table(table)
 
     def replace_view(self, name: str, select: str) -> DataFrame:
+        """Publish a view. Its statement must call this workspace's tables by their `sql_name`."""
         self.ensure_layers(name.split(".")[0])
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
-        return self.spark.table(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {select}")
+        return self.spark.table(self.sql_name(name))
 
     def _free_name(self, name: str) -> None:
         """Take the name out of the catalog. A managed table is someone else's, and dropping it would erase it."""
         self.ensure_layers(name.split(".")[0])
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table; refusing to replace it")
-            self.spark.sql(f"DROP TABLE {name}")
+        if self.spark.catalog.tableExists(table := self.sql_name(name)):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists and is not an external table; refusing to replace it")
+            self.spark.sql(f"DROP TABLE {table}")
 
     def dataset(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current("datasets", name))
+        return self.spark.read.parquet(self.folder("datasets", name))
 
     def replace_dataset(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a Parquet dataset and read it back."""
-        return self.spark.read.schema(rows.schema).parquet(self.replace("datasets", name, rows.write.parquet))
+        """Replace a Parquet dataset, which the rows must not come from, and read it back."""
+        folder = self.replace("datasets", name, rows.write.mode("overwrite").parquet)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def replace_datasets(self, group: str, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Compute independent tables side by side, as the datasets `<group>/<table>`."""
@@ -139,12 +166,12 @@ class Workspace:
         return dict(zip(tables, run_together(self.spark, [partial(write, name) for name in tables])))
 
     def export_csv(self, name: str, rows: DataFrame) -> None:
-        self.replace("exports", name, rows.write.options(**_CSV_DIALECT).csv)
+        self.replace("exports", name, rows.write.mode("overwrite").options(**_CSV_DIALECT).csv)
 
     def read_export(self, name: str, schema: StructType | str) -> DataFrame:
         """An export with the values it was written from: nulls, empty and padded text, and full precision."""
         reader = self.spark.read.schema(schema).options(**_CSV_DIALECT, nullValue=_UNUSED_NULL_MARKER)
-        return reader.csv(self.current("exports", name), multiLine=True, mode="FAILFAST")
+        return reader.csv(self.folder("exports", name), multiLine=True, mode="FAILFAST")
 
     def save_note(self, name: str, content: dict) -> None:
         files.write_text(self.spark, self.path("notes", name) + ".json", json.dumps(content, indent=2))

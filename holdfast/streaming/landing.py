@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from holdfast.operators import landing
 from holdfast.schema import LINE_SCHEMA
 from holdfast.sources import files
-from holdfast.sources.inputs import table_path
+from holdfast.sources.inputs import small_frame, table_path
+from holdfast.sources.lines import locate_lines, number_lines
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming import runner
 
@@ -19,11 +20,11 @@ _OUTPUTS = {ARRIVALS: landing.loaded_records, REJECTED: landing.rejected_lines,
 
 
 def _stream_lines(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    """The table `customer_csv` if the folder has one, otherwise its `*.csv` files, whose lines have no numbers."""
+    """The table `customer_csv` if the folder has one, otherwise its `*.csv` files, whose lines have no numbers yet."""
     if files.exists(spark, table_path(data_dir, "customer_csv")):
-        return runner.stream_table(spark, data_dir, "customer_csv", LINE_SCHEMA, files_per_batch)
-    text = runner.stream_reader(spark, files_per_batch).text(data_dir, pathGlobFilter="*.csv")
-    return text.select(F.lit(None).cast("bigint").alias("line_no"), "_metadata.file_name", F.col("value").alias("line"))
+        lines = runner.stream_table(spark, data_dir, "customer_csv", LINE_SCHEMA, files_per_batch)
+        return lines.withColumn("row_no", F.col("line_no"))
+    return locate_lines(runner.stream_reader(spark, files_per_batch).text(data_dir, pathGlobFilter="*.csv"))
 
 
 def stream_customer_files(
@@ -39,7 +40,8 @@ def stream_customer_files(
     """
     workspace = Workspace(spark, output_dir)
 
-    def write(judged: DataFrame, batch: int) -> None:
+    def write(lines: DataFrame, batch: int) -> None:
+        judged = landing.judge_lines(lines if "line_no" in lines.columns else number_lines(lines))
         judged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for table, rows in _OUTPUTS.items():
@@ -47,9 +49,9 @@ def stream_customer_files(
         finally:
             judged.unpersist()
 
-    lines = landing.judge_lines(_stream_lines(spark, data_dir, files_per_batch))
-    runner.for_each_batch(workspace, ARRIVALS, lines, write)
+    runner.for_each_batch(workspace, ARRIVALS, _stream_lines(spark, data_dir, files_per_batch), write)
+    no_lines = landing.judge_lines(small_frame(spark, [], f"{LINE_SCHEMA}, row_no bigint"))
     for table, rows in _OUTPUTS.items():
-        workspace.attach_table(table, rows(lines).withColumn("batch", F.lit(0)).schema, partition="batch")
-    ledger = spark.table(LEDGER).drop("batch")
+        workspace.attach_table(table, rows(no_lines).withColumn("batch", F.lit(0)).schema, partition="batch")
+    ledger = spark.table(workspace.sql_name(LEDGER)).drop("batch")
     return ledger.groupBy("file_name").agg(*[F.sum(name).alias(name) for name in ledger.columns[1:]])
