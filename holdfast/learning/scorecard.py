@@ -12,7 +12,6 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.learning.importance import Importance
 from holdfast.sources.inputs import small_frame
 
 _SCHEMA = (
@@ -81,9 +80,6 @@ class Scorecard:
         """The chance of churn."""
         return 1 / (1 + F.exp(-sum(self.effects().values(), F.lit(self.intercept))))
 
-    def importances(self) -> list[Importance]:
-        return [Importance(term.feature, abs(term.coefficient), term.coefficient) for term in self.terms]
-
     def to_frame(self, spark: SparkSession, model_version: int) -> DataFrame:
         """The model as one row that `deployed_scorecard` can read."""
         terms = [term._asdict() for term in self.terms]

@@ -103,12 +103,13 @@ def confusion_matrix(metrics: DataFrame) -> DataFrame:
 
 
 def compare_models(steps: DataFrame, preference: Sequence[str]) -> DataFrame:
-    """Metrics at the default cut-off to three decimals, and which model `is_winner`.
+    """The confusion cells at the default cut-off, the metrics to three decimals, and which model `is_winner`.
 
     Missing a churner is the costly mistake, so the highest recall wins. Ties go by `preference`, then by name.
     """
     measured = steps.groupBy("model_name").agg(*_cells(F.col("score") > DEFAULT_CUTOFF), _roc_auc().alias("roc_auc"))
-    table = durable(_with_ratios(measured).select("model_name", *[F.bround(m, 3).alias(m) for m in METRICS]))
+    rounded = [F.bround(name, 3).alias(name) for name in METRICS]
+    table = durable(_with_ratios(measured).select("model_name", *CONFUSION_CELLS, *rounded))
     place = F.nullif(F.array_position(F.lit(list(preference)), F.col("model_name")), F.lit(0))
     winner = table.orderBy(F.desc("recall"), place.asc_nulls_last(), "model_name").select("model_name").limit(1)
     return table.withColumn("is_winner", F.col("model_name") == winner.scalar())
