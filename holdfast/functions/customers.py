@@ -39,3 +39,8 @@ def churn_flag() -> Column:
 def churn_rate() -> Column:
     """Aggregate: the share of churners among customers with a known outcome; null without any."""
     return F.try_divide(F.count_if(has_churned()), F.count_if(has_known_outcome()))
+
+
+def change_moment() -> Column:
+    """An update's `changed_at` as a number of microseconds, which no time zone affects."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("changed_at"))

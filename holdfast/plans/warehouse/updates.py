@@ -1,6 +1,7 @@
 """Merging delivered customer records into a table with one current row per customer."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,10 @@ from pyspark.sql.types import StructType
 from holdfast.operators.ordering import latest_per_key
 from holdfast.schema import CUSTOMER_COLUMNS, UPDATE_SCHEMA
 from holdfast.session import shuffle_partitions
-from holdfast.sources.inputs import read_customers, read_table, small_frame
+from holdfast.sources.inputs import extract_signature, read_customers, read_table, small_frame
 from holdfast.sources.workspace import Buckets, Workspace
 
 CURRENT_CUSTOMERS = "silver.current_customers"
-BASE = "silver.current_customers_base"
-CHANGES = "silver.current_customers_changes"
 
 # The size of the changes, as a share of the base, from which reading through them costs more than rewriting.
 COMPACT_ABOVE = 0.25
@@ -24,80 +23,103 @@ _VERSION = ("changed_at", "update_id")
 _COLUMNS = ("update_id", "changed_at", *CUSTOMER_COLUMNS)
 
 
-def _select_current(columns: str) -> str:
-    """A change always beats the base. The window is small: each merge adds at most one change per customer."""
-    return f"""
-        SELECT {columns} FROM {BASE} LEFT ANTI JOIN {CHANGES} USING (customer_id)
-        UNION ALL
-        SELECT {columns} FROM (
-            SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) AS place
-            FROM {CHANGES}
-        ) WHERE place = 1
-    """
+class _Layout(NamedTuple):
+    """There are two places for the tables. A rewrite fills the idle one and then switches, so a stop loses nothing."""
+
+    side: int
+    bucket_count: int
+    extract: str
+
+    @property
+    def base(self) -> str:
+        return f"{CURRENT_CUSTOMERS}_base_{self.side}"
+
+    @property
+    def changes(self) -> str:
+        return f"{CURRENT_CUSTOMERS}_changes_{self.side}"
+
+    @property
+    def buckets(self) -> Buckets:
+        return Buckets(self.bucket_count, "customer_id")
 
 
 class CurrentCustomers:
     """The latest record of every customer, published as the view `silver.current_customers`.
 
-    Parquet cannot be changed in place, and a batch touches customers all over the table. So that a merge costs only
-    as much as its batch, the view lays a table of changes over a base table, which is bucketed by customer and is
-    therefore never shuffled for it. Each row remembers the update it came from, which makes merging independent of
-    the order of batches and safe to repeat.
+    Parquet cannot be changed in place, and a batch touches customers all over the table. So the view lays a table of
+    changes over a base table. Both are bucketed by customer: a merge scans their versions where they lie, and shuffles
+    and writes only its batch. Each row remembers the update it came from, which makes merging independent of the order
+    of batches and safe to repeat.
     """
 
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
         self._spark = workspace.spark
+        self._layout = _Layout(**note) if (note := workspace.note(_NOTE)) else None
+        if self._layout:
+            for table in (self._layout.base, self._layout.changes):
+                workspace.attach_table(table, StructType.fromDDL(UPDATE_SCHEMA), self._layout.buckets)
 
-    def exists(self) -> bool:
-        return self.workspace.note(_NOTE) is not None
+    def started_from(self, extract_name: str) -> bool:
+        return self._layout is not None and self._layout.extract == extract_name
 
-    def start_from(self, extract: DataFrame) -> None:
-        """Write the starting table from each customer's last row in the extract."""
+    def start_from(self, extract: DataFrame, extract_name: str) -> None:
+        """Start anew from each customer's last row in the extract."""
         versions = {"update_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp_ntz")}
         # With a bucket per shuffle partition, the rows are already where they have to be.
         rows = latest_per_key(extract, "customer_id", ["row_no"]).withColumns(versions)
-        self._write_base(rows, Buckets(shuffle_partitions(self._spark), "customer_id"))
+        self._rewrite(rows, shuffle_partitions(self._spark), extract_name)
+
+    def news_in(self, updates: DataFrame) -> DataFrame:
+        """Each customer's latest update, if it is newer than the record held."""
+        news = batch = latest_per_key(updates, "customer_id", _VERSION)
+        ids = batch.select("customer_id").hint("shuffle_hash")
+        is_outdated = (F.col("customer_id") == F.col("held_id")) & (F.struct(*_VERSION) <= F.col("held_version"))
+        for table in map(self._spark.table, self._tables()):
+            held = table.where(F.isnotnull("update_id")).join(ids, "customer_id", "left_semi")
+            versions = held.select(F.col("customer_id").alias("held_id"), F.struct(*_VERSION).alias("held_version"))
+            news = news.join(versions.hint("shuffle_hash"), is_outdated, "left_anti")
+        return news.select(*_COLUMNS)
 
     def merge(self, updates: DataFrame) -> None:
         """Insert new customers, and replace known ones whose update is newer than the record held."""
-        held = self._rows(BASE).union(self._rows(CHANGES)).where(F.col("update_id").isNotNull())
-        versions = held.select(F.col("customer_id").alias("held_id"), F.struct(*_VERSION).alias("held_version"))
-        is_outdated = (F.col("customer_id") == F.col("held_id")) & (F.struct(*_VERSION) <= F.col("held_version"))
-        news = latest_per_key(updates, "customer_id", _VERSION).join(versions, is_outdated, "left_anti")
-        news.select(*_COLUMNS).write.parquet(self.workspace.table_path(CHANGES), mode="append")
-        if self._spark.catalog.tableExists(CHANGES):
-            self._spark.catalog.refreshTable(CHANGES)
+        self.news_in(updates).write.insertInto(self._tables()[1])
 
     def compact(self, above: float = COMPACT_ABOVE) -> None:
         """Fold the changes into the base if they have grown beyond the given share of it."""
-        if self._rows(CHANGES).count() > above * self._rows(BASE).count():
-            buckets = self._attach()
-            rows = self._spark.sql(_select_current(", ".join(_COLUMNS)))
-            self._write_base(rows.repartition(*buckets), buckets)
+        base, changes = map(self._spark.table, self._tables())
+        if changes.count() > above * base.count():
+            rows = self._spark.sql(self._select_current(", ".join(_COLUMNS))).repartition(*self._layout.buckets)
+            self._rewrite(rows, self._layout.bucket_count, self._layout.extract)
 
     def read(self) -> DataFrame:
         """Publish the view in this session, and return its rows."""
-        self._attach()
         columns = f"{', '.join(CUSTOMER_COLUMNS)}, update_id AS last_update_id"
-        return self.workspace.replace_view(CURRENT_CUSTOMERS, _select_current(columns))
-
-    def _rows(self, table: str) -> DataFrame:
-        return self._spark.read.schema(UPDATE_SCHEMA).parquet(self.workspace.table_path(table))
-
-    def _write_base(self, rows: DataFrame, buckets: Buckets) -> None:
-        """A stop after the first step leaves changes that the new base already holds, which does no harm."""
-        self.workspace.replace_table(BASE, rows.select(*_COLUMNS), buckets)
-        self.workspace.replace_table(CHANGES, small_frame(self._spark, [], UPDATE_SCHEMA))
-        self.workspace.save_note(_NOTE, buckets._asdict())
+        return self.workspace.replace_view(CURRENT_CUSTOMERS, self._select_current(columns))
 
-    def _attach(self) -> Buckets:
-        if (note := self.workspace.note(_NOTE)) is None:
+    def _tables(self) -> tuple[str, str]:
+        if self._layout is None:
             raise FileNotFoundError(f"{self.workspace.root} has no customer table yet; start one from an extract")
-        buckets, schema = Buckets(**note), StructType.fromDDL(UPDATE_SCHEMA)
-        self.workspace.attach_table(BASE, schema, buckets)
-        self.workspace.attach_table(CHANGES, schema)
-        return buckets
+        return self.workspace.sql_name(self._layout.base), self.workspace.sql_name(self._layout.changes)
+
+    def _select_current(self, columns: str) -> str:
+        """A change always beats the base. The window is small: each merge adds at most one change per customer."""
+        base, changes = self._tables()
+        return f"""
+            SELECT {columns} FROM {base} LEFT ANTI JOIN {changes} USING (customer_id)
+            UNION ALL
+            SELECT {columns} FROM (
+                SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) AS place
+                FROM {changes}
+            ) WHERE place = 1
+        """
+
+    def _rewrite(self, rows: DataFrame, bucket_count: int, extract_name: str) -> None:
+        layout = _Layout(1 - self._layout.side if self._layout else 0, bucket_count, extract_name)
+        self.workspace.replace_table(layout.base, rows.select(*_COLUMNS), layout.buckets)
+        self.workspace.replace_table(layout.changes, small_frame(self._spark, [], UPDATE_SCHEMA), layout.buckets)
+        self.workspace.save_note(_NOTE, layout._asdict())
+        self._layout = layout
 
 
 def delivery_batches(updates: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -114,10 +136,10 @@ def delivery_batches(updates: DataFrame, count: int) -> Iterator[DataFrame]:
 def upsert_customer_updates(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the delivered updates into the current customer table, starting it from the extract if there is none."""
-    table = CurrentCustomers(Workspace(spark, output_dir))
-    if not table.exists():
-        table.start_from(read_customers(spark, data_dir))
+    """Merge the delivered updates into the current customer table, which starts anew whenever the extract is new."""
+    table, extract = CurrentCustomers(Workspace(spark, output_dir)), extract_signature(spark, data_dir)
+    if not table.started_from(extract):
+        table.start_from(read_customers(spark, data_dir), extract)
     for batch in delivery_batches(read_table(spark, data_dir, "customer_updates"), batches):
         table.merge(batch)
     table.compact()

@@ -1,8 +1,14 @@
 """Stream sources and exactly-once sinks in a workspace."""
 
+import atexit
 from collections.abc import Callable
+from contextlib import suppress
+from functools import cache
 
+from py4j.java_gateway import JavaGateway
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from holdfast.sources.inputs import table_path
@@ -23,11 +29,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str, fil
     return stream_reader(spark, files_per_batch).schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+@cache
+def _close_state_at_exit(gateway: JavaGateway) -> None:
+    """Spark leaves state stores open when a session stops, and RocksDB's own threads can then crash the exiting JVM."""
+
+    @atexit.register
+    def close() -> None:
+        with suppress(Py4JError, ConnectionError):
+            gateway.jvm.org.apache.spark.sql.execution.streaming.state.StateStore.stop()
+
+
 def _catch_up(workspace: Workspace, table: str, writer: DataStreamWriter) -> None:
     """Run the query until it has taken in all files that are there, going on from its last checkpoint.
 
     State holds an entry per update or customer, so unless the session chooses a store it is kept off the heap.
     """
+    _close_state_at_exit(workspace.spark.sparkContext._gateway)
     conf = workspace.spark.conf
     is_chosen = conf.get(_STATE_STORE, None) is not None
     if not is_chosen:
@@ -55,16 +72,32 @@ def for_each_batch(workspace: Workspace, table: str, rows: DataFrame, write: Cal
     _catch_up(workspace, table, rows.writeStream.foreachBatch(write))
 
 
-def keep_table_current(
-    workspace: Workspace,
-    table: str,
-    aggregate: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame] = lambda state: state,
-) -> DataFrame:
-    """After every batch, replace a table with a summary of the streaming aggregate; then read it back."""
+def keep_table_current(workspace: Workspace, table: str, aggregate: DataFrame) -> DataFrame:
+    """After every batch, replace a table with a streaming aggregate of few rows; then read it back."""
 
-    def replace(state: DataFrame, _batch: int) -> None:
-        workspace.replace_table(table, summarize(state))
+    def replace(rows: DataFrame, _batch: int) -> None:
+        workspace.replace_table(table, rows)
 
     _catch_up(workspace, table, aggregate.writeStream.outputMode("complete").foreachBatch(replace))
-    return workspace.attach_table(table, summarize(aggregate).schema)
+    return workspace.attach_table(table, aggregate.schema)
+
+
+def keep_totals_current(
+    workspace: Workspace, table: str, moves: DataFrame, key: str, present: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add up a stream's other columns by key, and keep a table of what `present` makes of the totals.
+
+    A batch adds its rows to the totals of the batch before, which it leaves as they are, so it can be repeated.
+    """
+
+    def totals_after(batch: int) -> str:
+        return f"stream_totals/{table.replace('.', '/')}_{batch % 2}"
+
+    def add(rows: DataFrame, batch: int) -> None:
+        if batch:
+            rows = rows.unionByName(rows.sparkSession.read.parquet(workspace.folder("datasets", totals_after(batch - 1))))
+        totals = rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in rows.drop(key).columns])
+        workspace.replace_table(table, present(workspace.replace_dataset(totals_after(batch), totals)))
+
+    for_each_batch(workspace, table, moves, add)
+    return workspace.attach_table(table, present(moves).schema)

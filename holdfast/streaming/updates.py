@@ -5,22 +5,31 @@ latter, so none is set: the state keeps a small entry for every update, or for e
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from holdfast.functions.customers import churn_rate, has_churned, has_joined, has_negative_charge, has_stayed
+from holdfast.functions.customers import change_moment, has_churned, has_joined, has_negative_charge, has_stayed
 from holdfast.learning.scorecard import deployed_scorecard
 from holdfast.operators.layers import to_gold, to_silver
-from holdfast.operators.ordering import latest_per_key
 from holdfast.operators.scoring import score_new_customers
 from holdfast.plans.quality.suites import customer_value_checks
 from holdfast.schema import UPDATE_SCHEMA
 from holdfast.sources.inputs import read_saved_models
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.runner import FILES_PER_BATCH, append_to_table, keep_table_current, stream_table
+from holdfast.streaming.runner import (
+    FILES_PER_BATCH,
+    append_to_table,
+    keep_table_current,
+    keep_totals_current,
+    stream_table,
+)
 
 CHANGES = "gold.gold_customer_changes"
 SCORES = "ml.ml_arrival_scores"
@@ -81,14 +90,35 @@ def stream_daily_quality(
     return keep_table_current(Workspace(spark, output_dir), DAILY_QUALITY, days)
 
 
-def _figures_by_contract(customers: DataFrame) -> DataFrame:
-    return customers.groupBy("contract").agg(
-        F.count("*").alias("n_customers"),
-        F.count_if(has_joined()).alias("n_joined"),
-        F.count_if(has_stayed()).alias("n_stayed"),
-        F.count_if(has_churned()).alias("n_churned"),
-        churn_rate().alias("churn_rate"),
+def customer_moves(updates: DataFrame) -> DataFrame:
+    """For each customer whose contract or status a batch changes: `step` -1 under the old ones and 1 under the new."""
+    moves = StructType.fromDDL("contract string, customer_status string, step long")
+
+    def latest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values(["moment", "update_id"]).drop_duplicates("customer_id", keep="last")
+
+    def follow(_customer: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = [tuple(state.get)] if state.exists else []
+        records = (tuple(row[1:]) for batch in batches for row in batch.to_numpy(object).tolist())
+        latest = max(chain(held, records), key=lambda record: record[:2])
+        state.update(latest)
+        if not held or held[0][2:] != latest[2:]:
+            steps = [(*record[2:], step) for record, step in zip([latest, *held], (1, -1))]
+            yield pd.DataFrame(np.array(steps, object), columns=moves.names, dtype=object)
+
+    records = updates.where(F.isnotnull("customer_id")).select(
+        "customer_id", change_moment().alias("moment"), "update_id", "contract", "customer_status"
     )
+    # Each task first drops what it can see to be outdated, so that a busy customer's records are not all shuffled.
+    customers = records.mapInPandas(latest_only, records.schema).groupBy("customer_id")
+    remembered = records.drop("customer_id").schema
+    return customers.applyInPandasWithState(follow, moves, remembered, "append", GroupStateTimeout.NoTimeout)
+
+
+def _churn_figures(totals: DataFrame) -> DataFrame:
+    rate = F.try_divide("n_churned", F.col("n_stayed") + F.col("n_churned"))
+    return totals.where("n_customers > 0").withColumn("churn_rate", rate)
 
 
 def stream_current_churn(
@@ -96,10 +126,10 @@ def stream_current_churn(
 ) -> DataFrame:
     """Keep the churn figures per contract current, counting each customer once under their latest record.
 
-    A customer who changes has to leave their old count, so each batch counts the state anew, where it lies.
+    A batch touches only its own customers: those who change leave their old count and enter the new one.
     """
-    updates = _stream_updates(spark, data_dir, files_per_batch).select(
-        "customer_id", "changed_at", "update_id", "contract", "customer_status"
+    counted = {"n_customers": F.lit(True), "n_joined": has_joined(), "n_stayed": has_stayed(), "n_churned": has_churned()}
+    moves = customer_moves(_stream_updates(spark, data_dir, files_per_batch)).select(
+        "contract", *[F.when(applies, F.col("step")).otherwise(0).alias(name) for name, applies in counted.items()]
     )
-    latest = latest_per_key(updates, "customer_id", ["changed_at", "update_id"])
-    return keep_table_current(Workspace(spark, output_dir), CURRENT_CHURN, latest, _figures_by_contract)
+    return keep_totals_current(Workspace(spark, output_dir), CURRENT_CHURN, moves, "contract", _churn_figures)

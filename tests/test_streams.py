@@ -5,9 +5,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.jobs import all_jobs, equivalent_sql
-from holdfast.streaming import landing
+from holdfast.schema import UPDATE_SCHEMA
+from holdfast.streaming import landing, runner
+from holdfast.streaming.updates import customer_moves
 from tests.support import assert_matches_sql, read_arrow, write_csv_files
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -41,8 +44,25 @@ def test_result_survives_shuffled_files_and_a_stop(spark, spoiled_tables, tmp_pa
     assert_matches_sql(deliver_and_run(), equivalent_sql(STREAMS[name]), spoiled_tables)
 
 
-def test_csv_files_on_disk_stream_into_bronze(spark, spoiled_tables, tmp_path):
-    ledger = landing.stream_customer_files(spark, write_csv_files(spoiled_tables, tmp_path / "in"), files_per_batch=20)
+def test_csv_files_on_disk_stream_into_bronze(spark, spoiled_tables, workspace, tmp_path):
+    folder = write_csv_files(spoiled_tables, tmp_path / "in")
+    ledger = landing.stream_customer_files(spark, folder, output_dir=workspace.root, files_per_batch=20)
     assert_matches_sql(ledger, equivalent_sql(landing.stream_customer_files), spoiled_tables)
     loaded, rejected = ledger.groupBy().sum("n_loaded", "n_rejected").first()
     assert (spark.table(landing.ARRIVALS).count(), spark.table(landing.REJECTED).count()) == (loaded, rejected)
+    for row in spark.table(landing.REJECTED).collect():
+        assert Path(folder, row.file_name).read_text(encoding="utf-8").split("\n")[row.line_no - 1] == row.line
+
+
+def test_one_changed_customer_gives_two_moves_however_many_are_held(spark, tiny_tables, workspace, tmp_path):
+    arrivals, batches = tmp_path / "customer_updates.parquet", []
+    records = spark.read.parquet(f"{tiny_tables}/customer_updates.parquet").where("customer_id IS NOT NULL")
+    later = {"changed_at": F.expr("changed_at + INTERVAL 1 YEAR"), "contract": F.lit("Ten Year")}
+    for delivery in (records, records.limit(1).withColumns(later), records):
+        delivery.write.parquet(str(arrivals), mode="append")
+        moves = customer_moves(runner.stream_table(spark, str(tmp_path), "customer_updates", UPDATE_SCHEMA, 10))
+        runner.for_each_batch(workspace, "gold.moves", moves, lambda rows, _: batches.append(rows.collect()))
+    everyone, change, replay = batches
+    assert len(everyone) == records.select("customer_id").distinct().count()
+    assert sorted((row.step, row.contract == "Ten Year") for row in change) == [(-1, False), (1, True)]
+    assert replay == []

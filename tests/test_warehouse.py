@@ -10,16 +10,16 @@ from holdfast.plans.quality.reports import check_customers, check_scores
 from holdfast.plans.warehouse import bronze, tables
 from holdfast.plans.warehouse.build import build_warehouse
 from holdfast.plans.warehouse.ml_layer import publish_ml_layer
-from holdfast.plans.warehouse.updates import CHANGES, CurrentCustomers, delivery_batches, upsert_customer_updates
+from holdfast.plans.warehouse.updates import CurrentCustomers, delivery_batches, upsert_customer_updates
 from holdfast.schema import LINE_SCHEMA
 from holdfast.sources import exports
-from holdfast.sources.inputs import read_customers, read_scores, read_table
+from holdfast.sources.inputs import extract_signature, read_customers, read_landed_lines, read_scores, read_table
 from holdfast.sources.workspace import Workspace
-from tests.support import NAN, assert_matches_sql, assert_rows, write_csv_files
+from tests.support import NAN, assert_matches_sql, assert_rows, shuffled_rows, write_csv_files
 
 
 def judge(spark, line: str, **options):
-    return landing.judge_lines(spark.createDataFrame([(1, "one.csv", line)], LINE_SCHEMA), **options)
+    return landing.judge_lines(spark.createDataFrame([(1, "one.csv", line, 1)], f"{LINE_SCHEMA}, row_no long"), **options)
 
 
 def test_csv_files_on_disk_replace_the_last_load(spark, tiny_tables, spoiled_tables, workspace, tmp_path):
@@ -86,12 +86,24 @@ def test_strict_and_selective_builds(spark, spoiled_tables, workspace):
         build(select=["platinum"])
 
 
-def test_publishing_again_leaves_only_the_new_results(spark, tiny_tables, spoiled_tables, workspace):
+def test_publishing_again_leaves_only_the_new_results(spark, tiny_tables, spoiled_tables, workspace, tmp_path):
     publish_ml_layer(spark, tiny_tables, output_dir=workspace.root)
+    first = set(tmp_path.rglob("part-*"))
     for name, kind, rows in publish_ml_layer(spark, spoiled_tables, output_dir=workspace.root).collect():
         assert (spark.catalog.getTable(f"ml.{name}").tableType == "VIEW") == (kind == "view")
         assert spark.table(f"ml.{name}").count() == rows
     assert_rows(spark.table(tables.SCORES), read_scores(spark, spoiled_tables))
+    assert first and first.isdisjoint(tmp_path.rglob("part-*"))
+    exported = spark.read.csv(f"{workspace.root}/exports/customer_scores", header=True)
+    assert exported.count() == spark.table(tables.SCORES).count()
+
+
+def test_a_run_without_an_output_folder_leaves_published_tables_alone(spark, tiny_tables, empty_tables, workspace):
+    n_services = tables.build_gold_customer_services(spark, tiny_tables, output_dir=workspace.root).count()
+    assert tables.build_gold_customer_services(spark, empty_tables).isEmpty()
+    assert spark.table(tables.SERVICES).count() == n_services > 0
+    at_risk = tables.build_customers_at_risk(spark, empty_tables, output_dir=workspace.root, reuse_gold=True)
+    assert at_risk.isEmpty() and spark.table(tables.GOLD).count() == read_customers(spark, tiny_tables).count()
 
 
 def test_exports_keep_odd_text_and_full_precision(spark, workspace):
@@ -102,7 +114,13 @@ def test_exports_keep_odd_text_and_full_precision(spark, workspace):
     assert sorted(map(repr, workspace.read_export("odd", rows.schema).collect())) == sorted(map(repr, rows.collect()))
 
 
-def test_a_workspace_refuses_to_touch_what_is_not_its_own(spark, workspace):
+def test_a_workspace_refuses_to_touch_what_is_not_its_own(spark, workspace, tmp_path):
+    foreign = tmp_path / "workspace" / "datasets" / "theirs" / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("kept")
+    with pytest.raises(FileExistsError, match="refusing"):
+        workspace.replace_dataset("theirs", spark.range(1))
+    assert foreign.read_text() == "kept"
     spark.range(3).write.saveAsTable("default.managed_elsewhere")
     with pytest.raises(ValueError, match="refusing"):
         workspace.replace_table("default.managed_elsewhere", spark.range(1))
@@ -111,20 +129,23 @@ def test_a_workspace_refuses_to_touch_what_is_not_its_own(spark, workspace):
     assert spark.table("default.managed_elsewhere").count() == 3
 
 
-def test_replacing_is_all_or_nothing_and_deletes_no_file(spark, tmp_path):
+def test_a_stopped_write_is_not_read_and_a_rerun_mends_it(spark, tmp_path):
     workspace, table = Workspace(spark, str(tmp_path / "with space")), "gold.numbers"
-    first = workspace.replace_table(table, spark.range(3))
+    workspace.replace_table(table, spark.range(3))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        workspace.replace_table(table, spark.range(9).selectExpr("1 div (id - 8) AS id"))
-    assert spark.table(table).count() == workspace.table(table).count() == 3
+        workspace.replace_table(table, spark.range(9).coalesce(1).selectExpr("1 div (id - 8) AS id"))
+    with pytest.raises(FileNotFoundError, match="run its job again"):
+        workspace.table(table)
+    assert not spark.catalog.tableExists(table)
 
-    workspace.replace_table(table, first.union(first))
-    assert (spark.table(table).count(), workspace.table(table).count(), first.count()) == (6, 6, 3)
+    workspace.replace_table(table, spark.range(6))
+    for rows in (spark.table(table), spark.read.parquet(f"{tmp_path}/with space/gold/numbers")):
+        assert_rows(rows, spark.range(6))
 
 
 def test_merging_ignores_order_replays_and_compaction(spark, spoiled_tables, workspace):
     table = CurrentCustomers(workspace)
-    table.start_from(read_customers(spark, spoiled_tables))
+    table.start_from(read_customers(spark, spoiled_tables), extract_signature(spark, spoiled_tables))
     first, second, third = delivery_batches(read_table(spark, spoiled_tables, "customer_updates"), 3)
     table.merge(third)
     table.compact(above=0)
@@ -135,4 +156,35 @@ def test_merging_ignores_order_replays_and_compaction(spark, spoiled_tables, wor
     table.compact(above=0)
     replayed = upsert_customer_updates(spark, spoiled_tables, output_dir=workspace.root, batches=2)
     assert_matches_sql(replayed, equivalent_sql(upsert_customer_updates), spoiled_tables)
-    assert spark.table(CHANGES).isEmpty()
+    assert spark.table(f"silver.current_customers_changes_{workspace.note('current_customers')['side']}").isEmpty()
+
+
+def test_a_new_extract_restarts_the_merged_table(spark, tiny_tables, supplied_tables, workspace):
+    upsert_customer_updates(spark, tiny_tables, output_dir=workspace.root, batches=1)
+    merged = upsert_customer_updates(spark, supplied_tables, output_dir=workspace.root, batches=1)
+    assert_matches_sql(merged, equivalent_sql(upsert_customer_updates), supplied_tables)
+
+
+def test_merging_one_row_shuffles_only_that_row(large_table_session, supplied_tables):
+    large_table_session.conf.set("spark.sql.shuffle.partitions", 4)
+    table, updates = CurrentCustomers(Workspace(large_table_session)), read_table(large_table_session, supplied_tables, "customer_updates")
+    table.start_from(read_customers(large_table_session, supplied_tables), "first")
+    table.merge(updates.where("update_id % 2 = 0"))
+    table.compact(above=0)
+    table.merge(updates)
+    one = updates.where(F.col("update_id") == updates.dropna(subset="customer_id").first().update_id)
+    news = table.news_in(one.withColumn("changed_at", F.expr("changed_at + INTERVAL 1 YEAR")))
+    assert len(news.collect()) == 1
+    assert 1 <= shuffled_rows(news) <= 6
+
+
+def test_lines_of_real_files_keep_their_numbers_however_the_files_are_split(spark, tmp_path):
+    sizes = {"a.csv": 3000, "b c.csv": 0, "d.csv": 700}
+    for name, n in sizes.items():
+        (tmp_path / name).write_text("".join(f"line {number}\n" for number in range(1, n + 1)))
+    lines = [(number, name, f"line {number}") for name, n in sizes.items() for number in range(1, n + 1)]
+    for split_bytes in ("3k", "128m"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        assert_rows(read_landed_lines(session, str(tmp_path)), [(*line, key) for key, line in enumerate(lines, start=1)])
+    assert_rows(bronze.rejected_csv_lines(spark, str(tmp_path)).select("line_no", "file_name", "line"), lines)
