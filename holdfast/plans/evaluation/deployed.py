@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions import risk
 from holdfast.functions.customers import has_joined
 from holdfast.functions.nulls import number
 from holdfast.learning.scorecard import Scorecard, deployed_scorecard
 from holdfast.operators import evaluation
 from holdfast.operators.checks import AcceptedValues, offending_values
 from holdfast.operators.cohorts import labelled, scorable
+from holdfast.operators.ordering import latest_per_key
 from holdfast.operators.scoring import score_new_customers
 from holdfast.schema import TEXT_FEATURES
 from holdfast.sources.inputs import read_customers, read_saved_models, read_scores
@@ -41,23 +41,22 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return offending_values(new, [AcceptedValues(column, known.get(column, ())) for column in TEXT_FEATURES])
 
 
-def _tier_per_customer(scores: DataFrame, threshold: float, name: str) -> DataFrame:
-    tier = risk.risk_tier(F.max(number("churn_risk_score")), threshold)
-    return scores.groupBy("customer_id").agg(tier.alias(name)).dropna()
+def _tier_per_customer(scores: DataFrame, name: str) -> DataFrame:
+    scored = scores.select("customer_id", number("churn_risk_score").alias("score"), F.col("risk_tier").alias(name))
+    return latest_per_key(scored.where(F.isnotnull("score")), "customer_id", ["score", name]).drop("score")
 
 
-def risk_tier_migration(
-    spark: SparkSession, data_dir: str, *, threshold: float = risk.PUBLISHED_THRESHOLD
-) -> DataFrame:
+def risk_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers move between tiers if the deployed model's scores replace the uploaded ones.
 
-    A customer's tier follows from their highest score, and is null on the side that does not score them.
+    A customer's tier is that of their highest-scoring row, exactly as it was uploaded even if it is stale or misspelt;
+    of rows that tie, the last tier in code point order counts. It is null on the side that does not score them.
     """
     scorecard = deployed_scorecard(read_saved_models(spark, data_dir))
     fresh = score_new_customers(read_customers(spark, data_dir), scorecard, "row_no")
     return (
-        _tier_per_customer(read_scores(spark, data_dir), threshold, "uploaded_tier")
-        .join(_tier_per_customer(fresh, scorecard.threshold, "deployed_tier"), "customer_id", "full")
+        _tier_per_customer(read_scores(spark, data_dir), "uploaded_tier")
+        .join(_tier_per_customer(fresh, "deployed_tier"), "customer_id", "full")
         .groupBy("uploaded_tier", "deployed_tier")
         .agg(F.count("*").alias("n_customers"))
     )

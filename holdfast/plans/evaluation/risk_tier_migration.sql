@@ -22,18 +22,19 @@ WITH terms AS (
     SELECT row_no, threshold, 1 / (1 + exp(-intercept - sum(coefficient * (x - mean) / scale))) AS score
     FROM inputs
     GROUP BY row_no, threshold, intercept
-), both_sides (is_uploaded, customer_id, threshold, score) AS (
-    SELECT false, customer_id, threshold, score FROM scores JOIN customers USING (row_no)
-    UNION ALL SELECT true, customer_id, 0.255, churn_risk_score FROM customer_scores WHERE NOT isnan(churn_risk_score)
-), tiers AS (
-    SELECT *, CASE WHEN score >= 0.60 THEN 'High' WHEN score >= threshold THEN 'Medium' ELSE 'Low' END AS tier
-    FROM both_sides
-    WHERE customer_id IS NOT NULL
-), moves AS (
+), deployed AS (
     SELECT
-        arg_max(tier, score) FILTER (is_uploaded) AS uploaded_tier,
-        arg_max(tier, score) FILTER (NOT is_uploaded) AS deployed_tier
-    FROM tiers
-    GROUP BY customer_id
+        customer_id,
+        CASE WHEN max(score) >= 0.60 THEN 'High' WHEN max(score) >= threshold THEN 'Medium' ELSE 'Low' END AS deployed_tier
+    FROM scores JOIN customers USING (row_no)
+    WHERE customer_id IS NOT NULL
+    GROUP BY customer_id, threshold
+), uploaded AS (
+    SELECT customer_id, risk_tier AS uploaded_tier
+    FROM customer_scores
+    WHERE customer_id IS NOT NULL AND NOT isnan(churn_risk_score)
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY churn_risk_score DESC, risk_tier DESC NULLS LAST) = 1
 )
-SELECT *, count(*) AS n_customers FROM moves GROUP BY ALL
+SELECT uploaded_tier, deployed_tier, count(*) AS n_customers
+FROM uploaded FULL JOIN deployed USING (customer_id)
+GROUP BY ALL
