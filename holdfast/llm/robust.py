@@ -1,8 +1,9 @@
 """Minimum-covariance-determinant estimates for any number of groups of any size, from all their rows.
 
-A concentration step (Rousseeuw and Van Driessen, 1999) refits a group on the share of its rows that is closest under the
-last fit, which lowers the determinant. Here a group is spread over chunks, each chunk sums its rows' moments in narrow
-bins of distance, and the bins are added from the closest on. So a step is one pass, and no group is sorted or gathered.
+This is FAST-MCD (Rousseeuw and Van Driessen, 1999). Its concentration step refits a group on the share of its rows that
+is closest under the last fit, which lowers the determinant. A group is spread over chunks by hash. Each chunk tries many
+starts on its own rows, and the group's best goes on to steps over all rows: each chunk sums its moments in narrow bins
+of distance, and the bins are added from the closest on. So a step is one pass, and no group is sorted or gathered.
 
 The identity matrix is added to every covariance (as in Boudt et al., 2020), so a coordinate that is constant in most of
 a group does not make it singular. Coordinates must be scaled so that a difference of 1 is too small to matter.
@@ -19,20 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import as_lists, as_matrix, is_new
-from holdfast.llm.frames import broadcast_if_small, elementwise
+from holdfast.llm.frames import broadcast_if_small, elementwise, with_aggregates
 from holdfast.llm.gaussian import Gaussian, mean_and_covariance, with_ones
-from holdfast.llm.workers import map_groups, prepare_workers
+from holdfast.llm.workers import map_batches, map_groups
 from holdfast.sources.scratch import stored
 
 SUPPORT = 0.6
 MAX_STEPS = 20
 TOLERANCE = 0.02
-CHUNK_ROWS = 1 << 14
+CHUNK_ROWS = 4096
 
+_STARTS, _STEPS_PER_START = 32, 2
 _REWEIGHTED_SHARE = 0.975
 _BINS_PER_DOUBLING = 24
 _NEAREST, _FARTHEST = 2.0**-4, 2.0**12
-_NORMAL_IQR = 1.349
 _ESTIMATES = "group long, n_rows long, whitening array<array<double>>, log_determinant double, is_final boolean"
 
 
@@ -45,14 +46,48 @@ def _cube_root_law(degrees: int) -> NormalDist:
     return NormalDist(1 - 2 / (9 * degrees), math.sqrt(2 / (9 * degrees)))
 
 
-def _fit(cells: np.ndarray, kept_share: float, dimensions: int) -> Gaussian:
-    """Fit the upper triangle of summed moments, widened by as much as trimming narrows a normal distribution."""
+def _fit(moments: np.ndarray, kept_share: float) -> Gaussian:
+    """Fit the moments of the closest rows, widened by as much as such trimming narrows a normal distribution."""
+    mean, covariance = mean_and_covariance(moments)
+    radius = chi_square_quantile(kept_share, len(mean))
+    narrowing = _cube_root_law(len(mean) + 2).cdf(math.cbrt(radius / (len(mean) + 2))) / kept_share
+    return Gaussian.of(mean, covariance / narrowing + np.eye(len(mean)))
+
+
+def _symmetric(cells: np.ndarray, dimensions: int) -> np.ndarray:
+    """Moments from their upper triangle."""
     moments = np.zeros((dimensions + 1, dimensions + 1))
     moments[np.triu_indices(dimensions + 1)] = cells
-    mean, covariance = mean_and_covariance(moments + np.triu(moments, 1).T)
-    radius = chi_square_quantile(kept_share, dimensions)
-    narrowing = _cube_root_law(dimensions + 2).cdf(math.cbrt(radius / (dimensions + 2))) / kept_share
-    return Gaussian.of(mean, covariance / narrowing + np.eye(dimensions))
+    return moments + np.triu(moments, 1).T
+
+
+def _chunks_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each chunk's distinct vectors with a leading 1, and how many rows have each."""
+    for chunk in batch["rows"]:
+        vectors, copies = chunk.values.flatten()
+        yield with_ones(as_matrix(vectors)), copies.to_numpy()
+
+
+def _distances(vectors: np.ndarray, whitening: np.ndarray) -> np.ndarray:
+    return np.square(whitening @ vectors.T).sum(axis=0)
+
+
+def _best_start(vectors: np.ndarray, copies: np.ndarray, support: float) -> Gaussian:
+    """The lowest determinant after a few steps from the median and from random handfuls of one chunk's rows."""
+    rng, width = np.random.default_rng(0), vectors.shape[1]
+    weighted = vectors * copies[:, None]
+
+    def concentrated(seeds: np.ndarray) -> Gaussian:
+        fit = _fit(seeds.T @ seeds, support)
+        for _ in range(_STEPS_PER_START):
+            order = np.argsort(_distances(vectors, fit.whitening))
+            closest = order[: np.searchsorted(np.cumsum(copies[order]), support * copies.sum()) + 1]
+            fit = _fit(weighted[closest].T @ vectors[closest], support)
+        return fit
+
+    handfuls = vectors[rng.integers(len(vectors), size=(min(_STARTS, len(vectors) - 1), width))]
+    fits = map(concentrated, [np.median(vectors, axis=0, keepdims=True), *handfuls])
+    return min(fits, key=lambda fit: fit.log_determinant)
 
 
 def _bin_of(distances: np.ndarray | float) -> np.ndarray:
@@ -62,29 +97,33 @@ def _bin_of(distances: np.ndarray | float) -> np.ndarray:
 def _sum_by_distance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bins, cells = [], []
-        for chunk, whitening in zip(batch["vectors"], batch["whitening"]):
-            vectors = with_ones(as_matrix(chunk.values))
-            own = _bin_of(np.square(vectors @ as_matrix(whitening.values).T).sum(axis=1))
+        for (vectors, copies), whitening in zip(_chunks_of(batch), batch["whitening"]):
+            own = _bin_of(_distances(vectors, as_matrix(whitening.values)))
             order = np.argsort(own)
             starts, (rows, columns) = np.flatnonzero(is_new(own[order])), np.triu_indices(vectors.shape[1])
             bins.append(own[order[starts]])
-            cells.append(np.add.reduceat(vectors[order][:, rows] * vectors[order][:, columns], starts))
+            cells.append(np.add.reduceat((vectors[:, rows] * vectors[:, columns] * copies[:, None])[order], starts))
         keys = batch.select(["group", "log_determinant"]).take(np.repeat(np.arange(len(bins)), list(map(len, bins))))
         yield keys.append_column("bin", np.concatenate(bins)).append_column("cells", as_lists(np.vstack(cells)))
 
 
-def _first_estimates(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """Medians and interquartile ranges. Values are rounded, so the aggregate holds a few hundred counts at most."""
-    quartiles = elementwise(lambda value: F.percentile(F.rint(value * 4) / 4, [0.25, 0.5, 0.75]), "x", dimensions)
+def _in_chunks(vectors: DataFrame, chunk_rows: int) -> DataFrame:
+    distinct = vectors.groupBy("group", "x").agg(F.count("*").alias("copies"))
+    counted = with_aggregates(distinct, ["group"], F.ceil(F.count("*") / chunk_rows).alias("chunks"))
+    rows = F.sort_array(F.collect_list(F.struct("x", "copies"))).alias("rows")
+    return stored(counted.groupBy("group", F.pmod(F.xxhash64("x"), "chunks")).agg(rows).select("group", "rows"))
+
 
-    def row(quartile, place):
-        unit = F.transform("quartiles", lambda _, other: (other == place).cast("double"))
-        spread = F.hypot((quartile[2] - quartile[0]) / _NORMAL_IQR, F.lit(1.0))
-        return F.transform(F.array_prepend(unit, -quartile[1]), lambda cell: cell / spread)
+def _first_estimates(chunks: DataFrame, support: float) -> DataFrame:
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for group, chunk in zip(batch["group"].to_pylist(), _chunks_of(batch)):
+                fit = _best_start(*chunk, support)
+                yield group, fit.log_determinant, fit.whitening.tolist()
 
-    groups = vectors.groupBy("group").agg(F.count("*").alias("n_rows"), quartiles.alias("quartiles"))
-    whitening = F.transform("quartiles", row).alias("whitening")
-    return stored(groups.select("group", "n_rows", whitening, F.lit(math.inf).alias("log_determinant")))
+    proposals = map_batches(chunks, propose, "group long, log_determinant double, whitening array<array<double>>")
+    best = proposals.groupBy("group").agg(F.min(F.struct("log_determinant", "whitening")).whitening.alias("whitening"))
+    return stored(best.withColumn("log_determinant", F.lit(math.inf)))
 
 
 def _concentrate(chunks: DataFrame, estimates: DataFrame, dimensions: int, support: float, is_last: bool) -> DataFrame:
@@ -95,11 +134,11 @@ def _concentrate(chunks: DataFrame, estimates: DataFrame, dimensions: int, suppo
         closest = np.cumsum(as_matrix(histogram["cells"]), axis=0)
         n_rows = round(closest[-1, 0])
         last = np.searchsorted(closest[:, 0], support * n_rows)
-        fit = _fit(closest[last], support, dimensions)
+        fit = _fit(_symmetric(closest[last], dimensions), support)
         is_final = is_last or fit.log_determinant > histogram["log_determinant"][0].as_py() - TOLERANCE
         if is_final:
             inliers = histogram["bin"].to_numpy() <= _bin_of(chi_square_quantile(_REWEIGHTED_SHARE, dimensions))
-            fit = _fit(closest[max(inliers.sum() - 1, last)], _REWEIGHTED_SHARE, dimensions)
+            fit = _fit(_symmetric(closest[max(inliers.sum() - 1, last)], dimensions), _REWEIGHTED_SHARE)
         yield histogram["group"][0].as_py(), n_rows, fit.whitening.tolist(), fit.log_determinant, is_final
 
     binned = chunks.join(broadcast_if_small(estimates), "group").mapInArrow(
@@ -116,19 +155,14 @@ def robust_estimates(
     max_steps: int = MAX_STEPS,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
-    """The `n_rows` and `whitening` matrix of each `group`, a number, from its finite vectors `x`, which are read twice.
+    """The `n_rows` and `whitening` matrix of each `group`, a number, from its finite vectors `x`.
 
     `support` is the share of a group that is assumed to be sound. Rows that tie at its edge are all taken.
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
-    prepare_workers(vectors.sparkSession)
-    pending = _first_estimates(vectors, dimensions)
-    # Rows at the same place of their input split go together, which spreads even a group of identical rows.
-    chunk = F.pmod(F.xxhash64("place"), F.ceil(F.col("n_rows") / chunk_rows)).alias("chunk")
-    placed = vectors.withColumn("place", F.monotonically_increasing_id())
-    sized = placed.join(broadcast_if_small(pending.select("group", "n_rows")), "group")
-    chunks = stored(sized.groupBy("group", chunk).agg(F.collect_list("x").alias("vectors")).drop("chunk"))
+    chunks = _in_chunks(vectors, chunk_rows)
+    pending = _first_estimates(chunks, support)
     finished = []
     for step in range(1, max_steps + 1):
         estimates = _concentrate(chunks, pending, dimensions, support, is_last=step == max_steps)
