@@ -33,8 +33,6 @@ def _features() -> list[Column]:
     of_characters = ["n_symbols", "n_capitals", "n_digits", "n_exclamations"]
     return [
         F.log1p("n_words"),
-        # Singles out fragments, which the logarithm leaves too close to short documents.
-        F.exp(-F.col("n_words") / 10),
         F.log(share("word_chars", "n_words", 1, usual=5)),
         F.sqrt(share("n_dup_lines", "n_lines", 1)),
         *[F.sqrt(share(name, "n_words", 1)) for name in of_words],
@@ -56,8 +54,8 @@ class QualityClassifier:
     ) -> "QualityClassifier":
         """Learn from all rows whose label is 0 (poor) or 1 (good), in one pass; repeated rows count each time.
 
-        Other and null labels are ignored. If a class has no rows, as in an empty table, every document scores the share
-        of good rows, with one row added to each class.
+        Other and null labels are ignored. If a class has no rows, as in an empty table, every document is scored
+        by the prior alone: the share of good rows, with one row added to each class.
         """
         features = _features()
 

@@ -3,7 +3,7 @@
 A wrapper is a sequence of terms. A term is an element around such a sequence, a bracketed group or a text, and may be
 optional or repeated; there is no "either-or". The first page is the first wrapper, and each further page is aligned
 with it. Texts that differ turn a constant into a slot. Tags that differ become a repetition if they repeat the term
-before them, and are optional otherwise. Two wrappers align like two pages, so a site can be learned in parts.
+beside them, and are optional otherwise. Two wrappers align like two pages, so a site can be learned in parts.
 """
 
 import heapq
@@ -110,8 +110,12 @@ def _align(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None,
         while first and other_first < other_end and theirs[other_first].label == ours[first - 1].label:
             yield ours[first - 1], theirs[other_first]
             other_first += 1
+        alien_end = other_end
+        while end < len(ours) and other_first < alien_end and theirs[alien_end - 1].label == ours[end].label:
+            alien_end -= 1
         yield from ((term, None) for term in ours[first:end])
-        yield from ((None, term) for term in theirs[other_first:other_end])
+        yield from ((None, term) for term in theirs[other_first:alien_end])
+        yield from ((ours[end], term) for term in theirs[alien_end:other_end])
 
 
 def generalise(ours: Term, theirs: Term) -> Term:
