@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources.inputs import small_frame
@@ -47,3 +48,9 @@ def smallest_reachable(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
             joined = groups.get(a, {a}) | groups.get(b, {b})
             groups.update(dict.fromkeys(joined, joined))
     return {node: min(group) for node, group in groups.items()}
+
+
+def sql_rows(statement: str, folder: str) -> list[tuple]:
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM read_parquet('{folder}/documents.parquet')")
+        return database.sql(statement).fetchall()
