@@ -14,7 +14,9 @@ def _latest_status(records: DataFrame, *version: str) -> DataFrame:
     return latest_per_key(records.select("customer_id", "customer_status", *version), "customer_id", version)
 
 
-def published_score_outcomes(spark: SparkSession, data_dir: str, *, threshold: float = PUBLISHED_THRESHOLD) -> DataFrame:
+def published_score_outcomes(
+    spark: SparkSession, data_dir: str, *, threshold: float = PUBLISHED_THRESHOLD
+) -> DataFrame:
     """Per risk tier and for 'All': how many scored new customers have since stayed or churned, or are still pending.
 
     A customer counts once, in the tier of their highest score, and their latest update tells the outcome. The mean

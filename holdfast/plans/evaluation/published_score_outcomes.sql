@@ -1,5 +1,8 @@
 WITH scores AS (
-    SELECT customer_id, max(churn_risk_score) AS score FROM customer_scores WHERE NOT isnan(churn_risk_score) GROUP BY ALL
+    SELECT customer_id, max(churn_risk_score) AS score
+    FROM customer_scores
+    WHERE NOT isnan(churn_risk_score)
+    GROUP BY ALL
 ), extract_rows AS (
     SELECT customer_id, customer_status
     FROM customer_data

@@ -25,7 +25,8 @@ WITH terms AS (
 ), deployed AS (
     SELECT
         customer_id,
-        CASE WHEN max(score) >= 0.60 THEN 'High' WHEN max(score) >= threshold THEN 'Medium' ELSE 'Low' END AS deployed_tier
+        CASE WHEN max(score) >= 0.60 THEN 'High' WHEN max(score) >= threshold THEN 'Medium' ELSE 'Low' END
+            AS deployed_tier
     FROM scores JOIN customers USING (row_no)
     WHERE customer_id IS NOT NULL
     GROUP BY customer_id, threshold

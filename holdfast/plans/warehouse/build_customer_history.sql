@@ -9,7 +9,9 @@ WITH records AS (
         QUALIFY row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY update_id DESC) = 1
     )
 ), packed AS (
-    SELECT *, struct_pack(*COLUMNS(* EXCLUDE (update_id, valid_from))) AS record FROM records WHERE customer_id IS NOT NULL
+    SELECT *, struct_pack(*COLUMNS(* EXCLUDE (update_id, valid_from))) AS record
+    FROM records
+    WHERE customer_id IS NOT NULL
 ), changes AS (
     SELECT * EXCLUDE (record)
     FROM packed

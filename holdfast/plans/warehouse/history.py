@@ -1,14 +1,14 @@
 """Every version of each customer's record, with the period in which it was valid.
 
-One account may send a third of all updates, so no window spans a customer. The versions are worked out in slices of time
-on a digest of each record, and the wide records are joined back at the end.
+One account may send a third of all updates, so no window spans a customer. The versions are worked out in slices of
+time on a digest of each record, and the wide records are joined back at the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.customers import change_moment
-from holdfast.operators.ordering import SLICE, latest_per_key, with_previous, with_running_totals, with_slices
+from holdfast.operators.ordering import latest_per_key, with_previous, with_running_totals, with_slices
 from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_TYPES
 from holdfast.sources.inputs import read_customers, read_table
 from holdfast.sources.scratch import stored
@@ -38,7 +38,7 @@ def customer_history(extract: DataFrame, updates: DataFrame) -> DataFrame:
 
     sliced = with_slices(records.select("customer_id", "moment", "changed_at", "digest"), "moment")
     compared = with_previous(sliced, "digest", "moment", _CUSTOMER, "before")
-    changes = stored(compared.where("digest IS DISTINCT FROM before").select("customer_id", SLICE, "moment", "changed_at"))
+    changes = stored(compared.where("digest IS DISTINCT FROM before").drop("digest", "before"))
     ended = with_previous(changes, "changed_at", "moment", _CUSTOMER, "valid_to", descending=True)
     numbered = with_running_totals(stored(ended.withColumn("versions", F.lit(1))), ["versions"], "moment", _CUSTOMER)
     return records.join(numbered.drop("changed_at"), ["customer_id", "moment"]).select(

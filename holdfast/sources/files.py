@@ -26,7 +26,8 @@ def signature(spark: SparkSession, location: str) -> str:
     """A text that changes when the file or folder is replaced or gets other files, without reading any of them."""
     file_system, path = _locate(spark, location)
     status, content = file_system.getFileStatus(path), file_system.getContentSummary(path)
-    return f"{status.getPath().toString()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
+    facts = status.getPath().toString(), status.getModificationTime(), content.getFileCount(), content.getLength()
+    return " ".join(map(str, facts))
 
 
 def qualified(spark: SparkSession, location: str) -> str:

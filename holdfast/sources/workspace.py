@@ -126,7 +126,9 @@ class Workspace:
         self._free_name(name)
         return self._register(name, schema, buckets, partition)
 
-    def _register(self, name: str, schema: StructType, buckets: Buckets | None, partition: str | None = None) -> DataFrame:
+    def _register(
+        self, name: str, schema: StructType, buckets: Buckets | None, partition: str | None = None
+    ) -> DataFrame:
         table, columns, folder = self.sql_name(name), schema.toNullable().toDDL(), self.path(*name.split("."))
         layout = f"PARTITIONED BY ({partition}) " if partition else ""
         layout += f"CLUSTERED BY ({buckets.column}) INTO {buckets.count} BUCKETS" if buckets else ""

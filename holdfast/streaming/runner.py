@@ -95,7 +95,8 @@ def keep_totals_current(
 
     def add(rows: DataFrame, batch: int) -> None:
         if batch:
-            rows = rows.unionByName(rows.sparkSession.read.parquet(workspace.folder("datasets", totals_after(batch - 1))))
+            before = rows.sparkSession.read.parquet(workspace.folder("datasets", totals_after(batch - 1)))
+            rows = rows.unionByName(before)
         totals = rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in rows.drop(key).columns])
         workspace.replace_table(table, present(workspace.replace_dataset(totals_after(batch), totals)))
 

@@ -128,7 +128,9 @@ def stream_current_churn(
 
     A batch touches only its own customers: those who change leave their old count and enter the new one.
     """
-    counted = {"n_customers": F.lit(True), "n_joined": has_joined(), "n_stayed": has_stayed(), "n_churned": has_churned()}
+    counted = {
+        "n_customers": F.lit(True), "n_joined": has_joined(), "n_stayed": has_stayed(), "n_churned": has_churned()
+    }
     moves = customer_moves(_stream_updates(spark, data_dir, files_per_batch)).select(
         "contract", *[F.when(applies, F.col("step")).otherwise(0).alias(name) for name, applies in counted.items()]
     )

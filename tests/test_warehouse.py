@@ -19,7 +19,9 @@ from tests.support import NAN, assert_matches_sql, assert_rows, shuffled_rows, w
 
 
 def judge(spark, line: str, **options):
-    return landing.judge_lines(spark.createDataFrame([(1, "one.csv", line, 1)], f"{LINE_SCHEMA}, row_no long"), **options)
+    return landing.judge_lines(
+        spark.createDataFrame([(1, "one.csv", line, 1)], f"{LINE_SCHEMA}, row_no long"), **options
+    )
 
 
 def test_csv_files_on_disk_replace_the_last_load(spark, tiny_tables, spoiled_tables, workspace, tmp_path):
@@ -167,7 +169,8 @@ def test_a_new_extract_restarts_the_merged_table(spark, tiny_tables, supplied_ta
 
 def test_merging_one_row_shuffles_only_that_row(large_table_session, supplied_tables):
     large_table_session.conf.set("spark.sql.shuffle.partitions", 4)
-    table, updates = CurrentCustomers(Workspace(large_table_session)), read_table(large_table_session, supplied_tables, "customer_updates")
+    table = CurrentCustomers(Workspace(large_table_session))
+    updates = read_table(large_table_session, supplied_tables, "customer_updates")
     table.start_from(read_customers(large_table_session, supplied_tables), "first")
     table.merge(updates.where("update_id % 2 = 0"))
     table.compact(above=0)
@@ -186,5 +189,7 @@ def test_lines_of_real_files_keep_their_numbers_however_the_files_are_split(spar
     for split_bytes in ("3k", "128m"):
         session = spark.newSession()
         session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-        assert_rows(read_landed_lines(session, str(tmp_path)), [(*line, key) for key, line in enumerate(lines, start=1)])
+        assert_rows(
+            read_landed_lines(session, str(tmp_path)), [(*line, key) for key, line in enumerate(lines, start=1)]
+        )
     assert_rows(bronze.rejected_csv_lines(spark, str(tmp_path)).select("line_no", "file_name", "line"), lines)

@@ -65,7 +65,9 @@ def test_service_adoption(run):
 
 
 def test_at_risk_dashboard(run):
-    customers = rows_of("customer_id age monthly_charge", ("a", 20, 30.0), ("b", 34, -5.0), ("c", None, 9.0), (None, 1, 1.0))
+    customers = rows_of(
+        "customer_id age monthly_charge", ("a", 20, 30.0), ("b", 34, -5.0), ("c", None, 9.0), (None, 1, 1.0)
+    )
     uploaded = scores(("a", 0.9, "", 1), ("a", 0.5, "", 1), ("b", NAN, "", 1), ("c", 0.1, "", 0), (None, 1.0, "", 1))
     found = run("at_risk_dashboard", customer_data=customers, customer_scores=uploaded)
     expected = [("all", 4, 3, 0.5, 55.0), ("20-35", 3, 3, 0.7, 55.0), (">50", 1, 0, 0.1, 0.0)]
@@ -87,9 +89,13 @@ def test_retention_priority_list(run):
     people = [("a", "X"), ("b", "X"), ("c", "X"), ("d", None), ("e", "X")]
     customers = rows_of("customer_id state", *people, customer_status="Joined")
     customers.append({"customer_id": "e", "customer_status": "Churned"})
-    uploaded = rows_of("customer_id churn_risk_score", ("b", 0.7), ("a", 0.1), ("a", 0.7), ("c", 0.25), ("d", 0.255), ("e", 1.0))
+    uploaded = rows_of(
+        "customer_id churn_risk_score", ("b", 0.7), ("a", 0.1), ("a", 0.7), ("c", 0.25), ("d", 0.255), ("e", 1.0)
+    )
     found = run("retention_priority_list", customer_data=customers, customer_scores=uploaded)
-    assert_rows(found.drop("contract", "monthly_charge"), [("X", 1, "a", 0.7), ("X", 2, "b", 0.7), (None, 1, "d", 0.255)])
+    assert_rows(
+        found.drop("contract", "monthly_charge"), [("X", 1, "a", 0.7), ("X", 2, "b", 0.7), (None, 1, "d", 0.255)]
+    )
 
 
 def test_historical_vs_predicted_churn(run):
@@ -187,7 +193,9 @@ def test_churn_by_missingness(run):
 
 def test_published_score_outcomes(run):
     customers = rows_of("customer_id customer_status", *[(id, "Joined") for id in "abcde"], ("e", "Stayed"))
-    uploaded = rows_of("customer_id churn_risk_score", ("a", 0.6), ("a", 0.1), ("b", 0.8), ("c", 1.0), ("d", 0.2), ("e", 0.3))
+    uploaded = rows_of(
+        "customer_id churn_risk_score", ("a", 0.6), ("a", 0.1), ("b", 0.8), ("c", 1.0), ("d", 0.2), ("e", 0.3)
+    )
     changes = [(9, day(1), "a", "Stayed"), (1, day(2), "a", "Churned"), (2, day(1), "b", "Churned")]
     changes += [(3, day(1), "b", "Stayed"), (4, day(1), "d", "Churned")]
     updates = rows_of("update_id changed_at customer_id customer_status", *changes)
@@ -227,7 +235,9 @@ def test_csv_headers(spark, tables_of):
         "data": ["1,Male,40", "2,Male,41"],
         "blank": [""],
     }
-    folder = tables_of(customer_csv=[{"file_name": name, "line": line} for name, lines in files.items() for line in lines])
+    folder = tables_of(
+        customer_csv=[{"file_name": name, "line": line} for name, lines in files.items() for line in lines]
+    )
     expected = [
         ("fine", "ok", 2, [], [], []),
         ("swapped", "reordered", 0, [], ["gender", "age"], []),
