@@ -1,9 +1,9 @@
 """Counting fingerprints over a whole corpus and bringing the counts back to the texts.
 
 A corpus has about one fingerprint per word, which is too many to shuffle as rows. So documents are dealt into blocks
-of a few megabytes. A block counts its own fingerprints and sends the counts in packets to the buckets of the hash range;
-a bucket adds them up and answers only for those that occur more than once. However frequent a fingerprint is, its
-bucket gets one small entry per block.
+of a few megabytes. A block counts its own fingerprints and sends the counts in packets to the buckets of the hash
+range; a bucket adds them up and answers only for those that occur more than once. However frequent a fingerprint is,
+its bucket gets one small entry per block.
 
 Blocks and buckets are functions of the rows' content, so a task that is run again sends the same entries.
 """

@@ -78,7 +78,7 @@ class QualityClassifier:
         return cls(*map(Gaussian.of, means, shrunk), prior)
 
     def score(self, measured: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
-        """Add `score` from 0 to 1, which is at least 0.5 if good is the likelier class. Null and empty texts get one too.
+        """Add `score` from 0 to 1, at least 0.5 if good is the likelier class. Null and empty texts get one too.
 
         Normal tails are so thin that most posteriors round to exactly 0 or 1. Dividing the log odds by `temperature`
         keeps documents rankable and changes no decision.

@@ -61,7 +61,9 @@ def infer_wrappers(pages: DataFrame, *, url: str = "url", html: str = "html") ->
     per_shape = F.xxhash64("shape", F.pmod(F.xxhash64("wrapper"), F.lit(_FAN_IN)))
     for lane in (per_shape, F.col("shape") % _FAN_IN, F.lit(0)):
         ordered = merged.withColumn("lane", lane).repartition("host", "lane")
-        merged = map_batches(ordered.sortWithinPartitions("host", "lane", "shape", "wrapper"), _merge_lanes, _PARTIAL, 64)
+        merged = map_batches(
+            ordered.sortWithinPartitions("host", "lane", "shape", "wrapper"), _merge_lanes, _PARTIAL, 64
+        )
     return stored(merged.drop("shape"))
 
 
@@ -85,7 +87,8 @@ def extract_main_text(
 
     A null or empty page, or one without an article, gives an empty text. Pages without a host count as one site, and a
     page whose host has no wrapper is judged by itself. Copies of a page give no evidence of what is template. Each row
-    gives one row, and an empty table an empty one. The pages are shuffled only if the wrappers are too many to broadcast.
+    gives one row, and an empty table an empty one. The pages are shuffled only if the wrappers are too many to
+    broadcast.
     """
     prepare_workers(pages.sparkSession)
     wrappers = infer_wrappers(pages, url=url, html=html) if wrappers is None else wrappers

@@ -1,6 +1,7 @@
 """Means, covariances and Mahalanobis distances from sums that tasks can add up in any order.
 
-The moments of vectors `x` are the sum of the outer products of `(1, x)`: count, sums and sums of products in one matrix.
+The moments of vectors `x` are the sum of the outer products of `(1, x)`: count, sums and sums of products in one
+matrix.
 """
 
 from collections.abc import Callable, Iterable, Iterator

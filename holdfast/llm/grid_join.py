@@ -74,7 +74,9 @@ def _close_sequences(boxes: DataFrame, axes: int, epsilon: float) -> DataFrame:
     while span <= last:
         span *= _FAN_OUT
     extent = elementwise(F.min, "low", axes), elementwise(F.max, "high", axes)
-    gaps = [f"pow(greatest(low_a[{axis}] - high_b[{axis}], low_b[{axis}] - high_a[{axis}], 0), 2)" for axis in range(axes)]
+    gaps = [
+        f"pow(greatest(low_a[{axis}] - high_b[{axis}], low_b[{axis}] - high_a[{axis}], 0), 2)" for axis in range(axes)
+    ]
     while span := span // _FAN_OUT:
         intervals = boxes.groupBy("group", F.expr(f"sequence div {span}")).agg(*extent)
         for side in "ab":

@@ -224,7 +224,9 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, words, threshold, id=id, text=text).toDF("id", "size", "component_id")
     ids = groups.where("id IS NOT NULL").groupBy("id", F.expr("id = component_id").alias("is_first")).count()
     affected = stored(ids.where("NOT is_first OR count > 1").drop("count"))
-    rows = docs.select(named(id).alias("id"), utf8(text).alias("text"), F.struct(*map(named, docs.columns)).alias("row"))
+    rows = docs.select(
+        named(id).alias("id"), utf8(text).alias("text"), F.struct(*map(named, docs.columns)).alias("row")
+    )
     kept = rows.join(broadcast_if_small(affected), "id", "left_anti").select("row")
     if not (repeated := affected.where("is_first")).isEmpty():
         rivals = rows.join(broadcast_if_small(repeated), "id", "left_semi")

@@ -9,8 +9,8 @@ from typing import NamedTuple
 # Elements that start a new block of text. All others are inline.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "header hgroup li main menu nav noscript ol p pre section summary table td template th tr ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form header hgroup li main menu nav noscript ol p pre section summary table td template th tr ul".split()
 )
 # Tags that end a run of text but give no structure, as pages leave them out at will.
 _BREAKS = frozenset("body head hr html tbody tfoot thead".split())
@@ -24,10 +24,11 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer header label menu nav noscript object select svg template video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs comment commentlist comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus footer gdpr header "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
+    "discussion disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo recommended related replies reply respond search share sharing sidebar "
+    "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
 _DEEPEST = 100

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.nulls import named
-from holdfast.llm.frames import broadcast_if_small, lookup, word_count
+from holdfast.llm.frames import WORD, broadcast_if_small, lookup, word_count
 from holdfast.operators.ordering import with_position
 from holdfast.sources.inputs import small_frame
 from holdfast.sources.scratch import stored
@@ -71,14 +71,14 @@ def _thresholds(sized: DataFrame, remainders: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mixture:
-    """How to mix: sources share `budget_share` times the corpus's words, and none gives over `max_passes` times its own.
+    """Sources share `budget_share` times the corpus's words, and none gives over `max_passes` times its own.
 
-    `weights` is either a mapping, in which an unlisted source weighs 0, or a cycle that is dealt to the sources in order
-    of code points, null last. If the limits leave too little, the mix stays below the budget. Documents are taken
+    `weights` is either a mapping, in which an unlisted source weighs 0, or a cycle that is dealt to the sources in
+    order of code points, null last. If the limits leave too little, the mix stays below the budget. Documents are taken
     whole, so a source misses its target by at most half a document. The same `seed` gives the same mix on any layout.
 
-    A null or empty text has no words, and a null source is a source. Rows with the same id and text are taken equally
-    often, and count as one document at the threshold. An empty table gives an empty mix.
+    A null or blank text has no words and is never taken, and a null source is a source. Rows with the same id and text
+    are taken equally often, and count as one document at the threshold. An empty table gives an empty mix.
     """
 
     weights: Weights
@@ -96,10 +96,13 @@ class Mixture:
 
     def _keys(self) -> list[Column]:
         hash = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), named(self.id), named(self.text)), 64 - _HASH_BITS)
-        return [named(self.source).cast("string").alias("source"), hash.alias("hash")]
+        has_word = named(self.text).rlike(WORD)
+        return [named(self.source).cast("string").alias("source"), F.when(has_word, hash).alias("hash")]
 
     def _sized(self, docs: DataFrame) -> DataFrame:
-        return stored(docs.select(named(self.id).alias("id"), word_count(named(self.text)).alias("size"), *self._keys()))
+        return stored(
+            docs.select(named(self.id).alias("id"), word_count(named(self.text)).alias("size"), *self._keys())
+        )
 
     def _with_copies(self, rows: DataFrame, sized: DataFrame) -> DataFrame:
         sources = stored(_with_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size")), self.weights))
@@ -108,10 +111,10 @@ class Mixture:
         needed = F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long").alias("needed")
         plan = stored(lookup(plan, _thresholds(sized, plan.select("source", needed)), ["source"]))
         copies = F.col("passes") + (F.col("hash") < F.zeroifnull("threshold")).cast("long")
-        return lookup(rows, broadcast_if_small(plan), ["source"]).withColumn("copies", copies)
+        return lookup(rows, broadcast_if_small(plan), ["source"]).withColumn("copies", F.zeroifnull(copies))
 
     def account(self, docs: DataFrame) -> DataFrame:
-        """Per row: the id, its `size` in words, its source's `source_size` and `target`, and its `copies` in the mix."""
+        """Per row: the id, its `size` in words, its source's `source_size` and `target`, and its `copies`."""
         sized = self._sized(docs)
         planned = self._with_copies(sized, sized)
         return planned.select(F.col("id").alias(self.id), "size", "source_size", "target", "copies")

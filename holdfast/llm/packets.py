@@ -23,7 +23,7 @@ def entry_type(text_bytes: int = 0, **numbers: np.typing.DTypeLike) -> np.dtype:
 
 @dataclass(frozen=True)
 class Channel:
-    """Packets of one type of entry, as rows of the `node` that they go to and a binary column with the channel's name."""
+    """Packets of one type of entry, as rows of the `node` they go to and a binary column of the channel's name."""
 
     name: str
     entry: np.dtype

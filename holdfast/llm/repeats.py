@@ -95,8 +95,9 @@ class _Search:
 
     def report_anchors(self, number: int, block: _Block) -> pa.Table:
         segments = seg.cut_segments(block.texts, self.window)
-        once_per_row = np.unique(segments.route + scramble(block.row_at(segments.start).view(np.uint64)), return_index=True)
-        return self.census.report(number, segments.route[once_per_row[1]])
+        rows = block.row_at(segments.start).view(np.uint64)
+        _, once_per_row = np.unique(segments.route + scramble(rows), return_index=True)
+        return self.census.report(number, segments.route[once_per_row])
 
     def _candidates(self, block: _Block, packets: pa.Table) -> seg.Segments:
         segments = seg.cut_segments(block.texts, self.window)
@@ -147,7 +148,9 @@ class _Search:
             found.append((own[entry], *fields))
         entry, offset, length, first_id, label = map(np.concatenate, zip(*found))
         blocks, place = entries["sender"][entry], entries["place"][entry]
-        return self.homeward.pack(bucket, blocks, place=place, offset=offset, length=length, first_id=first_id, label=label)
+        return self.homeward.pack(
+            bucket, blocks, place=place, offset=offset, length=length, first_id=first_id, label=label
+        )
 
     def place_repeats(self, block: _Block, packets: pa.Table) -> _Occurrences:
         segments = self._candidates(block, packets)
@@ -155,7 +158,8 @@ class _Search:
         answers = self.homeward.unpack(packets)
         segment, answer = matches(kind, answers["place"], len(distinct.start))
         offset, length, first_id, label = (answers[name][answer] for name in ("offset", "length", "first_id", "label"))
-        return _Occurrences(block.row_at(segments.start)[segment], segments.start[segment] + offset, length, first_id, label)
+        row, start = block.row_at(segments.start)[segment], segments.start[segment] + offset
+        return _Occurrences(row, start, length, first_id, label)
 
 
 def _search(
@@ -198,7 +202,12 @@ def _search(
 
 
 def repeat_groups(
-    docs: DataFrame, min_length: int = MIN_LENGTH, *, id: str = "doc_id", text: str = "text", hot_anchor: int = HOT_ANCHOR
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    *,
+    id: str = "doc_id",
+    text: str = "text",
+    hot_anchor: int = HOT_ANCHOR,
 ) -> DataFrame:
     """Every occurrence of each maximal repeat of at least `min_length` UTF-8 bytes that more than one id has.
 

@@ -1,9 +1,9 @@
 """Minimum-covariance-determinant estimates for any number of groups of any size, from all their rows.
 
 This is FAST-MCD (Rousseeuw and Van Driessen, 1999). Its concentration step refits a group on the share of its rows that
-is closest under the last fit, which lowers the determinant. A group is spread over chunks by hash. Each chunk tries many
-starts on its own rows, and the group's best goes on to steps over all rows: each chunk sums its moments in narrow bins
-of distance, and the bins are added from the closest on. So a step is one pass, and no group is sorted or gathered.
+is closest under the last fit, which lowers the determinant. A group is spread over chunks by hash. Each chunk tries
+many starts on its own rows, and the group's best goes on to steps over all rows: each chunk sums its moments in narrow
+bins of distance, and the bins are added from the closest on. So a step is one pass, and no group is sorted or gathered.
 
 The identity matrix is added to every covariance (as in Boudt et al., 2020), so a coordinate that is constant in most of
 a group does not make it singular. Coordinates must be scaled so that a difference of 1 is too small to matter.

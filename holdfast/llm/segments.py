@@ -69,7 +69,8 @@ def cut_segments(texts: Ragged, window: int) -> Segments:
         hashes.append(chunk_hashes[places[changes]])
         previous = anchors[-1]
     start = np.concatenate(starts)
-    return Segments(start, np.diff(start, append=n) + window - 1, scramble(np.concatenate(hashes))).take(~crosses[start])
+    runs = Segments(start, np.diff(start, append=n) + window - 1, scramble(np.concatenate(hashes)))
+    return runs.take(~crosses[start])
 
 
 def _eight_at_a_time(data: np.ndarray, start: np.ndarray, length: np.ndarray):

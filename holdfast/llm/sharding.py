@@ -151,7 +151,8 @@ class ShardedTable:
         """Fit the rows to shards of these capacities in bytes, and put new files and the manifest into a new folder.
 
         Rows are never cut, however long, so each transfer is off by at most one row. `zones` names where each shard
-        lives, if moves between zones cost more. The manifest is written last; until then the old table is the valid one.
+        lives, if moves between zones cost more. The manifest is written last; until then the old table is the valid
+        one.
         """
         routes = _routes(self.files, cheapest_transfers(self.shard_sizes(), capacities, zones))
         listed = [file for file in self.files if file not in routes]

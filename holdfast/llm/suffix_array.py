@@ -95,5 +95,8 @@ def maximal_repeats(suffixes: SuffixArray, strings: Strings) -> Repeats:
     first, count, length = np.array(list(intervals), np.int64).reshape(-1, 3).T
 
     sizes = strings.lengths[suffixes.string]
-    whole = np.flatnonzero((suffixes.offset == 0) & (sizes > np.append(suffixes.common[1:], 0)) & (sizes > suffixes.common))
-    return Repeats(np.append(walked[first], whole), np.append(count, np.ones_like(whole)), np.append(length, sizes[whole]))
+    shared = np.maximum(suffixes.common, np.append(suffixes.common[1:], 0))
+    whole = np.flatnonzero((suffixes.offset == 0) & (sizes > shared))
+    return Repeats(
+        np.append(walked[first], whole), np.append(count, np.ones_like(whole)), np.append(length, sizes[whole])
+    )

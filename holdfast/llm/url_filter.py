@@ -77,9 +77,9 @@ def _cut_points(points: DataFrame) -> list[bytes]:
 def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default: str = ALLOW) -> DataFrame:
     """Add each URL's `host` and `path`, the `rule` that decides it and the `verdict`.
 
-    `rules` has the columns `host`, `path` and `verdict`. A rule fits its host and all subdomains if the URL's path starts
-    with its own. The longest rule, host and path together, wins; then the longer host; then a block. Without a fitting
-    rule, `rule` is null and the verdict is `default`.
+    `rules` has the columns `host`, `path` and `verdict`. A rule fits its host and all subdomains if the URL's path
+    starts with its own. The longest rule, host and path together, wins; then the longer host; then a block. Without a
+    fitting rule, `rule` is null and the verdict is `default`.
 
     A null URL, or one without `://`, has an empty host and path. Rules without a host or a verdict are ignored, and a
     null path fits every path. Each row gives one row, however often it or a rule is repeated, and an empty table gives
@@ -102,7 +102,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
 
     host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     intervals = rules.where("host != '' AND verdict IS NOT NULL").select(
-        _reversed_key(host).alias("key"), path.cast("binary").alias("path"), F.concat(host, path).alias("rule"), "verdict"
+        _reversed_key(host).alias("key"),
+        path.cast("binary").alias("path"),
+        F.concat(host, path).alias("rule"),
+        "verdict",
     )
     ends = intervals.withColumns({"first": slice_of("key"), "last": slice_of(F.concat("key", F.lit(b"\xff")))})
     spread = ends.select(*intervals.columns, F.explode(F.sequence("first", "last")).alias("slice"))

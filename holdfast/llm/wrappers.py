@@ -27,7 +27,7 @@ _LONGEST_GROUP = 4
 
 @dataclass(slots=True, eq=False)
 class Term:
-    """A term with what the pages so far have shown of it. `witnesses` names up to three different pages that have it."""
+    """A term with what the pages so far have shown of it. `witnesses` are up to three pages with its constant."""
 
     name: str
     label: str

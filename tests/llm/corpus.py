@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources.inputs import small_frame
 
-_SYLLABLES = ("an", "ber", "ci", "do", "el", "fü", "ga", "hé", "in", "jo", "ka", "lu", "mi", "ño", "or", "pa", "ré", "st")
+_SYLLABLES = (
+    "an", "ber", "ci", "do", "el", "fü", "ga", "hé", "in", "jo", "ka", "lu", "mi", "ño", "or", "pa", "ré", "st"
+)
 
 
 def words_of(text: str | None) -> list[str]:

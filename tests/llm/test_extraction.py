@@ -50,7 +50,9 @@ def made_up_page(rng, layout):
         return " ".join(random_words(rng, rng.randint(low, high)))
 
     title, blocks = words(3, 8), [words(20, 90) for _ in range(rng.randint(1, 8))]
-    forms = ["<p>{}</p>", "<p>{}", "<p><em>{}</em></p>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
+    forms = [
+        "<p>{}</p>", "<p>{}", "<p><em>{}</em></p>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"
+    ]
     body = "".join(rng.choice(forms[: 3 + 3 * place]).format(block) for place, block in enumerate(blocks))
     frame, comment = LAYOUTS[layout]
     comments = "".join(comment.format(words(10, 60)) for _ in range(rng.randint(0, 12)))
@@ -94,7 +96,9 @@ def test_markup_is_read_as_a_browser_would(page, text):
 
 def test_articles_are_found_in_every_layout(spark, no_broadcasts):
     rng = random.Random(0)
-    sites = [(layout, layout) for layout in LAYOUTS] + [("mixed", layout) for layout in ("semantic", "named", "obscure")]
+    sites = [(layout, layout) for layout in LAYOUTS] + [
+        ("mixed", layout) for layout in ("semantic", "named", "obscure")
+    ]
     rows = [(f"http://{host}.test/{n}", *made_up_page(rng, layout)) for host, layout in sites for n in range(40)]
     pages = small_frame(spark, rows, "url string, html string, article string").repartition(5)
     found = extract_main_text(pages).collect()

@@ -22,7 +22,11 @@ def brute_force(rows, threshold):
     linked = (vectors @ vectors.T / np.outer(norms, norms) >= threshold) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
     component = smallest_reachable(ids[np.argwhere(linked)].tolist())
-    return [(id, n, component.get(id, id), component.get(id, id) == id) for id, n in zip(ids.tolist(), linked.sum(1).tolist())]
+    return [
+        (
+            id, n, component.get(id, id), component.get(id, id) == id
+        ) for id, n in zip(ids.tolist(), linked.sum(1).tolist())
+    ]
 
 
 @pytest.mark.parametrize(("dimensions", "threshold", "sequence_vectors"), [(3, 0.997, 12), (24, 0.93, 600)])
@@ -40,7 +44,9 @@ def test_links_and_groups_match_all_pairs(spark, dimensions, threshold, sequence
 def test_distant_intervals_are_skipped_in_tasks_and_between_them(spark):
     line = np.linspace(0, 32, 8192)[:, None]
     assert len(list(close_leaves(line, (0, 8192), (0, 8192), 0.5))) == 32 + 31
-    boxes = spark.range(100).selectExpr("'all' AS group", "id AS sequence", "array(id + 0d) AS low", "array(id + 0.9d) AS high")
+    boxes = spark.range(100).selectExpr(
+        "'all' AS group", "id AS sequence", "array(id + 0d) AS low", "array(id + 0.9d) AS high"
+    )
     pairs = grid_join._close_sequences(boxes, 1, 0.5)
     assert_rows(pairs, [("all", a, b) for a in range(100) for b in (a, a + 1) if b < 100])
 

@@ -65,14 +65,20 @@ def test_pairs_lose_no_link_between_different_texts(spark, small_blocks, no_broa
 
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(24)]
-    rows = [(1, " ".join(words[:23])), (2, " ".join(words[:20])), (3, " ".join(words[5:])), (4, " ".join(words[4:23]) + " x")]
+    rows = [
+        (1, " ".join(words[:23])), (2, " ".join(words[:20])), (3, " ".join(words[5:])), (
+            4, " ".join(words[4:23]) + " x"
+        )
+    ]
     assert_rows(similar_pairs(documents(spark, rows), 4, 0.85), [(1, 2, 0.85)])
 
 
 def test_odd_rows_and_clashing_columns(spark):
     rng = random.Random(2)
     long, text = prose(rng, 80_000), prose(rng, 200)
-    rows = [(1, None), (2, ""), (3, " \t\n"), (4, " \t\n"), (5, "A b"), (6, "a\x0bB"), (7, "É"), (8, "é"), (9, "a\xa0b")]
+    rows = [
+        (1, None), (2, ""), (3, " \t\n"), (4, " \t\n"), (5, "A b"), (6, "a\x0bB"), (7, "É"), (8, "é"), (9, "a\xa0b")
+    ]
     rows += [(10, long), (11, edited(rng, long, 50)), (None, text), (12, text), (12, text), (13, text), (13, "a b")]
     docs = documents(spark, rows).withColumns(dict.fromkeys(["id", "row", "size", "component_id"], F.lit("mine")))
     assert_rows(near_duplicate_groups(docs), brute_force(rows, 5, 0.8))

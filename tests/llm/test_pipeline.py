@@ -26,7 +26,9 @@ def test_every_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_pa
     passage = texts[2][100:600]
     texts |= {100: texts[0], 101: edited(rng, texts[1], 2), 102: f"{prose(rng, 100)} ({passage}) {prose(rng, 100)}"}
     texts |= {200: None, 201: "spam " * 80, 202: prose(rng, 200).upper().replace(" ", "!! ")}
-    docs = small_frame(spark, [(id, text, "en", "abc"[id % 3], text and len(text)) for id, text in texts.items()], SCHEMA)
+    docs = small_frame(
+        spark, [(id, text, "en", "abc"[id % 3], text and len(text)) for id, text in texts.items()], SCHEMA
+    )
     results = []
     for stage in STAGES.values():
         assert docs.dtypes == small_frame(spark, [], SCHEMA).dtypes
@@ -37,10 +39,12 @@ def test_every_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_pa
     assert sorted(row.doc_id for row in filtered) == [*range(60), 100, 101, 102]
     assert sorted(row.doc_id for row in distinct) == [*range(60), 102]
     texts[102] = texts[102].replace(passage, "")
-    assert sorted((row.doc_id, row.text, row.n_chars) for row in cut) == [(id, texts[id], len(texts[id])) for id in [*range(60), 102]]
+    expected = [(id, texts[id], len(texts[id])) for id in [*range(60), 102]]
+    assert sorted((row.doc_id, row.text, row.n_chars) for row in cut) == expected
     copies = Counter(row.doc_id for row in mixed)
     assert set(mixed) < set(cut) and set(copies.values()) == {1, 2}
-    assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * sum(len(row.text.split()) for row in cut), rel=0.03)
+    taken, available = (sum(len(row.text.split()) for row in rows) for rows in (mixed, cut))
+    assert taken == pytest.approx(1.5 * available, rel=0.03)
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     assert Counter(row.doc_id for row in encoded) == copies
     assert all(row.token_ids == library.encode(texts[row.doc_id]).ids for row in encoded)

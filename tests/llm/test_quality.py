@@ -28,7 +28,9 @@ def plain_statistics(text: str | None) -> dict[str, int]:
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    classes = {"n_symbols": "#*$%&|<>", "n_capitals": "A-Z", "n_digits": "0-9", "n_stops": ".,;:", "n_exclamations": "!?"}
+    classes = {
+        "n_symbols": "#*$%&|<>", "n_capitals": "A-Z", "n_digits": "0-9", "n_stops": ".,;:", "n_exclamations": "!?"
+    }
     return {
         "n_words": len(words),
         "n_distinct_words": len(set(words)),
@@ -44,7 +46,9 @@ def plain_statistics(text: str | None) -> dict[str, int]:
 
 def test_statistics_match_plain_python(spark):
     rng = random.Random(0)
-    pieces = ["a ", "a ", "b ", "a\n", "\n", "\r\n", "\t", "\x0b", "\x1c", "\xa0", "#", "É", "\U0001f600", "Q7!", ".", "\0"]
+    pieces = [
+        "a ", "a ", "b ", "a\n", "\n", "\r\n", "\t", "\x0b", "\x1c", "\xa0", "#", "É", "\U0001f600", "Q7!", ".", "\0"
+    ]
     texts = [None, "", "\n\n", "a b c d e", "a b c d e", "x " * 6, prose(rng, 150_000)]
     texts += ["".join(rng.choices(pieces[: rng.randint(2, 16)], k=rng.randint(0, 60))) for _ in range(500)]
     found = with_statistics(documents(spark, list(enumerate(texts))).withColumn("n_words", F.lit("mine")))
@@ -57,7 +61,9 @@ def test_robust_estimates_see_through_a_cluster_of_outliers_on_any_layout(spark)
     covariance = np.array([[400.0, 380, 0], [380, 400, 0], [0, 0, 100]])
     # The outliers lie within the range of each coordinate, and only break their correlation.
     points = np.vstack([rng.multivariate_normal([50, 0, 0], covariance, 3000), rng.normal([80, -30, 0], 2, (900, 3))])
-    rows = [(group, point.tolist()) for group, own in enumerate([points, np.ones((50, 3)), points[:1]]) for point in own]
+    rows = [
+        (group, point.tolist()) for group, own in enumerate([points, np.ones((50, 3)), points[:1]]) for point in own
+    ]
     vectors = small_frame(spark, rows, "group long, x array<double>")
     whole, spread = (sorted(robust_estimates(vectors, 3, chunk_rows=size).collect()) for size in (10_000, 200))
     assert [row.n_rows for row in whole] == [3900, 50, 1]
@@ -118,19 +124,22 @@ def test_the_classifier_is_accurate_on_held_out_labels_that_it_never_reads(spark
 
     labels.loc[labels.doc_id.isin(test.doc_id), "quality"] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
-    read_arrow(supplied_tables, "documents").select(["doc_id", "text"]).to_pandas().to_parquet(tmp_path / "documents.parquet")
+    texts = read_arrow(supplied_tables, "documents").select(["doc_id", "text"])
+    texts.to_pandas().to_parquet(tmp_path / "documents.parquet")
     assert_rows(quality_scores(spark, str(tmp_path)), result)
 
 
 def test_scores_are_posteriors_of_the_shrunk_normal_laws(spark, supplied_tables, tmp_path):
-    labelled = with_statistics(read_table(spark, supplied_tables, "documents")).join(read_table(spark, supplied_tables, "labels"), "doc_id")
+    docs, labels = (read_table(spark, supplied_tables, name) for name in ("documents", "labels"))
+    labelled = with_statistics(docs).join(labels, "doc_id")
     QualityClassifier.fit(labelled, "quality", pooling=0.25, shrinkage=0.5).save(spark, f"{tmp_path}/model.json")
     scored = QualityClassifier.load(spark, f"{tmp_path}/model.json").score(labelled, temperature=1)
     x, y, scores = map(np.array, zip(*scored.select(F.array(*discriminant._features()), "quality", "score").collect()))
     covariances = [np.cov(x[y == label].T, bias=True) for label in (0, 1)]
     pooled, densities = np.average(covariances, axis=0, weights=np.bincount(y)), []
     for label, own in enumerate(covariances):
-        shrunk, centred = 0.375 * own + 0.125 * pooled + np.diag(0.5 * np.diag(pooled) + 1e-6), x - x[y == label].mean(axis=0)
+        shrunk = 0.375 * own + 0.125 * pooled + np.diag(0.5 * np.diag(pooled) + 1e-6)
+        centred = x - x[y == label].mean(axis=0)
         distance = (centred @ np.linalg.inv(shrunk) * centred).sum(axis=1)
         densities.append(np.log((y == label).sum() + 1) - (distance + np.linalg.slogdet(shrunk)[1]) / 2)
     np.testing.assert_allclose(scores, np.exp(densities[1] - np.logaddexp(*densities)), atol=1e-7)

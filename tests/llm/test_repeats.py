@@ -109,7 +109,9 @@ def test_groups_hold_all_occurrences_and_cover_all_shared_windows(spark, small_b
 @given(st.sets(st.lists(st.sampled_from([0, 1, 255]), min_size=3, max_size=9).map(bytes), min_size=1, max_size=6))
 def test_maximal_repeats_match_their_definition(distinct):
     texts = sorted(distinct)
-    strings = Strings(np.array([list(text.ljust(9, b"\0")) for text in texts], np.uint8), np.array(list(map(len, texts))))
+    strings = Strings(
+        np.array([list(text.ljust(9, b"\0")) for text in texts], np.uint8), np.array(list(map(len, texts)))
+    )
     places = defaultdict(set)
     for row, text in enumerate(texts):
         for at in range(len(text)):
@@ -132,7 +134,11 @@ def test_maximal_repeats_match_their_definition(distinct):
 def test_the_query_matches_brute_force_and_scans_the_texts_once(spark, tiny_tables):
     rows = [(row["doc_id"], row["text"]) for row in read_arrow(tiny_tables, "documents").to_pylist()]
     expected = [
-        (id, len(kept) + (n := sum(end - start for start, end in spans)), n, len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            id, len(kept) + (
+                n := sum(end - start for start, end in spans)
+            ), n, len(spans), hashlib.sha256(kept).hexdigest()
+        )
         for id, kept, spans in brute_force(rows)
     ]
     result = repeat_removal(spark, tiny_tables)

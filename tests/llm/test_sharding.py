@@ -17,7 +17,9 @@ from tests.support import assert_rows, read_arrow
 
 def assert_gapless(rows):
     counts = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(s, slot) for s in sorted(counts) for slot in range(counts[s])]
+    assert sorted((row.shard, row.slot) for row in rows) == [
+        (s, slot) for s in sorted(counts) for slot in range(counts[s])
+    ]
 
 
 @pytest.mark.parametrize("seed", range(30))

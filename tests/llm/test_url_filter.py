@@ -36,7 +36,9 @@ def test_nested_rules_match_brute_force(spark):
         return "".join(rng.choices(["/", "/x", "y"], k=rng.randint(0, 3)))
 
     rules = [(host(), "/"[: rng.randint(0, 5)] + path(), rng.choice(["allow", "block"])) for _ in range(300)]
-    urls = [f"http://{rng.choice([host(), host(), 'b.a.a'])}{path()}{rng.choice(['', '?/x', '#y'])}" for _ in range(4000)]
+    urls = [
+        f"http://{rng.choice([host(), host(), 'b.a.a'])}{path()}{rng.choice(['', '?/x', '#y'])}" for _ in range(4000)
+    ]
     expected = [(id, url, *brute_force(url, rules, "block")) for id, url in enumerate(urls)]
     assert_rows(judged(spark, urls, rules, default="block"), expected)
 
