@@ -54,5 +54,6 @@ def smallest_reachable(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
 
 def sql_rows(statement: str, folder: str) -> list[tuple]:
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM read_parquet('{folder}/documents.parquet')")
+        for name in ("documents", "pages"):
+            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
         return database.sql(statement).fetchall()

@@ -32,8 +32,8 @@ LAYOUTS = {
     ),
     "obscure": (
         "<div class=qa><ul><li><a href=1>{noise}</a><li><a href=2>{noise}</a></ul></div><div class=qb><div class=qc>"
-        "<h1>{title}</h1>{body}<div class=qd>All our stories are free to read.</div></div><div class=qe>{comments}</div>"
-        "</div><div class=qf><p>" + "Terms and conditions apply. " * 80 + "</p></div>",
+        "<h1>{title}</h1>{body}<div class=qd>All our stories are free to read.</div></div>"
+        "<div class=qe>{comments}</div></div><div class=qf><p>" + "Terms and conditions apply. " * 80 + "</p></div>",
         "<div class=qg><b>reader</b><p>{}</p></div>",
     ),
     "bare": (

@@ -5,9 +5,11 @@ import re
 
 from pyspark.sql import functions as F
 
+from holdfast.jobs import equivalent_sql
 from holdfast.llm.queries import URL_RULES, url_verdicts
 from holdfast.llm.url_filter import judge_urls
 from holdfast.sources.inputs import small_frame
+from tests.llm.corpus import sql_rows
 from tests.support import assert_rows, read_arrow
 
 RULES = "host string, path string, verdict string"
@@ -67,7 +69,9 @@ def test_one_frequent_url_is_spread_over_the_tasks(large_table_session):
     assert max(row["count"] for row in sizes) < 2000
 
 
-def test_the_query_matches_brute_force(spark, supplied_tables):
+def test_the_query_matches_brute_force_and_its_statement(spark, supplied_tables):
     pages = read_arrow(supplied_tables, "pages").to_pylist()
     expected = [(page["page_id"], *brute_force(page["url"], URL_RULES)) for page in pages]
-    assert_rows(url_verdicts(spark, supplied_tables), expected)
+    result = url_verdicts(spark, supplied_tables)
+    assert_rows(result, expected)
+    assert_rows(result, sql_rows(equivalent_sql(url_verdicts), supplied_tables))
