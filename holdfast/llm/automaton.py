@@ -82,14 +82,17 @@ class TokenAutomaton:
 
         Every prefix has only one path too, so the search reaches each position at most once and takes linear time.
         """
-        path, pending = [], [(0, 0, _START)]
-        while True:
-            depth, position, state = pending.pop()
-            path[depth:] = [state]
-            if position == len(word):
-                return path[1:]
-            node = _START
-            while position < len(word) and (node := self._trie.get(node << 8 | word[position])) is not None:
+        path, pending, position = [_START], [], 0
+        step, missing, column, size = self._trie.get, self._missing, self._column, self._size
+        while position < len(word):
+            node, depth = _START, len(path)
+            while position < len(word) and (node := step(node << 8 | word[position])) is not None:
                 position += 1
-                if node < self._size and self._has_arc(state, node):
-                    pending.append((depth + 1, position, node))
+                if node < size:
+                    pending.append((depth, position, node))
+            # Take the longest label for which the state has an arc, going back a state when none is left.
+            depth, position, token = pending.pop()
+            while bisect_right(missing[path[depth - 1]], column[token]) & 1:
+                depth, position, token = pending.pop()
+            path[depth:] = [token]
+        return path[1:]

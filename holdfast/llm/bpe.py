@@ -19,7 +19,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # How byte-level vocabularies split a text into words, given the classes of letters and numbers.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
-# The letters and numbers added after Unicode 16.0. The tokenizers library does not know them and takes them for symbols.
+# The letters and numbers added after Unicode 16.0. The tokenizers library takes them for symbols.
 _RECENT = (
     "\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
     "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
@@ -63,11 +63,13 @@ class _Codec:
         _check_supported(definition)
         alphabet, model = _byte_alphabet(), definition["model"]
         self.added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        spelled = {name: name.translate(alphabet).encode("latin-1") for name in model["vocab"] if name not in self.added}
+        ordinary = [name for name in model["vocab"] if name not in self.added]
+        spelled = {name: name.translate(alphabet).encode("latin-1") for name in ordinary}
         vocabulary = {label: model["vocab"][name] for name, label in spelled.items()}
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.automaton = TokenAutomaton(vocabulary, [(spelled[left], spelled[right]) for left, right in pairs])
-        labels = {id: label for label, id in vocabulary.items()} | {id: name.encode() for name, id in self.added.items()}
+        labels = {id: label for label, id in vocabulary.items()}
+        labels |= {id: name.encode() for name, id in self.added.items()}
         # One more label, which is empty, stands for all unknown ids.
         self.labels = pa.array([labels.get(id, b"") for id in range(max(labels) + 2)], pa.large_binary())
         longest_first = sorted(self.added, key=len, reverse=True)
@@ -83,7 +85,7 @@ class _Codec:
             self.paths[word] = path
         return path
 
-    def encode(self, text: str) -> bytes:
+    def _encode_text(self, text: str) -> bytes:
         paths, known = [], self.paths.get
         for place, piece in enumerate(self.added_pattern.split(text)):
             if place % 2:
@@ -93,11 +95,15 @@ class _Codec:
                 paths += [known(word) or self._walk(word) for word in pattern.findall(piece, concurrent=False)]
         return b"".join(paths)
 
-    def decode(self, ids: Ragged) -> list[str]:
+    def encode(self, texts: pa.Array) -> pa.Array:
+        paths = [self._encode_text((data or b"").decode(errors="replace")) for data in texts.to_pylist()]
+        return pa.array(paths, pa.binary())
+
+    def decode(self, ids: Ragged) -> pa.Array:
         unknown = len(self.labels) - 1
         labels = Ragged.from_binary(self.labels.take(np.minimum(ids.values.view(np.uint32), unknown)))
         texts = Ragged(labels.values, labels.offsets[ids.offsets]).to_binary()
-        return [data.decode(errors="replace") for data in texts.to_pylist()]
+        return pa.array([data.decode(errors="replace") for data in texts.to_pylist()], pa.string())
 
 
 class Tokenizer:
@@ -124,8 +130,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary" if packed else "array<int>")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            paths = [codec.value.encode((data or b"").decode(errors="replace")) for data in texts.to_pylist()]
-            column = pa.array(paths, pa.binary())
+            column = codec.value.encode(texts)
             return column if packed else Ragged.from_binary(column, _ID).to_lists()
 
         return encode_texts(text.cast("binary"))
@@ -141,6 +146,18 @@ class Tokenizer:
                 sequences = Ragged(values.clip(-1, np.iinfo(_ID).max).astype(_ID), offsets)
             else:
                 sequences = Ragged.from_binary(column, _ID)
-            return pa.array(codec.value.decode(sequences), pa.string())
+            return codec.value.decode(sequences)
 
         return decode_ids(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A text's packed `ids` and what they are `decoded` to, from one Python worker per task in place of two."""
+        codec = self._codec
+
+        @F.arrow_udf("ids binary, decoded string")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            decoded = codec.value.decode(Ragged.from_binary(ids, _ID))
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return encode_and_decode(text.cast("binary"))

@@ -60,15 +60,12 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, *, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its token count and digests of its ids and of the decoded text."""
-    tokenizer = Tokenizer(spark, vocabulary)
-    # Without the generator, Spark would encode each text a second time for the decoder.
-    ids = F.explode_outer(F.array(tokenizer.encode(F.col("text"), packed=True)))
-    encoded = _texts(spark, data_dir).withColumn("ids", ids)
-    return encoded.select(
+    trip = Tokenizer(spark, vocabulary).round_trip(F.col("text"))
+    return _texts(spark, data_dir).select(
         "doc_id",
-        F.expr("octet_length(ids) div 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.octet_length(trip.ids) / 4).cast("long").alias("n_tokens"),
+        F.sha2(trip.ids, 256).alias("ids_sha256"),
+        F.sha2(trip.decoded, 256).alias("decoded_sha256"),
     )
 
 
