@@ -27,6 +27,27 @@ URL_RULES = (
     ("org", "/fr/", ALLOW),
 )
 
+# DuckDB's statement of the sizes and targets in `source_mixture`. The words per unit of weight are the most that any
+# number of sources, taken in the order in which they reach their limits, leaves for the others.
+SOURCE_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+), sources AS (
+    SELECT
+        source,
+        sum(size)::BIGINT AS words,
+        [3, 1, 2][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized
+    GROUP BY source
+), levels AS (
+    SELECT (2 * sum(words) OVER unfilled - 0.5 * sum(words) OVER ()) / sum(weight) OVER unfilled AS level
+    FROM sources
+    WINDOW unfilled AS (ORDER BY words / weight DESC)
+)
+SELECT doc_id, size, words AS source_size, least(2 * words, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -72,7 +93,7 @@ def token_digests(spark: SparkSession, data_dir: str, *, vocabulary: str | None
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from the labels of two thirds of the documents, and score all of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    measured = stored(with_statistics(_texts(spark, data_dir)).select("doc_id", held_out.alias("held_out"), *STATISTICS))
+    measured = stored(with_statistics(_texts(spark, data_dir)).drop("text")).withColumn("held_out", held_out)
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     classifier = QualityClassifier.fit(measured.where("NOT held_out").join(labels, "doc_id"), "quality")
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
