@@ -98,7 +98,8 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     that occur twice or more in the text, the first time included, and `n_doubled_words` those equal to the one before.
     """
     prepare_workers(docs.sparkSession)
-    measure = F.arrow_udf(_measure, ", ".join(f"{name} long" for name in STATISTICS))
+    # The mark keeps Spark from copying the function into a later filter, which would measure each text twice.
+    measure = F.arrow_udf(_measure, ", ".join(f"{name} long" for name in STATISTICS)).asNondeterministic()
     counts = unused_name(docs, "counts")
     measured = docs.withColumn(counts, measure(utf8(text)))
     return measured.withColumns({name: F.col(counts)[name] for name in STATISTICS}).drop(counts)

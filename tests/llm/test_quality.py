@@ -18,7 +18,7 @@ from holdfast.llm.robust import robust_estimates
 from holdfast.llm.statistics import STATISTICS, with_statistics
 from holdfast.sources.inputs import read_table, small_frame
 from tests.llm.corpus import documents, prose, words_of
-from tests.support import assert_rows, pairwise_auc, read_arrow
+from tests.support import assert_rows, pairwise_auc, physical_plan, read_arrow
 
 GROUPED = "doc_id long, text string, lang string, source string"
 
@@ -90,7 +90,9 @@ def test_each_group_has_its_own_idea_of_usual(spark, no_broadcasts):
     rows = [(id, *row) for id, row in enumerate(usual)] + [(None, *usual[0])] * 2
     docs = small_frame(spark, rows + [(-1, *row) for row in odd], GROUPED)
     extras = dict.fromkeys(["kept", "n_words", "row", "key_0", "a.b"], F.lit("mine"))
-    assert_rows(keep_quality_documents(docs.withColumns(extras)), [(*row, *["mine"] * 5) for row in rows])
+    kept = keep_quality_documents(docs.withColumns(extras))
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
+    assert_rows(kept, [(*row, *["mine"] * 5) for row in rows])
 
 
 def test_the_base_rules_at_their_limits_and_on_an_empty_table(spark):
