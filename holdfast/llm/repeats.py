@@ -9,7 +9,8 @@ One suffix array over a corpus would fit no machine, so it is built in parts tha
 4. Each block places the repeats at all their occurrences in its documents.
 
 Hashes only decide where bytes are sent; every match is made on the bytes. The texts are shuffled once, and that one
-shuffle is read in steps 1, 2 and 4.
+shuffle is read in steps 1, 2 and 4. A repeat that is longer than a segment is found as overlapping pieces. Removal
+needs no more than those; to list the repeats, `passages` puts them together.
 """
 
 from collections.abc import Callable
@@ -30,6 +31,7 @@ from holdfast.llm.arrays import Ragged, is_new, matches, offsets_of, scramble, s
 from holdfast.llm.census import Census
 from holdfast.llm.frames import utf8
 from holdfast.llm.packets import Channel, entry_type
+from holdfast.llm.passages import whole_repeats
 from holdfast.llm.suffix_array import Strings, build_suffix_array, maximal_repeats
 from holdfast.llm.workers import prepare_workers
 
@@ -201,6 +203,14 @@ def _search(
     return blocks().cogroup(packets.groupBy("node")).applyInArrow(place, schema)
 
 
+def _tightest(found: _Occurrences, window: int) -> _Occurrences:
+    """The shortest repeat around each window, which is the one that occurs wherever the window does."""
+    order = np.argsort(found.length, kind="stable")
+    around, position = spread(found.start[order], found.length[order].astype(np.int64) - window + 1)
+    chosen = order[np.unique(around[np.unique(position, return_index=True)[1]])]
+    return _Occurrences(*(field[chosen] for field in found))
+
+
 def repeat_groups(
     docs: DataFrame,
     min_length: int = MIN_LENGTH,
@@ -209,22 +219,28 @@ def repeat_groups(
     text: str = "text",
     hot_anchor: int = HOT_ANCHOR,
 ) -> DataFrame:
-    """Every occurrence of each maximal repeat of at least `min_length` UTF-8 bytes that more than one id has.
+    """The maximal repeats of at least `min_length` UTF-8 bytes that more than one id has, with all their occurrences.
+
+    Each such string of `min_length` bytes gives one repeat: the longest passage around it that all its occurrences
+    share, of whatever length. Repeats may nest, as when two copies of a text share one of its lines with a third text.
+    A passage that only strings together more frequent repeats is not listed again, so there is at most one row per byte
+    of the corpus.
 
-    Returns `repeat_id` (a hash of the repeat's bytes), `length`, `first_id` (the smallest id that has it), the id
-    column and the byte offset `start`. A repeat is maximal within its segments, which hold up to 1.5 times
-    `min_length`; a longer passage appears as a chain of overlapping repeats. That keeps the result linear in the
-    corpus, which unbounded maximal repeats are not. Where an anchor is in more than `hot_anchor` documents, the links
-    of the chain are single windows. Odd rows are treated as in `remove_repeats`.
+    Returns `repeat_id`, `length`, `first_id` (the smallest id that has the repeat), the id column and the byte offset
+    `start`. Rows with the same id and text are listed once, and other columns are ignored. `hot_anchor` and all other
+    odd rows are treated as in `remove_repeats`.
     """
-    schema = StructType.fromDDL("repeat_id long, length long, first_id long, id long, start long")
+    schema = StructType.fromDDL("piece long, length long, first_id long, id long, row long, start long")
 
-    def list_occurrences(block: _Block, found: _Occurrences) -> pa.Table:
-        ids, start = block.rows["id"].take(found.row), found.start - block.texts.offsets[found.row]
-        return pa.table([found.label, found.length, found.first_id, ids, start], schema.names)
+    def list_pieces(block: _Block, found: _Occurrences) -> pa.Table:
+        found = _tightest(found, min_length)
+        keys, start = block.rows.select(["id", "row"]).take(found.row), found.start - block.texts.offsets[found.row]
+        return pa.table([found.label, found.length, found.first_id, *keys.columns, start], schema.names)
 
     rows = docs.select(named(id).cast("long").alias("id"), utf8(text).alias("text"))
-    return _search(rows, min_length, hot_anchor, list_occurrences, schema, labelled=True).withColumnRenamed("id", id)
+    rows = rows.withColumn("row", F.xxhash64("id", "text"))
+    pieces = _search(rows, min_length, hot_anchor, list_pieces, schema, labelled=True)
+    return whole_repeats(pieces, rows.drop("id")).withColumnRenamed("id", id)
 
 
 def _widen_to_characters(texts: Ragged, row: np.ndarray, edge: np.ndarray, step: int) -> np.ndarray:

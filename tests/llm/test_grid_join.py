@@ -22,11 +22,8 @@ def brute_force(rows, threshold):
     linked = (vectors @ vectors.T / np.outer(norms, norms) >= threshold) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
     component = smallest_reachable(ids[np.argwhere(linked)].tolist())
-    return [
-        (
-            id, n, component.get(id, id), component.get(id, id) == id
-        ) for id, n in zip(ids.tolist(), linked.sum(1).tolist())
-    ]
+    counted = zip(ids.tolist(), linked.sum(1).tolist())
+    return [(id, n, component.get(id, id), component.get(id, id) == id) for id, n in counted]
 
 
 @pytest.mark.parametrize(("dimensions", "threshold", "sequence_vectors"), [(3, 0.997, 12), (24, 0.93, 600)])

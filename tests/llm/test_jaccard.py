@@ -65,11 +65,7 @@ def test_pairs_lose_no_link_between_different_texts(spark, small_blocks, no_broa
 
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(24)]
-    rows = [
-        (1, " ".join(words[:23])), (2, " ".join(words[:20])), (3, " ".join(words[5:])), (
-            4, " ".join(words[4:23]) + " x"
-        )
-    ]
+    rows = list(enumerate(map(" ".join, [words[:23], words[:20], words[5:], [*words[4:23], "x"]]), start=1))
     assert_rows(similar_pairs(documents(spark, rows), 4, 0.85), [(1, 2, 0.85)])
 
 

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 from datetime import datetime
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -105,6 +106,42 @@ def test_groups_hold_all_occurrences_and_cover_all_shared_windows(spark, small_b
     assert covered == {window for window, found in places.items() if len({id for id, _ in found}) > 1}
 
 
+def widest_passages(rows, window=50):
+    """For each window that two ids have: the length and places of the longest passage that all its places share."""
+    places = defaultdict(list)
+    for id, data in {(id, (text or "").encode()) for id, text in rows}:
+        for at in range(len(data) - window + 1):
+            places[data[at : at + window]].append((id, data, at))
+    passages = set()
+    for found in places.values():
+        if len({id for id, _, _ in found}) > 1:
+            before = len(commonprefix([data[:at][::-1] for _, data, at in found]))
+            after = len(commonprefix([data[at:] for _, data, at in found]))
+            passages.add((before + after, *sorted([(id, at - before) for id, _, at in found], key=repr)))
+    return sorted(passages, key=repr)
+
+
+def listed_passages(result):
+    groups = defaultdict(list)
+    for row in result.collect():
+        groups[row.repeat_id, row.length].append((row.doc_id, row.start))
+    return sorted([(length, *sorted(found, key=repr)) for (_, length), found in groups.items()], key=repr)
+
+
+@pytest.mark.parametrize("hot_anchor", [3, 1000])
+def test_groups_are_as_long_as_their_occurrences_agree(spark, no_broadcasts, hot_anchor):
+    rows = sharing_passages(4)
+    rows += [rows[0], (rows[1][0], rows[2][1]), (None, rows[3][1]), (600, None), (601, "")]
+    assert listed_passages(repeat_groups(documents(spark, rows), hot_anchor=hot_anchor)) == widest_passages(rows)
+
+
+def test_a_copied_text_is_one_repeat_though_a_third_text_quotes_it(spark):
+    text = "".join(random.Random(5).choices("abcdefgh ", k=9000))
+    rows = [(1, text), (2, f"<{text}>"), (3, f"[{text[200:8000]}]")]
+    docs = documents(spark, rows).withColumns(dict.fromkeys(["row", "start", "pattern"], F.lit("mine")))
+    assert listed_passages(repeat_groups(docs)) == [(7800, (1, 200), (2, 201), (3, 1)), (9000, (1, 0), (2, 1))]
+
+
 @settings(deadline=None, max_examples=200, database=None)
 @given(st.sets(st.lists(st.sampled_from([0, 1, 255]), min_size=3, max_size=9).map(bytes), min_size=1, max_size=6))
 def test_maximal_repeats_match_their_definition(distinct):
@@ -133,14 +170,10 @@ def test_maximal_repeats_match_their_definition(distinct):
 
 def test_the_query_matches_brute_force_and_scans_the_texts_once(spark, tiny_tables):
     rows = [(row["doc_id"], row["text"]) for row in read_arrow(tiny_tables, "documents").to_pylist()]
-    expected = [
-        (
-            id, len(kept) + (
-                n := sum(end - start for start, end in spans)
-            ), n, len(spans), hashlib.sha256(kept).hexdigest()
-        )
-        for id, kept, spans in brute_force(rows)
-    ]
+    expected = []
+    for id, kept, spans in brute_force(rows):
+        n_removed = sum(end - start for start, end in spans)
+        expected.append((id, len(kept) + n_removed, n_removed, len(spans), hashlib.sha256(kept).hexdigest()))
     result = repeat_removal(spark, tiny_tables)
     assert_rows(result, expected)
     assert physical_plan(result).split("Initial Plan")[0].count("FileScan") == 1
