@@ -10,6 +10,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -44,11 +45,11 @@ def _stream_updates(spark: SparkSession, data_dir: str, files_per_batch: int) ->
 def _once_each(updates: DataFrame) -> DataFrame:
     """Spark's stream deduplication shuffles every copy to one task, so each task first drops those that it can see."""
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["update_id"], return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), np.arange(len(ids)))
 
-    return updates.mapInArrow(first_copies, updates.schema).dropDuplicates(["update_id"])
+    return updates.where(is_first_in_batch.asNondeterministic()("update_id")).dropDuplicates(["update_id"])
 
 
 def stream_gold_customers(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.jobs import all_jobs, equivalent_sql
 from holdfast.schema import UPDATE_SCHEMA
 from holdfast.streaming import landing, runner
-from holdfast.streaming.updates import customer_moves
+from holdfast.streaming.updates import customer_moves, stream_gold_customers
 from tests.support import assert_matches_sql, read_arrow, write_csv_files
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -54,6 +54,15 @@ def test_csv_files_on_disk_stream_into_bronze(spark, spoiled_tables, workspace,
         assert Path(folder, row.file_name).read_text(encoding="utf-8").split("\n")[row.line_no - 1] == row.line
 
 
+def test_large_update_ids_stay_apart_beside_a_null_one(spark, tiny_tables, workspace, tmp_path):
+    ids = [2**60, 2**60 + 1, None, 2**60, None]
+    rows = read_arrow(tiny_tables, "customer_updates").take([0] * len(ids))
+    rows = rows.set_column(rows.column_names.index("update_id"), "update_id", [ids])
+    pq.write_table(rows, tmp_path / "customer_updates.parquet")
+    changes = stream_gold_customers(spark, str(tmp_path), output_dir=workspace.root)
+    assert [row.update_id for row in changes.orderBy("update_id").collect()] == [None, 2**60, 2**60 + 1]
+
+
 def test_one_changed_customer_gives_two_moves_however_many_are_held(spark, tiny_tables, workspace, tmp_path):
     arrivals, batches = tmp_path / "customer_updates.parquet", []
     records = spark.read.parquet(f"{tiny_tables}/customer_updates.parquet").where("customer_id IS NOT NULL")
