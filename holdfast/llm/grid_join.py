@@ -29,7 +29,9 @@ from holdfast.sources.scratch import stored
 
 THRESHOLD = 0.93
 GRID_AXES = 8
-SEQUENCE_VECTORS = 4096
+# A vector is shuffled once for each sequence near its own, so sequences are as long as a task's memory allows.
+SEQUENCE_VECTORS = 1 << 15
+SEQUENCE_COORDINATES = 1 << 21
 
 _LEAF_VECTORS = 256
 _FAN_OUT = 8
@@ -42,10 +44,10 @@ Interval = tuple[int, int]
 
 
 def _unit_rows(column: ArrowColumn, width: int) -> np.ndarray:
-    """Non-zero vectors scaled to length 1, then cut or padded to `width` coordinates."""
+    """Non-zero vectors scaled to length 1 in double precision, then cut or padded to `width` coordinates."""
     vectors = Ragged.from_lists(column)
     row, starts = vectors.owners, vectors.offsets[:-1]
-    values = vectors.values / np.maximum.reduceat(np.abs(vectors.values), starts)[row]
+    values = vectors.values.astype(np.float64) / np.maximum.reduceat(np.abs(vectors.values), starts)[row]
     values /= np.sqrt(np.add.reduceat(values * values, starts))[row]
     matrix = np.zeros((len(column), width))
     matrix[np.arange(width) < vectors.lengths[:, None]] = values[np.arange(len(row)) - starts[row] < width]
@@ -115,7 +117,8 @@ def close_leaves(points: np.ndarray, one: Interval, other: Interval, epsilon: fl
 def _join_sequences(rows: pa.Table, threshold: float, epsilon: float) -> Iterator[tuple]:
     """Each vector's links in one sequence or between two, as a count, and a forest that connects as they do."""
     rows = rows.sort_by("position")
-    vectors, n = _unit_rows(rows["vector"], len(rows["vector"][0])), len(rows)
+    n, width = len(rows), len(rows["vector"][0])
+    vectors = np.vstack([_unit_rows(batch["vector"], width) for batch in rows.to_batches(_LEAF_VECTORS)])
     nodes, ids, copies, sequence = (rows[name].to_numpy() for name in ("node", "id", "copies", "sequence"))
     second = int(np.searchsorted(sequence, sequence[-1]))
     n_links, forest = np.zeros(n, np.int64), Forest(n)
@@ -137,7 +140,8 @@ def _find_links(nodes: DataFrame, threshold: float, sequence_vectors: int) -> Da
         return nodes.sparkSession.createDataFrame([], _FOUND)
     epsilon = math.sqrt(2 - 2 * threshold + _ROUNDING_ROOM)
     ordered, axes = _in_grid_order(nodes.drop("digest"), longest, epsilon)
-    ordered = stored(ordered.withColumn("sequence", F.expr(f"(position - 1) div {sequence_vectors}")).drop("cell"))
+    length = f"least({sequence_vectors}, ceil({SEQUENCE_COORDINATES} / size(vector)))"
+    ordered = stored(ordered.withColumn("sequence", F.expr(f"(position - 1) div {length}")).drop("cell"))
     extent = elementwise(F.min, "point", axes).alias("low"), elementwise(F.max, "point", axes).alias("high")
     pairs = _close_sequences(stored(ordered.groupBy("group", "sequence").agg(*extent)), axes, epsilon)
     tasks = stored(pairs.withColumn("task", F.monotonically_increasing_id()))
@@ -169,7 +173,10 @@ def near_duplicate_vectors(
         raise ValueError("A cosine threshold lies between -1 and 1")
     prepare_workers(embeddings.sparkSession)
     label = named(within) if within else F.lit(0)
-    rows = embeddings.select(named(id).cast("long"), named(vector).cast("array<double>"), label)
+    # Single-precision vectors are widened only inside tasks, which loses nothing and keeps the shuffles small.
+    ((_, kind),) = embeddings.select(named(vector)).dtypes
+    numbers = named(vector) if kind == "array<float>" else named(vector).cast("array<double>")
+    rows = embeddings.select(named(id).cast("long"), numbers, label)
     rows = rows.toDF("id", "vector", "label").withColumn("group", F.to_json(F.struct("label", F.size("vector"))))
     is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     usable = F.isnotnull("id") & F.isnotnull("label") & is_finite & F.exists("vector", lambda x: x != 0)

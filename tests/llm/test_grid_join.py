@@ -38,6 +38,18 @@ def test_links_and_groups_match_all_pairs(spark, dimensions, threshold, sequence
     assert_rows(found, brute_force(rows, threshold))
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark, monkeypatch):
+    monkeypatch.setattr(grid_join, "SEQUENCE_COORDINATES", 64)
+    # Seen from the first vector, all others are so near the threshold that single precision would misjudge some.
+    edge = np.outer(np.linspace(1, 2, 100), [0.93, math.sqrt(1 - 0.93**2)]).astype(np.float32)
+    rows = [(id, vector, 1) for id, vector in enumerate([[1.0, 0.0], *edge.tolist()])]
+    expected = brute_force(rows, 0.93)
+    assert 20 < expected[0][1] < 80
+    broken = [(-1, [math.inf, 1.0], 1), (-2, [NAN, 1.0], 1), (-3, [0.0, 0.0], 1), (-4, [1.0, None], 1)]
+    table = small_frame(spark, rows + broken, SCHEMA.replace("double", "float"))
+    assert_rows(near_duplicate_vectors(table), expected + [(id, 0, id, True) for id, _, _ in broken])
+
+
 def test_distant_intervals_are_skipped_in_tasks_and_between_them(spark):
     line = np.linspace(0, 32, 8192)[:, None]
     assert len(list(close_leaves(line, (0, 8192), (0, 8192), 0.5))) == 32 + 31
