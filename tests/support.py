@@ -50,10 +50,10 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence] | DataFrame) ->
         assert all(_is_same(a, b) for a, b in zip(row, other, strict=True)), f"{row} in place of {other}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str, tables: Sequence[str] = TABLES) -> None:
     """The same columns, types and rows as DuckDB gets from the statement over the folder's tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             database.execute(f"CREATE TABLE {name} AS FROM read_parquet('{folder}/{name}.parquet')")
         result = database.sql(sql)
         kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
