@@ -1,9 +1,10 @@
 """Choosing the text slots of a page that hold its article, from what its site's wrapper knows about each."""
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 
 from holdfast.llm.markup import FURNITURE_TAGS, HEADINGS
-from holdfast.llm.wrappers import GROUP, TEXT, WITNESSES, Term, match
+from holdfast.llm.wrappers import GROUP, HEADLINE_MARK, TEXT, WITNESSES, Term, match
 
 _LANDMARKS = frozenset({"article", "main"})
 _PARAGRAPHS = frozenset({TEXT, "p", "pre", "blockquote"})
@@ -11,6 +12,9 @@ _MENU_LINK_SHARE = 0.6
 _TEMPLATE_PAGE_SHARE = 0.1
 _OWN_PROSE_SHARE = 0.2
 _HEADLINE_BONUS = 3
+_LONGEST_BYLINE = 40
+_SHORTEST_BODY = 300
+_ARTICLE_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header")
 
 
 @dataclass(slots=True)
@@ -27,9 +31,25 @@ class _Region:
     def is_prose(self) -> bool:
         if self.term.name == GROUP:
             return any(part.is_prose for part in self.parts)
-        is_section = self.term.label == "section" and self.names.isdisjoint(_LANDMARKS)
+        is_section = self.term.label.rstrip(HEADLINE_MARK) == "section" and self.names.isdisjoint(_LANDMARKS)
         return self.term.name in _PARAGRAPHS or is_section or (self.repeats and self.names == {"div", TEXT})
 
+    @property
+    def is_titled_body(self) -> bool:
+        """Whether it has a headline and a run of paragraphs, and not only the few lines that introduce an article."""
+        runs = [found.weight for found in self.find(frozenset({"p"})) if found.repeats]
+        return "h1" in self.names and sum(runs) >= _SHORTEST_BODY
+
+    @property
+    def is_thread(self) -> bool:
+        """Whether it holds only entries such as comments: articles of their own, or repeated boxes with a byline."""
+        if "h1" in self.names:
+            return False
+        if self.term.name == "article" or (self.term.name == "div" and self.repeats and _has_byline(self.term)):
+            return True
+        entries = [part for part in self.parts if part.term.name not in HEADINGS]
+        return bool(entries) and all(part.is_thread for part in entries)
+
     def texts(self) -> list[tuple[int, str]]:
         return self.term.texts + [text for part in self.parts for text in part.texts()]
 
@@ -37,6 +57,13 @@ class _Region:
         return [self] if self.term.name in names else [found for part in self.parts for found in part.find(names)]
 
 
+def _has_byline(box: Term) -> bool:
+    """Whether a short text that is no heading stands before the box's other content."""
+    opening = list(box.children[0].walk())
+    is_short = sum(term.chars for term in opening) <= _LONGEST_BYLINE * box.occurrences
+    return len(box.children) > 1 and is_short and HEADINGS.isdisjoint(term.name for term in opening)
+
+
 class _Reader:
     def __init__(self, page: Term, wrapper: Term):
         self.known, self.site_pages = dict(match(wrapper, page)), wrapper.pages
@@ -70,8 +97,10 @@ class _Reader:
             return _Region(term, [], self._usual_chars(term), {TEXT})
 
         is_furniture = self._is_furniture(term)
-        if is_furniture and not (in_article and "header" in term.label):
-            return None
+        if is_furniture:
+            is_own = in_article or parent.startswith("main") or _ARTICLE_HEADER.search(term.label)
+            if not (is_own and "header" in term.label):
+                return None
         inside, label = in_article or term.name == "article", parent if term.name == GROUP else term.label
         parts = [part for child in term.children if (part := self.region(child, label, inside))]
         if is_furniture:
@@ -96,12 +125,22 @@ def _narrower(region: _Region) -> _Region | None:
             return None
     boxes = [part for part in region.parts if not part.is_prose and part.term.name not in HEADINGS]
     marked = [part for part in boxes if any(not found.repeats for found in part.find(_LANDMARKS))]
-    best = max(marked or boxes, key=lambda part: part.weight * _HEADLINE_BONUS ** ("h1" in part.names), default=None)
+    likeliest = marked or [part for part in boxes if part.is_titled_body] or boxes
+    best = max(likeliest, key=lambda part: part.weight * _HEADLINE_BONUS ** ("h1" in part.names), default=None)
     if marked or (best and not best.repeats and prose <= _OWN_PROSE_SHARE * region.weight):
         return best
     return None
 
 
+def _without_threads(region: _Region) -> _Region:
+    """Leave out the comments and teasers after an article, unless hardly more than its headline would be left."""
+    parts = list(region.parts)
+    while parts and parts[-1].is_thread:
+        parts.pop()
+    body = sum(part.weight for part in parts) - sum(found.weight for found in region.find(frozenset({"h1"})))
+    return replace(region, parts=parts) if body > _OWN_PROSE_SHARE * region.weight else region
+
+
 def main_text(page: Term, wrapper: Term) -> str:
     """The blocks of the narrowest element that holds the article, with the nearest headline if it has none."""
     region, headlines = _Reader(page, wrapper).region(page), []
@@ -111,4 +150,4 @@ def main_text(page: Term, wrapper: Term) -> str:
         if "h1" in region.names and "h1" not in narrower.names:
             headlines = region.find(frozenset({"h1"}))[-1].texts()
         region = narrower
-    return "\n\n".join(text for _, text in sorted(headlines + region.texts()))
+    return "\n\n".join(text for _, text in sorted(headlines + _without_threads(region).texts()))

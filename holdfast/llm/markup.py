@@ -4,6 +4,7 @@ import html
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 # Elements that start a new block of text. All others are inline.
@@ -15,9 +16,12 @@ _BLOCKS = HEADINGS | frozenset(
 # Tags that end a run of text but give no structure, as pages leave them out at will.
 _BREAKS = frozenset("body head hr html tbody tfoot thead".split())
 _VOID = frozenset("area base br col embed img input link meta param source track wbr".split())
+# The element that is implied around a heading such as "Comments" and what stands under it, by the heading's rank.
+_APPENDICES = {heading: f"under {heading}" for heading in HEADINGS - {"h1"}}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS, HEADINGS)
+_ENDS = {name: ended.union(_APPENDICES.values()) for name, ended in (_ENDS | {"tr": {"td", "th", "tr"}}).items()}
+_ENDS |= {name: HEADINGS | {_APPENDICES[rank] for rank in _APPENDICES if rank >= name} for name in HEADINGS}
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(
@@ -30,6 +34,17 @@ _FURNITURE_WORDS = frozenset(
     "pager pagination popup promo recommended related replies reply respond search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Names such as `has-sidebar` or `tag-social` tell what an element has or is about, and not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+# Headings, in English, German, French and Spanish, of reader comments and of pointers to other articles.
+_APPENDIX_HEADING = re.compile(
+    r"""[\W\d]*+
+    (?: (?:(?:readers?|user)\ )? (?:comments?|replies) | leave\ a\ (?:comment|reply)
+      | kommentare? | commentaires? | comentarios?
+      | related (?:\ (?:articles|links|posts|stories))? | you\ (?:may|might)\ also\ like
+    ) [\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 _DEEPEST = 100
 _LONGEST_LABEL = 80
@@ -42,6 +57,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
 
@@ -60,13 +76,16 @@ class Text(NamedTuple):
 
 END = None
 
+_APPENDIX = Tag("div", "appendix!", True)
+
 
 @lru_cache(4096)
 def _read_tag(name: str, attributes: str) -> Tag:
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", attributes).lower())}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    suspect = name == "form" or bool(hidden) or not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
+    words = re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", names))
+    suspect = name == "form" or bool(hidden) or not _FURNITURE_WORDS.isdisjoint(words)
     label = ".".join([name, *re.sub(r"\d", "", names).split()[:1]])[:_LONGEST_LABEL] + "!" * suspect
     return Tag("main" if values.get("role") == "main" else name, label, suspect)
 
@@ -100,10 +119,11 @@ def tokens(page: str) -> Iterator[Tag | Text | None]:
     """Start tags, texts, and an `END` for every start tag.
 
     Scripts, styles, comments and inline markup are gone, character references are decoded, and white space within a
-    text is one space. Elements nested deeper than 100 still end a run of text but are not reported.
+    text is one space. Elements nested deeper than 100 still end a run of text but are not reported. A heading such as
+    "3 comments" opens an element of its own, which ends with its parent or at the next heading that ranks as high.
     """
     open_names: list[str] = []
-    for token in _flat_tokens(page):
+    for token, following in pairwise(chain(_flat_tokens(page), [None])):
         if isinstance(token, Text):
             yield token
             continue
@@ -118,6 +138,9 @@ def tokens(page: str) -> Iterator[Tag | Text | None]:
             open_names.pop()
             yield END
         if len(open_names) < _DEEPEST:
+            if name in _APPENDICES and isinstance(following, Text) and _APPENDIX_HEADING.fullmatch(following.content):
+                open_names.append(_APPENDICES[name])
+                yield _APPENDIX
             open_names.append(name)
             yield _read_tag(name, attributes)
     yield from [END] * len(open_names)

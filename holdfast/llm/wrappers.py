@@ -4,6 +4,9 @@ A wrapper is a sequence of terms. A term is an element around such a sequence, a
 optional or repeated; there is no "either-or". The first page is the first wrapper, and each further page is aligned
 with it. Texts that differ turn a constant into a slot. Tags that differ become a repetition if they repeat the term
 beside them, and are optional otherwise. Two wrappers align like two pages, so a site can be learned in parts.
+
+The elements around a headline are marked in their labels. So they align with each other, and are never taken for a
+repetition of the teasers, table rows or nameless boxes beside them.
 """
 
 import heapq
@@ -18,6 +21,7 @@ import xxhash
 from holdfast.llm import markup
 
 TEXT, GROUP, PAGE = "#text", "#group", "#page"
+HEADLINE_MARK = "^"
 WITNESSES = 3
 
 # Elements whose neighbours of the same label are more of the same, and not other parts of the layout.
@@ -150,7 +154,7 @@ def generalise(ours: Term, theirs: Term) -> Term:
 
 
 def _repeats(one: Term, other: Term) -> bool:
-    is_record = one.label != one.name and _labels(one.children) == _labels(other.children)
+    is_record = one.label.rstrip(HEADLINE_MARK) != one.name and _labels(one.children) == _labels(other.children)
     return one.label == other.label and (one.name in _SERIAL or is_record)
 
 
@@ -182,6 +186,8 @@ def page_wrapper(page: bytes, keep_texts: bool = False) -> Term:
     for number, token in enumerate(markup.tokens(page.decode("utf-8-sig", errors="replace"))):
         if token is markup.END:
             element = stack.pop()
+            if any(child.name == "h1" or child.label.endswith(HEADLINE_MARK) for child in element.children):
+                element.label += HEADLINE_MARK
             if element.children:
                 element.children = _fold_squares(element.children)
                 stack[-1].children.append(element)

@@ -42,6 +42,28 @@ LAYOUTS = {
         "",
     ),
     "one_form": ("<form><div class=menu>{noise}</div><div><h1>{title}</h1>{body}</div></form>", ""),
+    "camel_case": (
+        "<div id=topNav>{noise}</div><div id=mainContent><h1>{title}</h1>{body}<div class=adSlot>{noise}</div>"
+        "<div class=userComments>{comments}</div></div><div id=pageFooter>{noise}</div>",
+        "<div><p>{}</p></div>",
+    ),
+    "blog": (
+        "<article class='post category-social tag-search'><header><h1>{title}</h1></header><div>{body}</div></article>"
+        "<div id=comments>{comments}</div>",
+        "<article><p>{}</p></article>",
+    ),
+    "no_h1": ("<div class=has-sidebar><div><h2>{title}</h2>{body}</div><div class=sidebar>{noise}</div></div>", ""),
+    "post_header": ("<div><div class=post-header><h1>{title}</h1>{noise}</div><div>{body}</div></div>", ""),
+    "main_header": ("<header><h1>{noise}</h1></header><main><header><h1>{title}</h1></header>{body}</main>", ""),
+    "nested_comments": ("<article><h1>{title}</h1>{body}<section>{comments}</section>", "<article><p>{}</article>"),
+    "nested_body": ("<article><h1>{title}</h1><article>{body}</article></article>", ""),
+    "signed_comments": (
+        "<div class=xa><h1>{title}</h1>{body}<div class=xb><h3>What readers say</h3>{comments}</div></div>",
+        "<div class=xc><div class=xd>reader</div><p>{}</p></div>",
+    ),
+    "flat_comments": ("<div><h1>{title}</h1>{body}<h3>12 Comments</h3>{comments}</div>", "<h4>reader</h4><p>{}"),
+    "teasers": ("<main><article><h1>{title}</h1>{body}</article>{comments}</main>", "<article><p>{}</p></article>"),
+    "rows": ("<table><tr><td>{noise}<tr><td><h1>{title}</h1>{body}</td><tr><td>{comments}</table>", "<p>{}</p>"),
 }
 
 
@@ -94,6 +116,22 @@ def test_markup_is_read_as_a_browser_would(page, text):
     assert alone(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        ("<h1>t</h1><p>a<h2>Related links</h2><p>x<h3>y</h3><h2>b</h2><p>c", "t|a|b|c"),
+        ("<h1>Comments</h1><p>a<h2>Comments on the draft</h2><p>b", "Comments|a|Comments on the draft|b"),
+        ("<table><tr><td><h3>Kommentare (2)</h3><p>x<td><p>a", "a"),
+        ("<article><h1>t</h1><p>aaa" + "<div class=part><h2>b</h2><p>c</div>" * 2, "t|aaa|b|c|b|c"),
+        ("<article><h1>t</h1><p>a<article><p>quoted</article><p>b", "t|a|quoted|b"),
+        ("<div class=a><h1>t</h1><p>by<p>on</div><div class=b><p>" + "long" * 50, "t|" + "long" * 50),
+    ],
+    ids=range(6),
+)
+def test_what_only_resembles_comments_or_an_article_costs_no_text(page, blocks):
+    assert alone(page).split("\n\n") == blocks.split("|")
+
+
 def test_articles_are_found_in_every_layout(spark, no_broadcasts):
     rng = random.Random(0)
     sites = [(layout, layout) for layout in LAYOUTS] + [
