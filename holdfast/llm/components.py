@@ -17,6 +17,7 @@ class Forest:
 
     def __init__(self, rows: int):
         self.tree = np.arange(rows)
+        self._members = {row: [row] for row in range(rows)}
 
     def apart(self, row: int, others: np.ndarray) -> np.ndarray:
         return others[self.tree[others] != self.tree[row]]
@@ -24,8 +25,11 @@ class Forest:
     def connect(self, row: int, others: np.ndarray) -> np.ndarray:
         """Join the row with others that are apart from it, and return the places of those whose link was needed."""
         joined, needed = np.unique(self.tree[others], return_index=True)
-        if len(joined):
-            self.tree[np.isin(self.tree, joined)] = self.tree[row]
+        # The largest tree keeps its number, so a row is renumbered only when its tree at least doubles.
+        *smaller, largest = sorted([self.tree[row], *joined], key=lambda tree: len(self._members[tree]))
+        moved = [member for tree in smaller for member in self._members.pop(tree)]
+        self.tree[moved] = largest
+        self._members[largest] += moved
         return needed
 
 

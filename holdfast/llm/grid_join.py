@@ -4,6 +4,7 @@ Unit vectors with a cosine of at least `t` are at most `epsilon = sqrt(2 - 2t)`
 the leading principal axes. Vectors are sorted by their cell in a grid of that width over those axes. Two intervals of
 this order are joined by splitting them and joining the pieces, unless their bounding boxes are more than epsilon apart.
 The upper levels of that recursion are Spark joins of boxes; a task takes over at two sequences of bounded size.
+At the bottom, short sketches on the same axes bound each cosine from above, and only what passes is computed in full.
 
 The join is exact. How much it skips depends on the data: vectors that fill all dimensions evenly have no distant
 intervals, and the work then grows with the square of a group.
@@ -37,7 +38,10 @@ _LEAF_VECTORS = 256
 _FAN_OUT = 8
 # The axes are sought among this many leading coordinates. Any orthonormal axes give the same links.
 _AXIS_COORDINATES = 512
+_FEWEST_SKETCH_AXES = 31
 _ROUNDING_ROOM = 1e-9
+# More than single precision can lose in the product of two sketches, which have length 1 and at most 129 numbers.
+_SKETCH_ROOM = 1e-4
 _FOUND = "node long, n_links long, a long, b long"
 
 Interval = tuple[int, int]
@@ -54,19 +58,33 @@ def _unit_rows(column: ArrowColumn, width: int) -> np.ndarray:
     return matrix
 
 
-def _in_grid_order(nodes: DataFrame, longest: int, epsilon: float) -> tuple[DataFrame, int]:
-    """Add each vector's `point` on the leading axes and its `position` in its group, and tell the number of axes."""
+def _principal_axes(nodes: DataFrame, longest: int) -> np.ndarray:
+    """The leading quarter of the axes, or more of short vectors, as columns in order of falling variance."""
     width = min(longest, _AXIS_COORDINATES)
     (moments,) = total_moments(nodes.select("vector"), lambda batch: [_unit_rows(batch["vector"], width)], 1, width)
-    axes = np.linalg.eigh(mean_and_covariance(moments)[1]).eigenvectors[:, ::-1][:, :GRID_AXES]
+    axes = np.linalg.eigh(mean_and_covariance(moments)[1]).eigenvectors[:, ::-1]
+    return np.ascontiguousarray(axes[:, : max(_FEWEST_SKETCH_AXES, width // 4)])
+
+
+def sketches_of(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Each unit vector's coordinates on orthonormal axes, followed by the length of the part that they leave out.
+
+    The product of two sketches takes the parts left out to be parallel, so it is never below the vectors' cosine.
+    """
+    points = vectors[:, : len(axes)] @ axes[: vectors.shape[1]]
+    return np.column_stack([points, np.sqrt(np.maximum(1 - np.square(points).sum(axis=1), 0))])
+
+
+def _in_grid_order(nodes: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
+    """Add each vector's `point` on the axes and its `position` in its group."""
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
-        return as_lists(_unit_rows(vectors, width) @ axes)
+        return as_lists(_unit_rows(vectors, len(axes)) @ axes)
 
     cell = F.transform("point", lambda coordinate: F.floor(coordinate / epsilon))
     placed = nodes.withColumn("point", project("vector")).withColumn("cell", cell)
-    return with_position(placed, ["cell", "node"], ["group"]), axes.shape[1]
+    return with_position(placed, ["cell", "node"], ["group"])
 
 
 def _close_sequences(boxes: DataFrame, axes: int, epsilon: float) -> DataFrame:
@@ -114,22 +132,29 @@ def close_leaves(points: np.ndarray, one: Interval, other: Interval, epsilon: fl
     return join(one, other)
 
 
-def _join_sequences(rows: pa.Table, threshold: float, epsilon: float) -> Iterator[tuple]:
+def _join_sequences(rows: pa.Table, axes: np.ndarray, threshold: float, epsilon: float) -> Iterator[tuple]:
     """Each vector's links in one sequence or between two, as a count, and a forest that connects as they do."""
     rows = rows.sort_by("position")
     n, width = len(rows), len(rows["vector"][0])
     vectors = np.vstack([_unit_rows(batch["vector"], width) for batch in rows.to_batches(_LEAF_VECTORS)])
+    sketches = sketches_of(vectors, axes)
+    rough = sketches.astype(np.float32)
     nodes, ids, copies, sequence = (rows[name].to_numpy() for name in ("node", "id", "copies", "sequence"))
     second = int(np.searchsorted(sequence, sequence[-1]))
     n_links, forest = np.zeros(n, np.int64), Forest(n)
-    for a, b in close_leaves(as_matrix(rows["point"]), (0, second or n), (second, n), epsilon):
-        linked = vectors[a] @ vectors[b].T >= threshold
-        linked = np.triu(linked, 1) if a == b else linked
-        hit = np.flatnonzero(linked.any(axis=1))
-        n_links[hit + a.start] += linked[hit] @ copies[b]
-        n_links[b] += copies[hit + a.start] @ linked[hit]
-        for row in hit[(linked[hit] & (forest.tree[hit + a.start, None] != forest.tree[b])).any(axis=1)] + a.start:
-            partners = forest.apart(row, np.flatnonzero(linked[row - a.start]) + b.start)
+    for a, b in close_leaves(sketches[:, :GRID_AXES], (0, second or n), (second, n), epsilon):
+        bounds = rough[a] @ rough[b].T
+        if bounds.max() < threshold - _SKETCH_ROOM:
+            continue
+        hopeful = np.flatnonzero(bounds.max(axis=1) >= threshold - _SKETCH_ROOM) + a.start
+        linked = vectors[hopeful] @ vectors[b].T >= threshold
+        if a == b:
+            linked &= hopeful[:, None] < np.arange(b.start, b.stop)
+        n_links[hopeful] += linked @ copies[b]
+        n_links[b] += copies[hopeful] @ linked
+        joins_trees = (linked & (forest.tree[hopeful, None] != forest.tree[b])).any(axis=1)
+        for row, own in zip(hopeful[joins_trees], linked[joins_trees]):
+            partners = forest.apart(row, np.flatnonzero(own) + b.start)
             yield from ((None, None, ids[row], ids[other]) for other in partners[forest.connect(row, partners)])
     yield from ((nodes[row], n_links[row], None, None) for row in np.flatnonzero(n_links))
 
@@ -138,16 +163,17 @@ def _find_links(nodes: DataFrame, threshold: float, sequence_vectors: int) -> Da
     longest = nodes.agg(F.max(F.size("vector"))).first()[0]
     if longest is None:
         return nodes.sparkSession.createDataFrame([], _FOUND)
-    epsilon = math.sqrt(2 - 2 * threshold + _ROUNDING_ROOM)
-    ordered, axes = _in_grid_order(nodes.drop("digest"), longest, epsilon)
+    epsilon, axes = math.sqrt(2 - 2 * threshold + _ROUNDING_ROOM), _principal_axes(nodes, longest)
+    n_axes = min(longest, GRID_AXES)
+    ordered = _in_grid_order(nodes.drop("digest"), axes[:, :n_axes], epsilon)
     length = f"least({sequence_vectors}, ceil({SEQUENCE_COORDINATES} / size(vector)))"
     ordered = stored(ordered.withColumn("sequence", F.expr(f"(position - 1) div {length}")).drop("cell"))
-    extent = elementwise(F.min, "point", axes).alias("low"), elementwise(F.max, "point", axes).alias("high")
-    pairs = _close_sequences(stored(ordered.groupBy("group", "sequence").agg(*extent)), axes, epsilon)
+    extent = elementwise(F.min, "point", n_axes).alias("low"), elementwise(F.max, "point", n_axes).alias("high")
+    pairs = _close_sequences(stored(ordered.groupBy("group", "sequence").agg(*extent)), n_axes, epsilon)
     tasks = stored(pairs.withColumn("task", F.monotonically_increasing_id()))
     wanted = tasks.select("task", "group", F.explode(F.array_distinct(F.array("a", "b"))).alias("sequence"))
-    filled = wanted.join(ordered, ["group", "sequence"]).drop("group")
-    return stored(map_groups(filled, "task", lambda rows: _join_sequences(rows, threshold, epsilon), _FOUND))
+    filled = wanted.join(ordered, ["group", "sequence"]).drop("group", "point")
+    return stored(map_groups(filled, "task", lambda rows: _join_sequences(rows, axes, threshold, epsilon), _FOUND))
 
 
 def near_duplicate_vectors(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.llm import grid_join
-from holdfast.llm.grid_join import close_leaves, near_duplicate_vectors
+from holdfast.llm.grid_join import close_leaves, near_duplicate_vectors, sketches_of
 from holdfast.llm.queries import embedding_duplicates
 from holdfast.sources.inputs import small_frame
 from tests.llm.corpus import smallest_reachable
@@ -26,7 +26,9 @@ def brute_force(rows, threshold):
     return [(id, n, component.get(id, id), component.get(id, id) == id) for id, n in counted]
 
 
-@pytest.mark.parametrize(("dimensions", "threshold", "sequence_vectors"), [(3, 0.997, 12), (24, 0.93, 600)])
+@pytest.mark.parametrize(
+    ("dimensions", "threshold", "sequence_vectors"), [(3, 0.997, 12), (24, 0.93, 600), (200, 0.93, 600)]
+)
 def test_links_and_groups_match_all_pairs(spark, dimensions, threshold, sequence_vectors):
     rng = np.random.default_rng(dimensions)
     centres = rng.normal(size=(300, dimensions))
@@ -50,6 +52,17 @@ def test_single_precision_vectors_are_compared_in_double_precision(spark, monkey
     assert_rows(near_duplicate_vectors(table), expected + [(id, 0, id, True) for id, _, _ in broken])
 
 
+@pytest.mark.parametrize("dimensions", [40, 64, 90])
+def test_sketches_bound_every_cosine_and_stop_unrelated_vectors(dimensions):
+    rng = np.random.default_rng(dimensions)
+    vectors = rng.normal(size=(500, dimensions))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    sketches = sketches_of(vectors, np.linalg.qr(rng.normal(size=(64, 31))).Q)
+    bounds = sketches @ sketches.T
+    assert (bounds >= vectors @ vectors.T - 1e-12).all()
+    assert np.array_equal(bounds >= 0.93, np.eye(500, dtype=bool))
+
+
 def test_distant_intervals_are_skipped_in_tasks_and_between_them(spark):
     line = np.linspace(0, 32, 8192)[:, None]
     assert len(list(close_leaves(line, (0, 8192), (0, 8192), 0.5))) == 32 + 31
