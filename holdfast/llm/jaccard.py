@@ -7,7 +7,8 @@ be quadratic, so they are laid only where a link is possible:
 2. A census counts every shingle. Two similar sets must share one of their rarest shingles (the prefix filter of
    Chaudhuri, Ganti and Kaushik, 2006), so a document whose rarest shingles are all its own is done.
 3. Each of those shingles is led by its most typical document, and all documents that have it join that leader's
-   circle. Any two similar documents meet in a circle.
+   circle. Any two similar documents meet in the circle of their rarest common shingle. They share none of the rarer
+   ones, which limits how large a member's partners there can be (the positional filter of Xiao et al., 2008).
 4. A circle is cut into bands by set size and a band into parts of bounded size. Two parts whose sizes allow a link
    make a tile. Bitmaps go to the tiles first, and sets follow only where a bitmap left a partner possible.
 
@@ -38,7 +39,7 @@ PART_SHINGLES = 1 << 19
 
 # A row counts as at least this many shingles, which bounds the rows of a part too.
 _ROW_SHINGLES = 1024
-_SETS = "id long, row long, size long, rarity double, prefix array<long>, bitmap binary, shingles binary"
+_SETS = "id long, row long, size long, shared long, rarity double, prefix array<long>, bitmap binary, shingles binary"
 _PLACED = "tile long, side int, id long, row long"
 _LINKS = "a long, b long, similarity double"
 
@@ -68,10 +69,11 @@ def _build_sets(docs: DataFrame, copies: DataFrame, census: Census, words: int,
 
     def describe(own: np.ndarray, counts: np.ndarray) -> tuple:
         n_rare = len(own) - math.ceil(threshold * len(own)) + 1
-        if not len(own) or np.count_nonzero(counts == 1) >= n_rare:
-            return None, None, None, None
-        rare = np.argsort(counts, kind="stable")[:n_rare]
-        return np.mean(1 / counts), own[rare[counts[rare] > 1]].view(np.int64), shingles.bitmap(own), own.tobytes()
+        n_unique = np.count_nonzero(counts == 1)
+        if not len(own) or n_unique >= n_rare:
+            return None, None, None, None, None
+        prefix = own[np.argsort(counts, kind="stable")[n_unique:n_rare]].view(np.int64)
+        return len(own) - n_unique, np.mean(1 / counts), prefix, shingles.bitmap(own), own.tobytes()
 
     def build(block, packets):
         sets = shingles.shingle_sets(block["text"], words)
@@ -89,11 +91,16 @@ def _build_sets(docs: DataFrame, copies: DataFrame, census: Census, words: int,
 
 
 def _form_circles(sets: DataFrame) -> DataFrame:
-    """The `id`, `row`, `size` and `bitmap` of each `leader`'s members."""
-    postings = sets.select("id", "row", "rarity", F.explode("prefix").alias("shingle"))
+    """The `id`, `row`, `size` and `bitmap` of each `leader`'s members.
+
+    `overlap` is the most that a member can share with a document that it has to meet in this circle.
+    """
+    postings = sets.select("id", "row", "rarity", "shared", F.posexplode("prefix").alias("rarer", "shingle"))
+    postings = postings.withColumn("overlap", F.col("shared") - F.col("rarer")).drop("shared", "rarer")
     led = with_aggregates(postings, ["shingle"], F.min(F.struct("rarity", "id"))["id"].alias("leader"))
     signatures = sets.where("bitmap IS NOT NULL").select("id", "row", "size", "bitmap")
-    return stored(led.select("leader", "id", "row").distinct().join(signatures, ["id", "row"]))
+    members = led.groupBy("leader", "id", "row").agg(F.max("overlap").alias("overlap"))
+    return stored(members.join(signatures, ["id", "row"]))
 
 
 @dataclass(frozen=True)
@@ -118,22 +125,29 @@ class _Join:
         return cls(same, sets, _form_circles(sets), exact, part_shingles)
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Each member once for every tile that it is in. Members that are not `probing` do not meet each other."""
-        band = F.floor(F.log(max(1 / float(self.threshold), 1.1), "size")).alias("band")
-        members = members.withColumn("cell", F.struct("probing", band))
+        """Each member once for every tile that it is in. Members that are not `probing` do not meet each other.
+
+        A member's `reach` is the size of the largest set for which its overlap is enough. Two members that both reach
+        only sets smaller than their own cannot link, so variants of one text that differ too much are never paired.
+        """
+        low, high = self.threshold.as_integer_ratio()
+        band = F.floor(F.log(max(high / low, 1.1), "size")).alias("band")
+        members = members.withColumn("reach", F.expr(f"overlap * {low + high} div {low} - size"))
+        members = members.withColumn("cell", F.struct("probing", band, F.expr("reach < size").alias("falls_short")))
         cells = members.groupBy("leader", "cell").agg(
             F.ceil(F.sum(F.greatest("size", F.lit(_ROW_SHINGLES))) / self.part_shingles).alias("parts"),
             F.count("*").alias("rows"),
             F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
+            F.max("reach").alias("reach"),
         )
-        # A circle has two cells per band, and a band is a step on a logarithmic scale, so these lists are short.
+        # A circle has four cells per band, and a band is a step on a logarithmic scale, so these lists are short.
         layouts = cells.groupBy("leader").agg(F.collect_list(F.struct(*cells.columns[1:])).alias("cells"))
-        cell, size, (low, high) = F.col("cell"), F.col("size"), self.threshold.as_integer_ratio()
+        cell = F.col("cell")
 
         def may_link(other: Column) -> Column:
-            fits = (other.largest * high >= size * low) & (size * high >= other.smallest * low)
-            return fits & (cell.probing | other.cell.probing) & ((other.cell != cell) | (other.rows > 1))
+            fits = (other.reach >= F.col("size")) & (F.col("reach") >= other.smallest)
+            is_wanted = (cell.probing | other.cell.probing) & ~(cell.falls_short & other.cell.falls_short)
+            return fits & is_wanted & ((other.cell != cell) | (other.rows > 1))
 
         own_parts = F.filter("cells", lambda other: other.cell == cell)[0].parts
         own, opposite = F.col("own"), F.struct(F.col("other.cell"), "part")
@@ -206,7 +220,9 @@ def near_duplicate_groups(
     columns are ignored, and an empty table gives an empty one.
     """
     join = _Join.prepare(docs, id, text, words, threshold, part_shingles)
-    to_leaders = stored(join.links(join.members, F.col("id") == F.col("leader"), spanning=True))
+    # Every link to a leader spares work later, even one that another circle would find.
+    unlimited = join.members.withColumn("overlap", F.col("size"))
+    to_leaders = stored(join.links(unlimited, F.col("id") == F.col("leader"), spanning=True))
     both_ways = to_leaders.select("a", "b").union(to_leaders.select("b", "a")).distinct()
     settled = both_ways.toDF("leader", "id").withColumn("settled", F.lit(True))
     followers = join.members.where("id != leader").join(settled, ["leader", "id"], "left")

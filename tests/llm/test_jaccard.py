@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm import shingles
+from holdfast.llm import jaccard, shingles
 from holdfast.llm.components import with_components
 from holdfast.llm.jaccard import near_duplicate_groups, similar_pairs
 from holdfast.llm.queries import jaccard_components
@@ -69,6 +69,23 @@ def test_the_threshold_itself_links(spark):
     assert_rows(similar_pairs(documents(spark, rows), 4, 0.85), [(1, 2, 0.85)])
 
 
+def test_variants_that_differ_too_much_are_never_paired(spark, monkeypatch):
+    rng, text = random.Random(5), [f"w{number}" for number in range(200)]
+
+    def variant(id, edits):
+        places = rng.sample(range(5, 195, 5), edits)
+        return id, " ".join(f"{word}-{id}" if place in places else word for place, word in enumerate(text))
+
+    def counted_tiles(*arguments, lay_out=jaccard._Join._tiles):
+        placed.append((tiles := lay_out(*arguments)).count())
+        return tiles
+
+    rows, placed = [variant(id, 0 if id == 0 else 1 if id < 100 else 6) for id in range(400)], []
+    monkeypatch.setattr(jaccard._Join, "_tiles", counted_tiles)
+    assert_rows(near_duplicate_groups(documents(spark, rows), part_shingles=10_000), brute_force(rows, 5, 0.8))
+    assert sum(placed) < 2 * len(rows)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rng = random.Random(2)
     long, text = prose(rng, 80_000), prose(rng, 200)
