@@ -14,10 +14,17 @@ stored as the borders of its missing ranges: megabytes in place of a square of t
 from array import array
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+
+import numpy as np
+
+from holdfast.llm.arrays import Ragged, offsets_of
 
 Merge = tuple[int, int, int]
 
 _START = -1
+# Words that walk together take as many steps as the longest, so a word of more bytes than this walks alone.
+_LONGEST_IN_STEP = 64
 
 
 def _order_columns(singles: Sequence[int], merges: Sequence[Merge], n: int) -> tuple[list[int], list[int]]:
@@ -55,7 +62,14 @@ class TokenAutomaton:
                 unreachable.add(merged)
             underived[left] = self._column[merged] + 1
         usable = {label: token for label, token in vocabulary.items() if token in self._missing}
-        self._trie = self._spell({label: token for label, token in usable.items() if token not in unreachable})
+        usable = {label: token for label, token in usable.items() if token not in unreachable}
+        self._trie = self._spell(usable)
+        # Each label's length, and the longest other label that it begins with.
+        self._length, self._shorter = np.zeros(self._size, np.int32), np.full(self._size, _START, np.int32)
+        for label, token in usable.items():
+            beginnings = (label[:end] for end in range(len(label) - 1, 0, -1))
+            self._length[token] = len(label)
+            self._shorter[token] = next((usable[own] for own in beginnings if own in usable), _START)
 
     def _has_arc(self, state: int, token: int) -> bool:
         return not bisect_right(self._missing[state], self._column[token]) & 1
@@ -96,3 +110,59 @@ class TokenAutomaton:
                 depth, position, token = pending.pop()
             path[depth:] = [token]
         return path[1:]
+
+    @cached_property
+    def _byte_table(self) -> tuple[np.ndarray, np.ndarray]:
+        """The byte transitions, each read as two half bytes to keep the table small. A missing one is negative."""
+        keys, targets = np.array(list(self._trie.items())).T
+        upper_keys, rows = np.unique(keys >> 4, return_inverse=True)
+        upper, lower = np.zeros(targets.max() + 2 << 4, np.int32), np.full(len(upper_keys) + 1 << 4, -1, np.int32)
+        upper[keys >> 4] = rows + 1 << 4
+        lower[upper[keys >> 4] | keys & 15] = targets
+        return upper, lower
+
+    @cached_property
+    def _arc_table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct rows' borders laid end to end, where each state's row starts, and each token's column."""
+        starts, rows = np.zeros(self._size + 1, np.int64), {}
+        for state, row in self._missing.items():
+            starts[state] = rows.setdefault(row.tobytes(), len(rows) * self._size)
+        borders = np.concatenate([np.frombuffer(row, np.uintc) + np.int64(start) for row, start in rows.items()])
+        return borders, starts, np.array(self._column)
+
+    def _longest_labels(self, data: np.ndarray, position: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The token with the longest label at each position."""
+        upper, lower = self._byte_table
+        longest, walker, node = np.empty_like(position), np.arange(len(position)), np.full(len(position), _START)
+        while len(walker):
+            byte = data[position]
+            node = lower[upper[node << 4 | byte >> 4] | byte & 15]
+            complete = np.flatnonzero((node >= 0) & (node < self._size))
+            longest[walker[complete]] = node[complete]
+            onward = np.flatnonzero((node >= 0) & (position + 1 < end))
+            walker, node, position, end = walker[onward], node[onward], position[onward] + 1, end[onward]
+        return longest
+
+    def encode_many(self, words: Ragged) -> Ragged:
+        """The path of each word, by the search of `encode` with all words taking each step together."""
+        data, (borders, row, column) = words.values, self._arc_table
+        start, end, is_long = words.offsets[:-1], words.offsets[1:], words.lengths > _LONGEST_IN_STEP
+        ending_at = np.full(len(data) + 1, _START, np.int32)
+        for first, last in zip(start[is_long], end[is_long]):
+            path = self.encode(data[first:last].tobytes())
+            ending_at[first + np.cumsum(self._length[path])] = path
+
+        start, end = (edge[~is_long & (words.lengths > 0)] for edge in (start, end))
+        position, token = start, self._longest_labels(data, start, end)
+        while len(position):
+            state, stuck = np.where(position > start, ending_at[position], _START), token == _START
+            taken = ~stuck & (np.searchsorted(borders, row[state] + column[token], side="right") & 1 == 0)
+            ending_at[position[stuck]] = _START
+            position = position + taken * self._length[token] - stuck * self._length[state]
+            ending_at[position[taken]] = token[taken]
+            token = self._shorter[np.where(stuck, state, token)]
+            unfinished = np.flatnonzero(position < end)
+            start, end, position, token, taken = (field[unfinished] for field in (start, end, position, token, taken))
+            token[taken] = self._longest_labels(data, position[taken], end[taken])
+        ends_token = ending_at[1:] != _START
+        return Ragged(ending_at[1:][ends_token], offsets_of(words.count(ends_token)))

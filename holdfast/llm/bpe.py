@@ -3,15 +3,15 @@
 import json
 import os
 import re
-import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import Ragged
+from holdfast.llm.arrays import Ragged, offsets_of
 from holdfast.llm.automaton import TokenAutomaton
 from holdfast.llm.workers import prepare_workers
 
@@ -36,8 +36,6 @@ _WORDS_WITH_RECENT = regex.compile(_SPLIT.format(L=rf"[\p{{L}}--[{_RECENT}]]", N
 _ANY_RECENT = re.compile(f"[{_RECENT[0]}-{_RECENT[-1]}](?<=[{_RECENT}])")
 
 _ID = np.dtype("<i4")
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 40
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -57,7 +55,7 @@ def _check_supported(definition: dict) -> None:
 
 
 class _Codec:
-    """A compiled vocabulary. A worker keeps it between tasks, along with the paths of the words it met last."""
+    """A compiled vocabulary, which a worker keeps between tasks."""
 
     def __init__(self, definition: dict):
         _check_supported(definition)
@@ -72,32 +70,26 @@ class _Codec:
         labels |= {id: name.encode() for name, id in self.added.items()}
         # One more label, which is empty, stands for all unknown ids.
         self.labels = pa.array([labels.get(id, b"") for id in range(max(labels) + 2)], pa.large_binary())
+        self.added_paths = pa.array([np.array(id, _ID).tobytes() for id in self.added.values()], pa.binary())
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.paths: dict[str, bytes] = {}
-
-    def _walk(self, word: str) -> bytes:
-        tokens = self.automaton.encode(word.encode())
-        path = struct.pack(f"<{len(tokens)}i", *tokens)
-        if len(self.paths) >= _REMEMBERED_WORDS:
-            self.paths.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self.paths[word] = path
-        return path
-
-    def _encode_text(self, text: str) -> bytes:
-        paths, known = [], self.paths.get
+
+    def _split(self, text: str) -> list[str]:
+        """The text's words. The string of a special token is a word of its own."""
+        words = []
         for place, piece in enumerate(self.added_pattern.split(text)):
-            if place % 2:
-                paths.append(struct.pack("<i", self.added[piece]))
-            else:
-                pattern = _WORDS if piece.isascii() or not _ANY_RECENT.search(piece) else _WORDS_WITH_RECENT
-                paths += [known(word) or self._walk(word) for word in pattern.findall(piece, concurrent=False)]
-        return b"".join(paths)
+            pattern = _WORDS if piece.isascii() or not _ANY_RECENT.search(piece) else _WORDS_WITH_RECENT
+            words += [piece] if place % 2 else pattern.findall(piece, concurrent=False)
+        return words
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        paths = [self._encode_text((data or b"").decode(errors="replace")) for data in texts.to_pylist()]
-        return pa.array(paths, pa.binary())
+        """Each text's packed ids. Every distinct word of the batch walks the automaton once."""
+        split = [pa.array(self._split((data or b"").decode(errors="replace")), pa.string()) for data in texts.tolist()]
+        words = pa.chunked_array(split, pa.string()).combine_chunks().dictionary_encode()
+        paths = self.automaton.encode_many(Ragged.from_binary(words.dictionary)).to_binary()
+        special = self.added_paths.take(pc.index_in(words.dictionary, pa.array(list(self.added), pa.string())))
+        ids = Ragged.from_binary(pc.coalesce(special, paths).take(words.indices))
+        return Ragged(ids.values, ids.offsets[offsets_of([len(own) for own in split])]).to_binary()
 
     def decode(self, ids: Ragged) -> pa.Array:
         unknown = len(self.labels) - 1

@@ -6,11 +6,13 @@ import random
 import struct
 from itertools import product
 
+import pyarrow as pa
 import pytest
 import regex
 import tokenizers
 from pyspark.sql import functions as F
 
+from holdfast.llm.arrays import Ragged
 from holdfast.llm.automaton import TokenAutomaton
 from holdfast.llm.bpe import DEFAULT_VOCABULARY, Tokenizer
 from holdfast.llm.queries import token_digests
@@ -51,8 +53,11 @@ def test_the_automaton_accepts_exactly_what_merging_gives(seed):
             merges.append(pair)
     vocabulary = {label: id for id, label in enumerate([bytes([byte]) for byte in range(256)] + made[2:])}
     automaton = TokenAutomaton(vocabulary, merges)
-    for word in (bytes(letters) for n in range(10) for letters in product(b"ab", repeat=n)):
-        assert automaton.encode(word) == [vocabulary[part] for part in merge_by_rank(word, merges)]
+    words = [bytes(letters) for n in range(10) for letters in product(b"ab", repeat=n)]
+    words += [bytes(rng.choices(b"ab", k=n)) for n in range(50, 80)]
+    paths = [[vocabulary[part] for part in merge_by_rank(word, merges)] for word in words]
+    assert list(map(automaton.encode, words)) == paths
+    assert automaton.encode_many(Ragged.from_binary(pa.array(words))).to_lists().to_pylist() == paths
     for path in product([token for token in made if merge_by_rank(token, merges) == [token]], repeat=3):
         is_canonical = merge_by_rank(b"".join(path), merges) == list(path)
         assert automaton.accepts([vocabulary[part] for part in path]) == is_canonical
