@@ -67,7 +67,7 @@ def _has_byline(box: Term) -> bool:
 class _Reader:
     def __init__(self, page: Term, wrapper: Term):
         self.known, self.site_pages = dict(match(wrapper, page)), wrapper.pages
-        self.total = sum(map(self._usual_chars, page.walk()))
+        self.total = sum(map(self._usual_chars, page.content()))
         self.landmarks = sum(term.name in _LANDMARKS for term in page.walk())
 
     def _is_template(self, slot: Term) -> bool:
@@ -83,7 +83,7 @@ class _Reader:
             return term.name in FURNITURE_TAGS
         names = [inner.name for inner in term.walk()]
         has_landmarks = sum(name in _LANDMARKS for name in names) == self.landmarks or term.name in _LANDMARKS
-        has_most = 2 * sum(map(self._usual_chars, term.walk())) > self.total
+        has_most = 2 * sum(map(self._usual_chars, term.content())) > self.total
         return not ("main" in names or ("h1" in names and has_landmarks and has_most))
 
     def region(self, term: Term, parent: str = "", in_article: bool = False) -> _Region | None:

@@ -1,11 +1,15 @@
 """The main text of web pages, by wrappers that are inferred from all pages of each host.
 
 The pages are read twice. In the first pass every batch merges its pages of one host and shape, and only these small
-wrappers are shuffled. They are merged per shape, then per share of a host's shapes, and last per host, so that a host
-with a third of all pages is spread over many tasks. In the second pass each page is aligned with its host's wrapper.
+wrappers are shuffled. They are merged per shape, then per share of a layout's shapes, and last per layout, so that a
+host with a third of all pages is spread over many tasks. What a host's layouts have in common is then pooled term by
+term, so a rare layout knows the site's template though no wrapper holds the whole site. In the second pass each page
+is aligned with the wrapper of its host and layout.
 """
 
+import pickle
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -19,14 +23,14 @@ from holdfast.llm.article import main_text
 from holdfast.llm.frames import broadcast_if_small, lookup, unused_name, utf8
 from holdfast.llm.urls import host_of
 from holdfast.llm.workers import map_batches, prepare_workers
-from holdfast.llm.wrappers import Term, generalise, page_wrapper, trimmed
+from holdfast.llm.wrappers import Term, adopt, generalise, hollowed, layout_of, page_wrapper, places
 from holdfast.sources.scratch import stored
 
-WRAPPER_TERMS = 1000
-
 _FAN_IN = 256
-_TRIM_EVERY = 64
-_PARTIAL = "host string, shape long, wrapper string"
+_WRAPPERS_AT_ONCE = 64
+# A `part` of a host is one of its layouts, or one place in them.
+_PARTIAL = "host string, part long, shape long, wrapper string"
+_WRAPPERS = "host string, layout long, wrapper string"
 
 
 def _host(url: str) -> Column:
@@ -35,44 +39,81 @@ def _host(url: str) -> Column:
 
 def _wrap_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        seen: dict[tuple[str, int], Term] = {}
+        seen: dict[tuple[str, int, int], Term] = {}
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            wrapper = page_wrapper(page)
-            key = host, xxhash.xxh3_64_intdigest(wrapper.expression(constants=False).encode()) >> 1
+            wrapper = hollowed(page_wrapper(page))
+            key = host, layout_of(wrapper), xxhash.xxh3_64_intdigest(wrapper.expression(constants=False).encode()) >> 1
             seen[key] = generalise(seen[key], wrapper) if key in seen else wrapper
         yield from ((*key, wrapper.to_json()) for key, wrapper in seen.items())
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def _merge_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for (host, _), lane in groupby(rows, itemgetter("host", "lane")):
+    for (host, part, _), lane in groupby(_rows(batches), itemgetter("host", "part", "lane")):
         first = next(lane)
         merged = Term.from_json(first["wrapper"])
-        for number, row in enumerate(lane, start=1):
+        for row in lane:
             generalise(merged, Term.from_json(row["wrapper"]))
-            if number % _TRIM_EVERY == 0:
-                trimmed(merged, WRAPPER_TERMS)
-        yield host, first["shape"], trimmed(merged, WRAPPER_TERMS).to_json()
+        yield host, part, first["shape"], merged.to_json()
+
+
+def _merge_parts(partial: DataFrame, *first_lanes: Column) -> DataFrame:
+    """One row for each host and part."""
+    for lane in (*first_lanes, F.col("shape") % _FAN_IN, F.lit(0)):
+        dealt = partial.withColumn("lane", lane).repartition("host", "part", "lane")
+        ordered = dealt.sortWithinPartitions("host", "part", "lane", "shape", "wrapper")
+        partial = map_batches(ordered, _merge_lanes, _PARTIAL, _WRAPPERS_AT_ONCE)
+    return partial.drop("shape")
+
+
+def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for row in _rows(batches):
+        for place, term in places(Term.from_json(row["wrapper"])):
+            yield row["host"], place, row["layout"], replace(term, children=[]).to_json()
+
+
+def _adopt_pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for row in _rows(batches):
+        wrapper, pooled = Term.from_json(row["wrapper"]), {one["part"]: one["wrapper"] for one in row["pooled"]}
+        for place, term in places(wrapper):
+            adopt(term, Term.from_json(pooled[place]))
+        yield row["host"], row["layout"], wrapper.to_json()
+
+
+def _pool_evidence(layouts: DataFrame) -> DataFrame:
+    """Tell each layout's wrapper what the other layouts of its host show of the terms that it shares with them."""
+    terms = map_batches(layouts, _list_places, _PARTIAL)
+    found = lookup(terms.select("host", "part", F.col("shape").alias("layout")), _merge_parts(terms), ["host", "part"])
+    pooled = found.groupBy("host", "layout").agg(F.collect_list(F.struct("part", "wrapper")).alias("pooled"))
+    return map_batches(lookup(layouts, pooled, ["host", "layout"]), _adopt_pooled, _WRAPPERS, _WRAPPERS_AT_ONCE)
 
 
 def infer_wrappers(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
-    """The `wrapper` of each `host` as JSON, which `Term.from_json` reads. It can be saved and used on later crawls."""
-    merged = map_batches(pages.select(_host(url).alias("host"), utf8(html).alias("html")), _wrap_pages, _PARTIAL)
+    """The `wrapper` of each `host` and `layout` as JSON for `Term.from_json`. It can be saved for later crawls."""
+    partial = map_batches(pages.select(_host(url).alias("host"), utf8(html).alias("html")), _wrap_pages, _PARTIAL)
     per_shape = F.xxhash64("shape", F.pmod(F.xxhash64("wrapper"), F.lit(_FAN_IN)))
-    for lane in (per_shape, F.col("shape") % _FAN_IN, F.lit(0)):
-        ordered = merged.withColumn("lane", lane).repartition("host", "lane")
-        merged = map_batches(
-            ordered.sortWithinPartitions("host", "lane", "shape", "wrapper"), _merge_lanes, _PARTIAL, 64
-        )
-    return stored(merged.drop("shape"))
+    return stored(_pool_evidence(stored(_merge_parts(partial, per_shape).withColumnRenamed("part", "layout"))))
+
+
+def _parse(pages: pa.Array) -> pa.Array:
+    """Each page's layout, and its terms, so that it need not be parsed again once its wrapper is found."""
+    layouts, terms = [], []
+    for html in pages.to_pylist():
+        page = page_wrapper(html, keep_texts=True)
+        layouts.append(layout_of(page))
+        terms.append(pickle.dumps(page))
+    columns = pa.array(layouts, pa.int64()), pa.array(terms, pa.binary())
+    return pa.StructArray.from_arrays(columns, ["layout", "terms"])
 
 
 def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
     distinct = wrappers.dictionary_encode()
     parsed = [Term.from_json(wrapper) for wrapper in distinct.dictionary.to_pylist()]
     texts = []
-    for html, index in zip(pages.to_pylist(), distinct.indices.to_pylist()):
-        page = page_wrapper(html, keep_texts=True)
+    for page, index in zip(map(pickle.loads, pages.to_pylist()), distinct.indices.to_pylist()):
         texts.append(main_text(page, page if index is None else parsed[index]))
     return pa.array(texts, pa.string())
 
@@ -86,13 +127,15 @@ def extract_main_text(
     references are decoded and white space within a block is one space. A page of any length is read whole.
 
     A null or empty page, or one without an article, gives an empty text. Pages without a host count as one site, and a
-    page whose host has no wrapper is judged by itself. Copies of a page give no evidence of what is template. Each row
-    gives one row, and an empty table an empty one. The pages are shuffled only if the wrappers are too many to
-    broadcast.
+    page whose host and layout have no wrapper is judged by itself. Copies of a page give no evidence of what is
+    template. Each row gives one row, and an empty table an empty one. The pages are shuffled only if the wrappers are
+    too many to broadcast.
     """
     prepare_workers(pages.sparkSession)
     wrappers = infer_wrappers(pages, url=url, html=html) if wrappers is None else wrappers
-    host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")
-    known = broadcast_if_small(wrappers.select("host", "wrapper").toDF(host, wrapper))
-    rows = lookup(pages.withColumn(host, _host(url)), known, [host])
-    return rows.withColumn("text", F.arrow_udf(_extract, "string")(utf8(html), F.col(wrapper))).drop(host, wrapper)
+    host, layout, wrapper, page = (unused_name(pages, stem) for stem in ("host", "layout", "wrapper", "page"))
+    known = broadcast_if_small(wrappers.select("host", "layout", "wrapper").toDF(host, layout, wrapper))
+    parsed = pages.withColumn(page, F.arrow_udf(_parse, "layout long, terms binary")(utf8(html)))
+    rows = lookup(parsed.withColumns({host: _host(url), layout: F.col(page)["layout"]}), known, [host, layout])
+    text = F.arrow_udf(_extract, "string")(F.col(page)["terms"], F.col(wrapper))
+    return rows.withColumn("text", text).drop(host, layout, wrapper, page)

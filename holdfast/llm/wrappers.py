@@ -9,12 +9,11 @@ The elements around a headline are marked in their labels. So they align with ea
 repetition of the teasers, table rows or nameless boxes beside them.
 """
 
-import heapq
 import json
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
-from itertools import count
 
 import xxhash
 
@@ -54,6 +53,19 @@ class Term:
             yield (term := pending.pop())
             pending += term.children
 
+    @property
+    def is_discarded(self) -> bool:
+        """Whether its tag alone rules out all that it holds. A header may still hold the headline."""
+        return self.name in markup.FURNITURE_TAGS and "header" not in self.label
+
+    def content(self) -> Iterator["Term"]:
+        """Like `walk`, but without entering discarded elements."""
+        pending = [self]
+        while pending:
+            yield (term := pending.pop())
+            if not term.is_discarded:
+                pending += term.children
+
     def expression(self, constants: bool = True) -> str:
         """The term as a regular expression, in which `#text` is a slot and `#fixed` a text that has never differed."""
         inner = "".join(child.expression(constants) for child in self.children)
@@ -213,14 +225,45 @@ def match(wrapper: Term, page: Term) -> Iterator[tuple[Term, Term]]:
             yield from match(known, own)
 
 
-def trimmed(wrapper: Term, limit: int) -> Term:
-    """Keep the terms that most pages have. A page with one of the others is judged on its own evidence there."""
-    order = count()
-    frontier, kept = [(0, next(order), wrapper)], set()
-    while frontier and len(kept) < limit:
-        kept.add(term := heapq.heappop(frontier)[2])
-        for child in term.children:
-            heapq.heappush(frontier, (-child.pages, next(order), child))
-    for term in kept:
-        term.children = [child for child in term.children if child in kept]
+def hollowed(wrapper: Term) -> Term:
+    """Empty the discarded elements, about whose insides nothing need be learned. They stay as marks to align by."""
+    for term in wrapper.content():
+        if term.is_discarded:
+            term.children = []
     return wrapper
+
+
+def headline_paths(page: Term) -> list[tuple[Term, ...]]:
+    """The elements from the page down to each `h1`, or else down to its first heading of the highest rank."""
+    paths, pending = [], [(page, ())]
+    while pending:
+        term, above = pending.pop()
+        path = above if term.name == GROUP else (*above, term)
+        if term.name in markup.HEADINGS:
+            paths.append(path)
+        elif not term.is_discarded:
+            pending += [(child, path) for child in reversed(term.children) if child.children]
+    return [path for path in paths if path[-1].name == "h1"] or sorted(paths, key=lambda path: path[-1].name)[:1]
+
+
+def layout_of(page: Term) -> int:
+    """A hash of the elements around the headlines: a skeleton that no optional box or kind of paragraph changes."""
+    skeleton = sorted({" ".join(term.label for term in path[:-1]) for path in headline_paths(page)})
+    return xxhash.xxh3_64_intdigest("\n".join(skeleton).encode()) >> 1
+
+
+def places(term: Term, place: int = 0) -> Iterator[tuple[int, Term]]:
+    """Each term with a hash of the way to it, which is the same in all layouts that have that part in common."""
+    yield place, term
+    seen: Counter[str] = Counter()
+    for child in term.children:
+        seen[child.label] += 1
+        yield from places(child, xxhash.xxh3_64_intdigest(f"{seen[child.label]} {child.label}".encode(), place) >> 1)
+
+
+def adopt(term: Term, pooled: Term) -> None:
+    """Take over what all layouts show of a term's place, unless its own layout has proved it a fixed text."""
+    if len(term.witnesses) >= WITNESSES and pooled.constant is None:
+        return
+    for name in ("repeated", "pages", "occurrences", "chars", "link_chars", "constant", "witnesses"):
+        setattr(term, name, getattr(pooled, name))

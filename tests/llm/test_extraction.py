@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.article import main_text
 from holdfast.llm.extraction import extract_main_text, infer_wrappers
 from holdfast.llm.queries import main_texts
-from holdfast.llm.wrappers import Term, generalise, page_wrapper, trimmed
+from holdfast.llm.wrappers import Term, generalise, page_wrapper
 from holdfast.sources.inputs import small_frame
 from tests.llm.corpus import random_words
 from tests.support import assert_rows, read_arrow
@@ -87,6 +87,31 @@ def alone(page: str) -> str:
     return main_text(wrapper, wrapper)
 
 
+def letters(number: int) -> str:
+    return "".join(chr(ord("k") + int(digit)) for digit in str(number))
+
+
+def boxes(name: str, n: int) -> str:
+    return "".join(f"<div class={name}{letters(box)}>Fixed line {box}</div>" for box in range(n))
+
+
+def restyled_page(rng, style: int, n_boxes: int = 0):
+    """An obscure page with class names of its own style, after some boxes of fixed text."""
+    page, article = made_up_page(rng, "obscure")
+    return (boxes("qz", n_boxes) + page).replace("class=q", f"class={letters(style)}-q"), article
+
+
+def one_host(spark, pages):
+    rows = [(f"http://one.test/{n}", *page) for n, page in enumerate(pages)]
+    return small_frame(spark, rows, "url string, html string, article string").repartition(3)
+
+
+def wrong_urls(pages, wrappers=None) -> list[str]:
+    found = extract_main_text(pages, wrappers).collect()
+    assert len(found) == pages.count()
+    return [row.url for row in found if row.text != row.article]
+
+
 def test_mismatches_become_slots_options_and_repetitions():
     pages = [
         "<h1>Shop</h1><div>a</div><dl><dt>b<dd>c</dl>",
@@ -95,7 +120,6 @@ def test_mismatches_become_slots_options_and_repetitions():
     wrapper = reduce(generalise, [page_wrapper(page.encode()) for page in pages])
     expected = "<h1>#fixed</>(<p>#fixed</>)?(<div>#text</>)+<dl>(<dt>#text</><dd>#text</>)+</>"
     assert Term.from_json(wrapper.to_json()).expression() == expected
-    assert len(list(trimmed(wrapper, 5).walk())) == 5 and "<p>" not in wrapper.expression()
 
 
 @pytest.mark.parametrize(
@@ -144,6 +168,35 @@ def test_articles_are_found_in_every_layout(spark, no_broadcasts):
     assert [row.url for row in found if row.text != row.article] == []
 
 
+@pytest.mark.parametrize(("styles", "n_boxes"), [(8, 75), (1, 600)])
+def test_a_host_keeps_the_evidence_of_all_its_terms(spark, styles, n_boxes):
+    rng = random.Random(2)
+    pages = one_host(spark, [restyled_page(rng, style, n_boxes) for style in range(styles) for _ in range(20)])
+    wrappers = infer_wrappers(pages)
+    assert wrong_urls(pages, wrappers) == []
+    sizes = [len(list(Term.from_json(row.wrapper).walk())) for row in wrappers.collect()]
+    assert len(sizes) == styles and sum(sizes) > 1000
+
+
+def test_a_layout_of_one_page_knows_the_template_of_its_host(spark):
+    rng = random.Random(3)
+    titles = [" ".join(random_words(rng, 5)) for _ in range(6)]
+    frame = "<div class={}><h2>{}</h2><p>short</div><div class=qf><p>" + "Terms apply. " * 80 + "</div>"
+    pages = [(frame.format(letters(n), title), f"{title}\n\nshort") for n, title in enumerate(titles)]
+    assert alone(pages[0][0]) != pages[0][1]
+    assert wrong_urls(one_host(spark, pages)) == []
+
+
+def test_menus_and_footers_neither_fill_the_wrapper_nor_outweigh_the_article(spark):
+    rng = random.Random(4)
+    around = "".join(f"<{name}>{boxes('qz', 200)}</{name}>" for name in ("nav", "aside", "footer"))
+    plain = [made_up_page(rng, "one_form") for _ in range(10)]
+    pages = one_host(spark, [(around + page, article) for page, article in plain])
+    wrappers = infer_wrappers(pages)
+    assert wrong_urls(pages, wrappers) == []
+    assert "div.qz" not in wrappers.first().wrapper
+
+
 def test_odd_rows_and_clashing_columns(spark):
     blocks = random_words(random.Random(1), 30_000)
     rows = [(None, None, ""), ("x://a/", "", ""), (None, "<p>lost", "lost"), *[("x://copies/", "<p>same", "same")] * 9]
