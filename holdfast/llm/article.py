@@ -4,9 +4,10 @@ import re
 from dataclasses import dataclass, replace
 
 from holdfast.llm.markup import FURNITURE_TAGS, HEADINGS
-from holdfast.llm.wrappers import GROUP, HEADLINE_MARK, TEXT, WITNESSES, Term, match
+from holdfast.llm.wrappers import GROUP, HEADLINE_MARK, TEXT, WITNESSES, Term, headline_paths, match
 
 _LANDMARKS = frozenset({"article", "main"})
+_FRAMES = _LANDMARKS | {"center", "div", "form", "section", "table", "td", "tr"}
 _PARAGRAPHS = frozenset({TEXT, "p", "pre", "blockquote"})
 _MENU_LINK_SHARE = 0.6
 _TEMPLATE_PAGE_SHARE = 0.1
@@ -66,12 +67,30 @@ def _has_byline(box: Term) -> bool:
 
 class _Reader:
     def __init__(self, page: Term, wrapper: Term):
-        self.known, self.site_pages = dict(match(wrapper, page)), wrapper.pages
+        self.known = dict(match(wrapper, page))
+        self.layout_pages = wrapper.pages if self._is_near_copy(page) else self._count_layout_pages(page)
         self.total = sum(map(self._usual_chars, page.content()))
         self.landmarks = sum(term.name in _LANDMARKS for term in page.walk())
 
+    def _is_near_copy(self, page: Term) -> bool:
+        """Whether none of its headings has ever differed. Copies of one article do not make a layout of their own."""
+        texts = [text for term in page.content() if term.name in HEADINGS for text in term.walk() if text.witnesses]
+        return bool(texts) and all(len(self.known.get(text, text).witnesses) >= WITNESSES for text in texts)
+
+    def _varying_chars(self, term: Term) -> int:
+        return sum(text.chars for text in term.content() if self.known.get(text, text).constant is None)
+
+    def _count_layout_pages(self, page: Term) -> int:
+        """How many pages have the same elements around the headline and around most of the varying text."""
+        frames, total = [page], self._varying_chars(page)
+        for frame in frames:
+            frames += [box for box in frame.children if box.name in _FRAMES and 2 * self._varying_chars(box) > total]
+        frames += [term for path in headline_paths(page) for term in path[:-1]]
+        counts = [self.known.get(frame, frame).pages for frame in frames]
+        return min((pages for pages in counts if pages >= WITNESSES), default=counts[0])
+
     def _is_template(self, slot: Term) -> bool:
-        return len(slot.witnesses) >= WITNESSES and slot.pages >= _TEMPLATE_PAGE_SHARE * self.site_pages
+        return len(slot.witnesses) >= WITNESSES and slot.pages >= _TEMPLATE_PAGE_SHARE * self.layout_pages
 
     def _usual_chars(self, term: Term) -> float:
         slot = self.known.get(term, term)

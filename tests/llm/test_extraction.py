@@ -197,6 +197,30 @@ def test_menus_and_footers_neither_fill_the_wrapper_nor_outweigh_the_article(spa
     assert "div.qz" not in wrappers.first().wrapper
 
 
+def test_template_is_known_on_a_host_of_more_than_ten_layouts(spark):
+    rng = random.Random(5)
+    assert wrong_urls(one_host(spark, [made_up_page(rng, layout) for layout in LAYOUTS for _ in range(40)])) == []
+
+
+def count_wrong(pages) -> int:
+    wrapper = reduce(generalise, [page_wrapper(page.encode()) for page, _ in pages])
+    return sum(main_text(page_wrapper(page.encode(), keep_texts=True), wrapper) != article for page, article in pages)
+
+
+@pytest.mark.parametrize("opening", ["<div class={style}><h1>{title}</h1>", "<h1>{title}</h1><div class={style}>"])
+def test_a_notice_is_measured_against_the_pages_of_its_own_layout(opening):
+    frame = opening + "<p>{body}</p><div class=qd>Free to read.</div></div>"
+    parts = [{"style": letters(n // 5), "title": f"t{n}", "body": f"body{n}" * 30} for n in range(60)]
+    assert count_wrong([(frame.format(**own), "{title}\n\n{body}".format(**own)) for own in parts]) == 0
+
+
+@pytest.mark.parametrize("style", ["usual", "special"])
+def test_near_copies_of_one_article_are_not_template(style):
+    pages = [(f"<div class=usual><h1>t{n}</h1><p>body{n}</div>", f"t{n}\n\nbody{n}") for n in range(40)]
+    copy = f"<div class={style}><h1>t</h1><p>body</p><pre>quoted</pre></div>"
+    assert count_wrong(pages + [(f"{copy}<footer>{n}", "t\n\nbody\n\nquoted") for n in range(3)]) == 0
+
+
 def test_odd_rows_and_clashing_columns(spark):
     blocks = random_words(random.Random(1), 30_000)
     rows = [(None, None, ""), ("x://a/", "", ""), (None, "<p>lost", "lost"), *[("x://copies/", "<p>same", "same")] * 9]
