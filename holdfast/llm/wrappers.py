@@ -119,7 +119,8 @@ def _align(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None,
     if _labels(ours) == _labels(theirs):
         yield from zip(ours, theirs)
         return
-    for kind, first, end, other_first, other_end in SequenceMatcher(None, _labels(ours), _labels(theirs)).get_opcodes():
+    matcher = SequenceMatcher(None, _labels(ours), _labels(theirs), autojunk=False)
+    for kind, first, end, other_first, other_end in matcher.get_opcodes():
         if kind == "equal":
             yield from zip(ours[first:end], theirs[other_first:other_end])
             continue

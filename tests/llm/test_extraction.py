@@ -221,6 +221,21 @@ def test_near_copies_of_one_article_are_not_template(style):
     assert count_wrong(pages + [(f"{copy}<footer>{n}", "t\n\nbody\n\nquoted") for n in range(3)]) == 0
 
 
+@pytest.mark.parametrize("n_blocks", [50, 150])
+def test_mixed_siblings_are_aligned_at_any_length(n_blocks):
+    rng = random.Random(6)
+    forms = rng.choices(["<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<pre>{}</pre>"], k=n_blocks)
+
+    def long_page(lead: str) -> tuple[bytes, str]:
+        title, *blocks = (" ".join(random_words(rng, 12)) for _ in range(n_blocks + 1))
+        body = "".join(form.format(block) + "<div>Story continues below.</div>" for form, block in zip(forms, blocks))
+        return f"<article><h1>{title}</h1>{lead}{body}</article>".encode(), "\n\n".join([title, *blocks])
+
+    wrapper = reduce(generalise, [page_wrapper(long_page("")[0]) for _ in range(4)])
+    page, article = long_page("<div class=ad>Buy now</div>")
+    assert main_text(page_wrapper(page, keep_texts=True), wrapper) == article
+
+
 def test_odd_rows_and_clashing_columns(spark):
     blocks = random_words(random.Random(1), 30_000)
     rows = [(None, None, ""), ("x://a/", "", ""), (None, "<p>lost", "lost"), *[("x://copies/", "<p>same", "same")] * 9]
