@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.packets import Channel, entry_type
+from holdfast.llm.packets import PacketType
 from holdfast.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
-FAN_OUT = 1024
+REPORTS = PacketType(tag=pa.int32(), count=pa.int32())
 
 _SMALLEST_BLOCK_BYTES = 512 << 10
 _ROW_BYTES = 64
-_COUNT = entry_type(tag=np.uint32, count=np.uint32)
+_TOTALS = PacketType(tag=pa.int32(), total=pa.int64())
 
 
 @dataclass(frozen=True)
@@ -36,18 +36,13 @@ class Census:
     """
 
     blocks: int
-    fan_out: int
 
     @classmethod
     def sized_for(cls, rows: DataFrame, size: Column) -> "Census":
         """Enough blocks to bound a task's memory, and to use every task unless that makes them tiny."""
         total = rows.agg(F.sum(size.cast("long") + _ROW_BYTES)).first()[0] or 1
         busy = min(2 * shuffle_partitions(rows.sparkSession), math.ceil(total / _SMALLEST_BLOCK_BYTES))
-        return cls(max(math.ceil(total / BLOCK_BYTES), busy), FAN_OUT)
-
-    def channel(self, name: str = "counts", entry: np.dtype = _COUNT) -> Channel:
-        """A way from the blocks to the buckets, or back."""
-        return Channel(name, entry, self.blocks, self.fan_out)
+        return cls(max(math.ceil(total / BLOCK_BYTES), busy))
 
     def block_of(self, row_hash: Column) -> Column:
         return F.pmod(row_hash, F.lit(self.blocks)).cast("int")
@@ -61,26 +56,27 @@ class Census:
     def report(self, block: int, fingerprints: np.ndarray) -> pa.Table:
         """A block's packets for the buckets."""
         keys, counts = np.unique(self._keys(fingerprints), return_counts=True)
-        return self.channel().pack(block, keys >> 32, tag=keys, count=counts)
+        return REPORTS.pack(keys >> 32, block, tag=keys.astype(np.int32), count=counts)
 
     def answers(self, reports: DataFrame) -> DataFrame:
         """The buckets' packets for the blocks."""
-        channel = self.channel()
 
         def add_up(bucket, packets):
-            entries = channel.unpack(packets)
-            kind = np.unique(entries["tag"], return_inverse=True)[1]
-            totals = np.minimum(np.bincount(kind, entries["count"]), np.iinfo(np.uint32).max)[kind]
-            repeated = entries[totals > 1]
-            return channel.pack(bucket[0].as_py(), repeated["sender"], tag=repeated["tag"], count=totals[totals > 1])
+            entries = REPORTS.unpack(packets)
+            block, tag, count = (entries[name].to_numpy() for name in ("block", "tag", "count"))
+            kind = np.unique(tag, return_inverse=True)[1]
+            total = np.bincount(kind, count).astype(np.int64)[kind]
+            repeated = total > 1
+            return _TOTALS.pack(bucket[0].as_py(), block[repeated], tag=tag[repeated], total=total[repeated])
 
-        return channel.deliver(channel.deliver(reports).groupBy("node").applyInArrow(add_up, channel.schema))
+        return reports.groupBy("bucket").applyInArrow(add_up, _TOTALS.schema)
 
     def counts(self, answers: pa.Table, fingerprints: np.ndarray) -> np.ndarray:
         """How often each of a block's fingerprints occurs in the corpus."""
-        if not len(entries := self.channel().unpack(answers)):
-            return np.ones(len(fingerprints), np.uint32)
-        keys = entries["sender"].astype(np.uint64) << 32 | entries["tag"]
+        if not len(entries := _TOTALS.unpack(answers)):
+            return np.ones(len(fingerprints), np.int64)
+        bucket, tag, total = (entries[name].to_numpy() for name in ("bucket", "tag", "total"))
+        keys = bucket.astype(np.uint64) << 32 | tag.view(np.uint32)
         order, wanted = np.argsort(keys, kind="stable"), self._keys(fingerprints)
         nearest = order.take(np.searchsorted(keys[order], wanted), mode="clip")
-        return np.where(keys[nearest] == wanted, entries["count"][nearest], 1)
+        return np.where(keys[nearest] == wanted, total[nearest], 1)

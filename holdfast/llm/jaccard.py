@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.nulls import named
 from holdfast.llm import shingles
-from holdfast.llm.census import Census
+from holdfast.llm.census import REPORTS, Census
 from holdfast.llm.components import with_components
 from holdfast.llm.frames import WORD, broadcast_if_small, lookup, utf8, with_aggregates
 from holdfast.llm.workers import map_groups, prepare_workers, table_maker
@@ -83,10 +83,11 @@ def _build_sets(docs: DataFrame, copies: DataFrame, census: Census, words: int,
         return as_table((id, row, size, *describe(sets.values[own], counts[own])) for id, row, size, own in rows)
 
     def blocks_with(packets: DataFrame):
-        return docs.withColumn("block", census.block_of(F.col("row"))).groupBy("block").cogroup(packets.groupBy("node"))
+        blocks = docs.withColumn("block", census.block_of(F.col("row")))
+        return blocks.groupBy("block").cogroup(packets.groupBy("block"))
 
-    skipped = copies.select(census.block_of(F.col("row")).alias("node"), F.col("row").alias("copy"))
-    counts = census.answers(blocks_with(skipped).applyInArrow(report, census.channel().schema))
+    skipped = copies.select(census.block_of(F.col("row")).alias("block"), F.col("row").alias("copy"))
+    counts = census.answers(blocks_with(skipped).applyInArrow(report, REPORTS.schema))
     return stored(blocks_with(counts.unionByName(skipped, allowMissingColumns=True)).applyInArrow(build, _SETS))
 
 

@@ -1,82 +1,44 @@
-"""Shuffling very many tiny entries as compressed packets, where a Spark row for each would cost more than the entry.
+"""Very many tiny entries as rows of arrays, where a Spark row for each would cost more than the entry.
 
-Entries travel between numbered nodes, each of which is one group of a grouped Arrow function. If every node addressed
-every other, packets would shrink as the corpus grows. So a node addresses a bounded number of others, and entries reach
-the rest by way of relays, a digit of the address per shuffle. Packets then keep their size at any scale.
+A packet is one row with all entries between a `block` of documents and a `bucket` of the hash range, and has a typed
+array for each of their fields. Grouping by one column or the other takes it to the bucket or back to the block.
 """
 
-from dataclasses import dataclass
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from holdfast.llm.arrays import is_new
 
 
-def entry_type(text_bytes: int = 0, **numbers: np.typing.DTypeLike) -> np.dtype:
-    """An entry has a `sender`, a `receiver`, the given numbers and a `text` of fixed width."""
-    return np.dtype([("sender", np.int32), ("receiver", np.int32), *numbers.items(), ("text", np.uint8, (text_bytes,))])
-
-
-@dataclass(frozen=True)
-class Channel:
-    """Packets of one type of entry, as rows of the `node` they go to and a binary column of the channel's name."""
+class PacketType:
+    """The fields of one kind of entry."""
 
-    name: str
-    entry: np.dtype
-    nodes: int
-    fan_out: int
+    def __init__(self, **fields: pa.DataType):
+        self.fields = fields
 
     @property
-    def schema(self) -> str:
-        return f"node int, {self.name} binary"
-
-    @property
-    def _spans(self) -> list[int]:
-        """After each shuffle, within how many neighbouring nodes an entry's receiver lies."""
-        hops = next(n for n in count(1) if self.fan_out**n >= self.nodes)
-        base = next(n for n in count(1) if n**hops >= self.nodes)
-        return [base**hop for hop in reversed(range(hops))]
-
-    def _to_packets(self, entries: np.ndarray, span: int) -> pa.Table:
-        nodes = entries["receiver"] // span * span + entries["sender"] % span
-        order = np.argsort(nodes, kind="stable")
-        starts, text_at = np.flatnonzero(is_new(nodes[order])), self.entry.fields["text"][1]
-        compress = zstandard.ZstdCompressor(level=1).compress
-        # Numbers are stored a byte position at a time, which turns their unused high bytes into long runs.
-        payloads = [
-            compress(rows[:, :text_at].T.tobytes() + rows[:, text_at:].tobytes())
-            for rows in np.split(entries.view(np.uint8).reshape(-1, self.entry.itemsize)[order], starts)[1:]
-        ]
-        return pa.table({"node": nodes[order[starts]], self.name: pa.array(payloads, pa.binary())})
-
-    def pack(self, sender: int, receivers: np.ndarray, **fields: np.ndarray) -> pa.Table:
-        entries = np.zeros(len(receivers), self.entry)
-        for name, values in {"sender": sender, "receiver": receivers, **fields}.items():
-            entries[name] = values
-        return self._to_packets(entries, self._spans[0])
-
-    def unpack(self, packets: pa.Table) -> np.ndarray:
-        """The entries of this channel's packets, in no particular order. The table may hold other channels' too."""
-        width, text_at = self.entry.itemsize, self.entry.fields["text"][1]
-        decompress, parts = zstandard.ZstdDecompressor().decompress, [np.empty((0, width), np.uint8)]
-        for payload in packets[self.name].drop_null().to_pylist():
-            data = np.frombuffer(decompress(payload), np.uint8)
-            n = len(data) // width
-            parts.append(rows := np.empty((n, width), np.uint8))
-            rows[:, :text_at] = data[: n * text_at].reshape(text_at, n).T
-            rows[:, text_at:] = data[n * text_at :].reshape(n, width - text_at)
-        return np.concatenate(parts).ravel().view(self.entry)
-
-    def deliver(self, packets: DataFrame) -> DataFrame:
-        """Relay the packets that `pack` made until each one's `node` is the receiver of all its entries."""
-
-        def relay_to(span: int):
-            return lambda arrived: self._to_packets(self.unpack(arrived), span)
-
-        for span in self._spans[1:]:
-            packets = packets.groupBy("node").applyInArrow(relay_to(span), self.schema)
-        return packets
+    def schema(self) -> StructType:
+        arrays = {name: pa.list_(kind) for name, kind in self.fields.items()}
+        return from_arrow_schema(pa.schema({"bucket": pa.int32(), "block": pa.int32(), **arrays}))
+
+    def pack(self, bucket: np.ndarray | int, block: np.ndarray | int, **fields: np.ndarray | pa.Array) -> pa.Table:
+        """One row for each bucket and block that have entries."""
+        bucket, block = (np.asarray(numbers, np.int32) for numbers in np.broadcast_arrays(bucket, block))
+        order = np.lexsort((block, bucket))
+        starts = np.flatnonzero(is_new(bucket[order]) | is_new(block[order]))
+        offsets = np.append(starts, len(order)).astype(np.int32)
+        arrays = {
+            name: pa.ListArray.from_arrays(offsets, pa.array(fields[name], kind).take(order))
+            for name, kind in self.fields.items()
+        }
+        return pa.table({"bucket": bucket[order[starts]], "block": block[order[starts]], **arrays})
+
+    def unpack(self, packets: pa.Table) -> pa.Table:
+        """One row for each entry, in no particular order. Rows of other kinds, whose arrays are null, give none."""
+        lengths = pc.list_value_length(packets[next(iter(self.fields))]).fill_null(0).to_numpy()
+        rows = np.repeat(np.arange(len(packets)), lengths)
+        keys = {name: packets[name].take(rows) for name in ("bucket", "block")}
+        return pa.table(keys | {name: pc.list_flatten(packets[name]) for name in self.fields})

@@ -28,9 +28,9 @@ from pyspark.sql.types import StructType
 from holdfast.functions.nulls import named
 from holdfast.llm import segments as seg
 from holdfast.llm.arrays import Ragged, is_new, matches, offsets_of, scramble, spread
-from holdfast.llm.census import Census
+from holdfast.llm.census import REPORTS, Census
 from holdfast.llm.frames import utf8
-from holdfast.llm.packets import Channel, entry_type
+from holdfast.llm.packets import PacketType
 from holdfast.llm.passages import whole_repeats
 from holdfast.llm.suffix_array import Strings, build_suffix_array, maximal_repeats
 from holdfast.llm.workers import prepare_workers
@@ -41,7 +41,10 @@ HOT_ANCHOR = 8192
 _LONGEST_WINDOW = 1000
 _LAST_ID = np.iinfo(np.int64).max
 _SUFFIX_BYTES_AT_ONCE = 8 << 20
-_REPEAT = entry_type(place=np.uint32, offset=np.uint16, length=np.uint16, first_id=np.int64, label=np.int64)
+# Each of these packets also has a `text`: the bytes of its segments, end to end.
+_SEGMENTS = PacketType(size=pa.int16(), lane=pa.int8(), owner=pa.int64(), shared=pa.bool_())
+# A repeat names its segment by its `place` in the packet that brought it.
+_REPEATS = PacketType(place=pa.int32(), offset=pa.int16(), length=pa.int16(), first_id=pa.int64(), label=pa.int64())
 
 
 class _Block(NamedTuple):
@@ -84,16 +87,7 @@ class _Search:
     census: Census
     window: int
     hot_anchor: int
-    labelled: bool
-
-    @property
-    def outward(self) -> Channel:
-        numbers = {"place": np.uint32, "size": np.uint16, "lane": np.uint8, "owner": np.int64, "shared": bool}
-        return self.census.channel("segments", entry_type(seg.longest_segment(self.window), **numbers))
-
-    @property
-    def homeward(self) -> Channel:
-        return self.census.channel("repeats", _REPEAT)
+    listing: bool
 
     def report_anchors(self, number: int, block: _Block) -> pa.Table:
         segments = seg.cut_segments(block.texts, self.window)
@@ -113,10 +107,11 @@ class _Search:
         ids = block.ids[block.row_at(segments.start)]
         owner, shared = _owners(kind, len(distinct.start), ids, np.zeros(len(ids), bool))
         text, size = seg.contents(block.texts.values, distinct, self.window)
-        buckets, place = self.census.bucket_of(distinct.route), np.arange(len(size))
-        return self.outward.pack(
-            number, buckets, place=place, size=size, lane=distinct.route, owner=owner, shared=shared, text=text
-        )
+        buckets, lane = self.census.bucket_of(distinct.route), distinct.route.astype(np.int8)
+        sent = _SEGMENTS.pack(buckets, number, size=size, lane=lane, owner=owner, shared=shared)
+        # The segments are in order of route, and so of bucket.
+        borders = offsets_of(size)[Ragged.from_lists(sent["size"]).offsets]
+        return sent.append_column("text", Ragged(text[np.arange(text.shape[1]) < size[:, None]], borders).to_binary())
 
     def _shared_repeats(self, given: Strings, owner: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every occurrence in the given strings of a maximal repeat that more than one id has."""
@@ -131,7 +126,7 @@ class _Search:
         first_id, crosses = _owners(repeat, len(repeats.first), owner[string], shared[string])
         repeat, suffix = repeat[crosses[repeat]], suffix[crosses[repeat]]
         labels = np.zeros(len(first_id), np.uint64)
-        if self.labelled:
+        if self.listing:
             places = zip(suffixes.string[repeats.first], suffixes.offset[repeats.first], repeats.length)
             labels[:] = [xxhash.xxh3_64_intdigest(strings.rows[row, at : at + n]) for row, at, n in places]
         found, entry = matches(suffixes.string[suffix], kind, len(chosen))
@@ -139,27 +134,35 @@ class _Search:
         return entry, suffixes.offset[suffix], repeats.length[repeat], first_id[repeat], labels[repeat]
 
     def answer_segments(self, bucket: int, packets: pa.Table) -> pa.Table:
-        entries = self.outward.unpack(packets)
-        text, size, owner, shared = (entries[name] for name in ("text", "size", "owner", "shared"))
+        entries = _SEGMENTS.unpack(packets)
+        block, lane, owner, shared = (entries[name].to_numpy() for name in ("block", "lane", "owner", "shared"))
+        size, place = entries["size"].to_numpy(), spread(0, Ragged.from_lists(packets["size"]).lengths)[1]
+        text = np.zeros((len(entries), seg.longest_segment(self.window)), np.uint8)
+        text[np.arange(text.shape[1]) < size[:, None]] = Ragged.from_binary(packets["text"]).values
         # Segments of different routes share no window, so a bucket can be sorted a few lanes at a time.
         parts = 1 + int((size - (self.window - 1)).sum()) * text.shape[1] // _SUFFIX_BYTES_AT_ONCE
-        part = entries["lane"].astype(np.int64) % parts
+        part = lane.view(np.uint8).astype(np.int64) % parts
         found = []
         for own in (np.flatnonzero(part == number) for number in np.unique(part)):
             entry, *fields = self._shared_repeats(Strings(text[own], size[own]), owner[own], shared[own])
             found.append((own[entry], *fields))
         entry, offset, length, first_id, label = map(np.concatenate, zip(*found))
-        blocks, place = entries["sender"][entry], entries["place"][entry]
-        return self.homeward.pack(
-            bucket, blocks, place=place, offset=offset, length=length, first_id=first_id, label=label
-        )
+        # Nothing is removed from a repeat's first document, so only a listing needs to hear of it there.
+        wanted = np.flatnonzero(self.listing | shared[entry] | (owner[entry] > first_id))
+        wanted = wanted[np.argsort(entry[wanted], kind="stable")]
+        entry, offset, length, first_id, label = (field[wanted] for field in (entry, offset, length, first_id, label))
+        block, place, label = block[entry], place[entry], label.view(np.int64)
+        return _REPEATS.pack(bucket, block, place=place, offset=offset, length=length, first_id=first_id, label=label)
 
     def place_repeats(self, block: _Block, packets: pa.Table) -> _Occurrences:
         segments = self._candidates(block, packets)
         distinct, kind = seg.distinct_segments(block.texts.values, segments)
-        answers = self.homeward.unpack(packets)
-        segment, answer = matches(kind, answers["place"], len(distinct.start))
-        offset, length, first_id, label = (answers[name][answer] for name in ("offset", "length", "first_id", "label"))
+        answers = _REPEATS.unpack(packets)
+        buckets = self.census.bucket_of(distinct.route).astype(np.int32)
+        answered = np.searchsorted(buckets, answers["bucket"].to_numpy()) + answers["place"].to_numpy()
+        segment, answer = matches(kind, answered, len(buckets))
+        fields = answers.select(["offset", "length", "first_id", "label"]).columns
+        offset, length, first_id, label = (field.to_numpy()[answer] for field in fields)
         row, start = block.row_at(segments.start)[segment], segments.start[segment] + offset
         return _Occurrences(row, start, length, first_id, label)
 
@@ -170,14 +173,14 @@ def _search(
     hot_anchor: int,
     finish: Callable[[_Block, _Occurrences], pa.Table],
     schema: StructType,
-    labelled: bool = False,
+    listing: bool = False,
 ) -> DataFrame:
     """Have `finish` turn each block of `id`, `text` and other columns, with the repeats in it, into result rows."""
     if not seg.SHORTEST_WINDOW <= window <= _LONGEST_WINDOW:
         raise ValueError(f"min_length must be from {seg.SHORTEST_WINDOW} to {_LONGEST_WINDOW}")
     prepare_workers(rows.sparkSession)
     census = Census.sized_for(rows, F.octet_length("text"))
-    search, arrow_schema = _Search(census, window, hot_anchor, labelled), to_arrow_schema(schema)
+    search, arrow_schema = _Search(census, window, hot_anchor, listing), to_arrow_schema(schema)
 
     def blocks():
         return rows.withColumn("block", census.block_of(F.xxhash64("id", "text"))).groupBy("block")
@@ -195,12 +198,11 @@ def _search(
         block = _Block.of(documents)
         return finish(block, search.place_repeats(block, packets)).cast(arrow_schema)
 
-    outward, homeward = search.outward, search.homeward
-    counts = census.answers(blocks().applyInArrow(report, census.channel().schema))
-    sent = outward.deliver(blocks().cogroup(counts.groupBy("node")).applyInArrow(send, outward.schema))
-    answers = homeward.deliver(sent.groupBy("node").applyInArrow(answer, homeward.schema))
+    counts = census.answers(blocks().applyInArrow(report, REPORTS.schema))
+    sent = blocks().cogroup(counts.groupBy("block")).applyInArrow(send, _SEGMENTS.schema.add("text", "binary"))
+    answers = sent.groupBy("bucket").applyInArrow(answer, _REPEATS.schema)
     packets = counts.unionByName(answers, allowMissingColumns=True)
-    return blocks().cogroup(packets.groupBy("node")).applyInArrow(place, schema)
+    return blocks().cogroup(packets.groupBy("block")).applyInArrow(place, schema)
 
 
 def _tightest(found: _Occurrences, window: int) -> _Occurrences:
@@ -239,7 +241,7 @@ def repeat_groups(
 
     rows = docs.select(named(id).cast("long").alias("id"), utf8(text).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("id", "text"))
-    pieces = _search(rows, min_length, hot_anchor, list_pieces, schema, labelled=True)
+    pieces = _search(rows, min_length, hot_anchor, list_pieces, schema, listing=True)
     return whole_repeats(pieces, rows.drop("id")).withColumnRenamed("id", id)
 
 

@@ -8,7 +8,6 @@ from holdfast.llm import census, frames
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(census, "BLOCK_BYTES", 8000)
-    monkeypatch.setattr(census, "FAN_OUT", 3)
 
 
 @pytest.fixture
