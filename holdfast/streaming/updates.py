@@ -5,7 +5,6 @@ latter, so none is set: the state keeps a small entry for every update, or for e
 """
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,6 +35,7 @@ CHANGES = "gold.gold_customer_changes"
 SCORES = "ml.ml_arrival_scores"
 DAILY_QUALITY = "silver.daily_update_quality"
 CURRENT_CHURN = "gold.gold_current_churn"
+STATE_GROUPS = 8192
 
 
 def _stream_updates(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
@@ -91,30 +91,39 @@ def stream_daily_quality(
     return keep_table_current(Workspace(spark, output_dir), DAILY_QUALITY, days)
 
 
-def customer_moves(updates: DataFrame) -> DataFrame:
-    """For each customer whose contract or status a batch changes: `step` -1 under the old ones and 1 under the new."""
+def customer_moves(updates: DataFrame, state_groups: int = STATE_GROUPS) -> DataFrame:
+    """For each customer whose contract or status a batch changes: `step` -1 under the old ones and 1 under the new.
+
+    Calling Python for a key costs far more than comparing a record, so customers share a key by a hash of their id.
+    A checkpoint can only be resumed with the number of `state_groups` that it was begun with.
+    """
     moves = StructType.fromDDL("contract string, customer_status string, step long")
 
     def latest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.sort_values(["moment", "update_id"]).drop_duplicates("customer_id", keep="last")
 
-    def follow(_customer: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = [tuple(state.get)] if state.exists else []
-        records = (tuple(row[1:]) for batch in batches for row in batch.to_numpy(object).tolist())
-        latest = max(chain(held, records), key=lambda record: record[:2])
-        state.update(latest)
-        if not held or held[0][2:] != latest[2:]:
-            steps = [(*record[2:], step) for record, step in zip([latest, *held], (1, -1))]
+    def follow(_group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = {record[0]: record for record in zip(*state.get)} if state.exists else {}
+        latest = dict(held)
+        for record in (tuple(row[1:]) for batch in batches for row in batch.to_numpy(object).tolist()):
+            if record[0] not in latest or record[1:3] > latest[record[0]][1:3]:
+                latest[record[0]] = record
+        state.update(tuple(map(list, zip(*latest.values()))))
+        moved = [customer for customer, record in latest.items() if held.get(customer, ())[3:] != record[3:]]
+        steps = [(*latest[customer][3:], 1) for customer in moved]
+        steps += [(*held[customer][3:], -1) for customer in moved if customer in held]
+        if steps:
             yield pd.DataFrame(np.array(steps, object), columns=moves.names, dtype=object)
 
     records = updates.where(F.isnotnull("customer_id")).select(
         "customer_id", change_moment().alias("moment"), "update_id", "contract", "customer_status"
     )
     # Each task first drops what it can see to be outdated, so that a busy customer's records are not all shuffled.
-    customers = records.mapInPandas(latest_only, records.schema).groupBy("customer_id")
-    remembered = records.drop("customer_id").schema
-    return customers.applyInPandasWithState(follow, moves, remembered, "append", GroupStateTimeout.NoTimeout)
+    thinned = records.mapInPandas(latest_only, records.schema)
+    groups = thinned.select(F.pmod(F.xxhash64("customer_id"), state_groups).alias("group"), "*").groupBy("group")
+    remembered = ", ".join(f"{name} array<{kind}>" for name, kind in records.dtypes)
+    return groups.applyInPandasWithState(follow, moves, remembered, "append", GroupStateTimeout.NoTimeout)
 
 
 def _churn_figures(totals: DataFrame) -> DataFrame:
@@ -123,16 +132,22 @@ def _churn_figures(totals: DataFrame) -> DataFrame:
 
 
 def stream_current_churn(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_groups: int = STATE_GROUPS,
 ) -> DataFrame:
     """Keep the churn figures per contract current, counting each customer once under their latest record.
 
-    A batch touches only its own customers: those who change leave their old count and enter the new one.
+    A batch touches only the `state_groups` of its own customers: those who change leave their old count and enter the
+    new one.
     """
     counted = {
         "n_customers": F.lit(True), "n_joined": has_joined(), "n_stayed": has_stayed(), "n_churned": has_churned()
     }
-    moves = customer_moves(_stream_updates(spark, data_dir, files_per_batch)).select(
+    moves = customer_moves(_stream_updates(spark, data_dir, files_per_batch), state_groups).select(
         "contract", *[F.when(applies, F.col("step")).otherwise(0).alias(name) for name, applies in counted.items()]
     )
     return keep_totals_current(Workspace(spark, output_dir), CURRENT_CHURN, moves, "contract", _churn_figures)

@@ -1,5 +1,6 @@
 """Streams give the same result however their input is ordered, batched, repeated or interrupted."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.jobs import all_jobs, equivalent_sql
 from holdfast.schema import UPDATE_SCHEMA
 from holdfast.streaming import landing, runner
-from holdfast.streaming.updates import customer_moves, stream_gold_customers
+from holdfast.streaming.updates import customer_moves, stream_current_churn, stream_gold_customers
 from tests.support import assert_matches_sql, read_arrow, write_csv_files
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -75,3 +76,19 @@ def test_one_changed_customer_gives_two_moves_however_many_are_held(spark, tiny_
     assert len(everyone) == records.select("customer_id").distinct().count()
     assert sorted((row.step, row.contract == "Ten Year") for row in change) == [(-1, False), (1, True)]
     assert replay == []
+
+
+def test_customers_share_state_keys_and_are_still_followed_one_by_one(spark, workspace, tmp_path):
+    # The customers are made up for the test.
+    def deliver(n: int, day: int, contract: str) -> dict:
+        own = {"update_id": F.col("id") + day * 100_000, "customer_id": F.col("id").cast("string")}
+        common = {"changed_at": F.lit(str(datetime(2024, 1, day))).cast("timestamp_ntz"), "contract": F.lit(contract)}
+        records = spark.range(n, numPartitions=1).withColumns(own | common)
+        records.write.parquet(str(tmp_path / "customer_updates.parquet"), mode="append")
+        figures = stream_current_churn(spark, str(tmp_path), output_dir=workspace.root)
+        return dict(figures.select("contract", "n_customers").collect())
+
+    assert deliver(20_000, 2, "One Year") == {"One Year": 20_000}
+    assert deliver(100, 3, "Two Year") == deliver(200, 1, "Outdated") == {"One Year": 19_900, "Two Year": 100}
+    (checkpoint,) = (tmp_path / "workspace").glob("checkpoints/*/*")
+    assert spark.read.format("statestore").load(str(checkpoint)).count() < 10_000
