@@ -1,10 +1,11 @@
 """Every version of each customer's record, with the period in which it was valid.
 
-One account may send a third of all updates, so no window spans a customer. The versions are worked out in slices of
-time on a digest of each record, and the wide records are joined back at the end.
+A customer's records are shuffled and sorted once, and compared in a window. But one account may send a third of all
+updates, so no window spans a busy customer: their versions are worked out in slices of time on a digest of each
+record, and the wide records are joined back at the end.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.customers import change_moment
@@ -15,25 +16,44 @@ from holdfast.sources.scratch import stored
 from holdfast.sources.workspace import Workspace
 
 HISTORY = "silver.customer_history"
+MOST_RECORDS_PER_WINDOW = 4000
 
 _BEFORE_ALL_UPDATES = -(2**63)
 _CUSTOMER = ["customer_id"]
 
 
-def customer_history(extract: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row for each record that differs from the customer's record before it.
+def _moment() -> Column:
+    return F.coalesce(change_moment(), F.lit(_BEFORE_ALL_UPDATES))
 
-    A customer's last row in the extract comes first, then their updates by `changed_at`; of simultaneous updates only
-    the highest `update_id` counts. `valid_to` is exclusive, and null for the version that `is_current`.
-    """
+
+def _as_versions(changes: DataFrame, version: Column, valid_to: Column) -> DataFrame:
+    return changes.select(
+        *CUSTOMER_COLUMNS,
+        version.cast("int").alias("version"),
+        "update_id",
+        F.col("changed_at").alias("valid_from"),
+        valid_to.alias("valid_to"),
+    ).withColumn("is_current", F.isnull("valid_to"))
+
+
+def _history_in_windows(extract: DataFrame, updates: DataFrame) -> DataFrame:
+    first = extract.select(*CUSTOMER_COLUMNS, F.col("row_no").alias("turn"))
+    later = updates.select(*CUSTOMER_COLUMNS, "update_id", "changed_at", F.col("update_id").alias("turn"))
+    records = later.unionByName(first, allowMissingColumns=True).withColumn("moment", _moment())
+    in_order = Window.partitionBy(*_CUSTOMER).orderBy("moment", "turn")
+    is_overruled = F.lead("moment").over(in_order).eqNullSafe(F.col("moment"))
+    counted = records.withColumn("is_overruled", is_overruled).where("NOT is_overruled")
+    record = F.struct(*CUSTOMER_COLUMNS)
+    changes = counted.withColumn("is_same", F.lag(record).over(in_order).eqNullSafe(record)).where("NOT is_same")
+    return _as_versions(changes, F.row_number().over(in_order), F.lead("changed_at").over(in_order))
+
+
+def _history_in_slices(extract: DataFrame, updates: DataFrame) -> DataFrame:
     first = latest_per_key(extract, "customer_id", ["row_no"]).select(*CUSTOMER_COLUMNS)
     later = latest_per_key(updates, "customer_id", ["update_id"], per=["changed_at"])
     # Adding zero turns -0.0 into 0.0, which is the same amount.
     values = [(F.col(name) + 0.0 if kind == "double" else F.col(name)) for name, kind in CUSTOMER_TYPES.items()]
-    keys = {
-        "moment": F.coalesce(change_moment(), F.lit(_BEFORE_ALL_UPDATES)),
-        "digest": F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)),
-    }
+    keys = {"moment": _moment(), "digest": F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))}
     records = stored(later.unionByName(first, allowMissingColumns=True).withColumns(keys))
 
     sliced = with_slices(records.select("customer_id", "moment", "changed_at", "digest"), "moment")
@@ -41,14 +61,23 @@ def customer_history(extract: DataFrame, updates: DataFrame) -> DataFrame:
     changes = stored(compared.where("digest IS DISTINCT FROM before").drop("digest", "before"))
     ended = with_previous(changes, "changed_at", "moment", _CUSTOMER, "valid_to", descending=True)
     numbered = with_running_totals(stored(ended.withColumn("versions", F.lit(1))), ["versions"], "moment", _CUSTOMER)
-    return records.join(numbered.drop("changed_at"), ["customer_id", "moment"]).select(
-        *CUSTOMER_COLUMNS,
-        F.col("versions_so_far").cast("int").alias("version"),
-        "update_id",
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        F.isnull("valid_to").alias("is_current"),
-    )
+    versions = records.join(numbered.drop("changed_at"), ["customer_id", "moment"])
+    return _as_versions(versions, F.col("versions_so_far"), F.col("valid_to"))
+
+
+def customer_history(extract: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row for each record that differs from the customer's record before it.
+
+    A customer's last row in the extract comes first, then their updates by `changed_at`; of simultaneous updates only
+    the highest `update_id` counts. `valid_to` is exclusive, and null for the version that `is_current`.
+    """
+    tables = [rows.where(F.isnotnull("customer_id")) for rows in (extract, updates)]
+    counts = tables[0].select(*_CUSTOMER).union(tables[1].select(*_CUSTOMER)).groupBy(*_CUSTOMER).count()
+    busy = stored(counts.where(F.col("count") > MOST_RECORDS_PER_WINDOW).drop("count"))
+    if busy.isEmpty():
+        return _history_in_windows(*tables)
+    quiet = _history_in_windows(*[rows.join(busy, _CUSTOMER, "left_anti") for rows in tables])
+    return quiet.union(_history_in_slices(*[rows.join(busy, _CUSTOMER, "left_semi") for rows in tables]))
 
 
 def build_customer_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
